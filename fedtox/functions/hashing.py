@@ -33,18 +33,18 @@ def token_hashes(tokens: Column) -> Column:
     return F.transform(tokens, lambda t: F.xxhash64(t).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
-def minhash(tokens: Column, num_perm: int = 64, seed: int = 1) -> Column:
-    """MinHash signature (``array<int>``) of a token set.
+def minhash(hashes: Column, num_perm: int = 64, seed: int = 1) -> Column:
+    """MinHash signature (``array<int>``) from the token hashes of a token set.
 
-    Value i is the minimum over tokens of permutation i of the token hash. Tokens are hashed
-    once; the permutations are applied to the hashed array.
+    Value i is the minimum over tokens of permutation i of the token hash. Pass the hashes as a
+    column (``token_hashes``) so they are computed once per row, not once per permutation.
     """
     params = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in permutations(num_perm, seed)])
-    hashes = token_hashes(tokens)
-    return F.transform(
+    sig = F.transform(
         params,
         lambda p: F.array_min(F.transform(hashes, lambda h: F.pmod(p["a"] * h + p["b"], F.lit(MERSENNE_31)))).cast("int"),
     )
+    return F.when(F.size(hashes) > 0, sig)
 
 
 def band_buckets(signature: Column, bands: int, rows: int) -> Column:

@@ -128,6 +128,32 @@ def propagate_scores(posts: DataFrame, reps: DataFrame, scores: DataFrame, score
     return posts.join(reps, "_id").join(s, "rep_id", how)
 
 
+def propagate_group_scores(groups: DataFrame, scores: DataFrame, score_cols: tuple[str, ...]) -> DataFrame:
+    """Scores for every member of exact-duplicate groups (``_id``, ``rep_id``).
+
+    A post with its own score row keeps it (source ``own``); otherwise it takes the scores of the
+    group's smallest ``_id`` that has a row (source ``copied``); groups without any scored member
+    are left out. The per-group choice is a hash aggregate, joined back by ``rep_id`` with one
+    row per group on the lookup side.
+    """
+    s = scores.select("_id", *score_cols)
+    first_scored = groups.join(s.select("_id"), "_id", "left_semi").groupBy("rep_id").agg(F.min("_id").alias("scored_id"))
+    group_scores = first_scored.join(
+        s.select(F.col("_id").alias("scored_id"), *[F.col(c).alias(f"_g_{c}") for c in score_cols]), "scored_id"
+    )
+    own = s.select("_id", F.lit(True).alias("_own"), *[F.col(c).alias(f"_o_{c}") for c in score_cols])
+    j = groups.join(own, "_id", "left").join(group_scores, "rep_id", "left").where(F.col("_own") | F.col("scored_id").isNotNull())
+    mine = F.coalesce(F.col("_own"), F.lit(False))
+    cols = [F.when(mine, F.col(f"_o_{c}")).otherwise(F.col(f"_g_{c}")).alias(c) for c in score_cols]
+    rest = [c for c in groups.columns if c not in ("_id", "rep_id")]
+    return j.select(
+        "_id", "rep_id", *rest,
+        F.when(mine, F.col("_id")).otherwise(F.col("scored_id")).alias("scored_id"),
+        F.when(mine, F.lit("own")).otherwise(F.lit("copied")).alias("source"),
+        *cols,
+    )
+
+
 def text_groups(posts: DataFrame, col: str = "plaintext") -> DataFrame:
     """Add ``tokens`` and ``text_key`` (a digest of the token set) to each post."""
     return posts.withColumn("tokens", token_set(F.col(col))).withColumn("text_key", token_set_key(F.col("tokens")))

@@ -273,3 +273,31 @@ def score_remote(df: DataFrame, client: Any, qps: float | None = 1.0, partitions
 def binary_score(x: Column, threshold: float = 0.5) -> Column:
     """Strictly-above-threshold prediction; null and NaN scores give null."""
     return F.when(x.isNull() | F.isnan(x), F.lit(None).cast("boolean")).otherwise(x > F.lit(threshold))
+
+
+# Per-label constants k of the lexicon model: a label's score is hits / (hits + k), so a larger
+# k makes the label rarer (severe toxicity needs many hits, plain toxicity few).
+LEXICON_K = dict(zip(SCORE_COLUMNS, (1.0, 8.0, 3.0, 6.0, 2.0, 6.0, 8.0)))
+
+
+def lexicon_labels(model: str) -> dict[str, float]:
+    """The lexicon model's ``k`` per label, under the label names of ``model``."""
+    return {LABEL_MAPS[model][c]: k for c, k in LEXICON_K.items() if LABEL_MAPS[model][c] is not None}
+
+
+def fit_lexicon_words(texts: DataFrame, scores: DataFrame, score: str = "toxicity", min_posts: int = 30, lift: float = 2.0) -> list[str]:
+    """Words whose posts score on average at least ``lift`` times the corpus mean of ``score``.
+
+    One job over the whole table: distinct lower-cased tokens per post are joined to the post's
+    score and averaged per word; only words seen in ``min_posts`` posts count. The result is a
+    short word list, so it is returned to the driver to build the model.
+    """
+    from fedtox.functions.text import token_set
+
+    tok = texts.select("_id", F.explode(token_set(F.lower("plaintext"))).alias("word"))
+    s = scores.select("_id", F.col(score).alias("s")).where(F.col("s").isNotNull() & ~F.isnan("s"))
+    joined = tok.join(s, "_id")
+    overall = s.agg(F.avg("s")).first()[0] or 0.0
+    words = joined.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("m"))
+    picked = words.where((F.col("n") >= min_posts) & (F.col("m") >= lift * overall)).orderBy("word")
+    return [r["word"] for r in picked.collect()]

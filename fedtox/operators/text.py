@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fedtox.functions.hashing import minhash
+from fedtox.functions.hashing import minhash, token_hashes
 from fedtox.functions.text import html_to_text, token_set, truncate_utf8
 
 
@@ -31,6 +31,7 @@ def truncate_for_request(df: DataFrame, col: str = "plaintext", max_bytes: int =
 
 def minhash_signatures(df: DataFrame, col: str = "plaintext", num_perm: int = 64, seed: int = 1, keep_tokens: bool = False) -> DataFrame:
     """Add ``minhash``, the signature of the set of white-space-separated tokens, and ``n_tokens``."""
-    out = df.withColumn("_tokens", token_set(F.col(col)))
-    out = out.withColumn("n_tokens", F.size("_tokens").cast("int")).withColumn("minhash", minhash(F.col("_tokens"), num_perm, seed))
+    out = df.withColumn("_tokens", token_set(F.col(col))).withColumn("_hashes", token_hashes(F.col("_tokens")))
+    out = out.withColumn("n_tokens", F.size("_tokens").cast("int")).withColumn("minhash", minhash(F.col("_hashes"), num_perm, seed))
+    out = out.drop("_hashes")
     return out.withColumnRenamed("_tokens", "tokens") if keep_tokens else out.drop("_tokens")

@@ -50,14 +50,24 @@ def duck_rows(data_dir, sql):
     return cols, cur.fetchall()
 
 
+class Approx(float):
+    """A float equal to another within a relative 1e-9 (sums may differ in the last bits)."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-12)
+
+    def __hash__(self):
+        return 0
+
+
 def _norm(v):
     import datetime as dt
     import decimal
 
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else Approx(v)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return Approx(float(v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
