@@ -57,11 +57,13 @@ def scores_to_columns(model_outputs: DataFrame, label_maps: dict[str, dict[str,
     """One row per (``_id``, ``model``) with the seven canonical scores of the latest response.
 
     The latest response per key comes from a hash aggregate (``max_by`` on ``scored_at``), which
-    combines repeated responses map-side. Unknown model names give no row.
+    combines repeated responses map-side; a latest response without predictions gives nulls, and
+    of two responses at the same time the one with predictions wins. Unknown model names give no row.
     """
     known = model_outputs.where(F.col("model").isin(list(label_maps)))
+    order = F.struct("scored_at", F.col("predictions").isNotNull())
     latest = known.groupBy("_id", "model").agg(
-        F.max("scored_at").alias("scored_at"), F.max_by("predictions", "scored_at").alias("predictions")
+        F.max("scored_at").alias("scored_at"), F.max_by("predictions", order).alias("predictions")
     )
     preds = F.col("predictions")
     cols = []

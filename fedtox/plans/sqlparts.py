@@ -93,7 +93,8 @@ def scores_cte(name: str = "scores") -> str:
         cols.append(f"CASE WHEN predictions IS NULL THEN NULL ELSE CASE {whens} END END AS {c}")
     models = ", ".join(lit(m) for m in LABEL_MAPS)
     return f"""latest AS (
-  SELECT _id, model, max(scored_at) AS scored_at, arg_max(predictions, scored_at) AS predictions
+  SELECT _id, model, max(scored_at) AS scored_at,
+         arg_max({{'p': predictions}}, (scored_at, predictions IS NOT NULL)).p AS predictions
   FROM model_outputs WHERE model IN ({models}) GROUP BY _id, model
 ),
 {name} AS (
