@@ -7,6 +7,8 @@ to the operators for real inference.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,16 +128,32 @@ def score_corpus_direct(spark: SparkSession, data_dir: str, model_name: str = "u
 def upsert_scores(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch of canonical score rows into a table keyed by (``_id``, ``model``).
 
-    A new key is inserted; an existing key is replaced only by a later ``scored_at``. Equal times
+    A new key is inserted; an existing key is replaced only by a later ``scored_at``. Of two rows
+    at the same time the one with scores wins, as in ``scores_to_columns``; otherwise equal times
     are identical rows, so applying a batch twice changes nothing.
     """
     both = batch if table is None else table.unionByName(batch)
-    latest = both.groupBy("_id", "model").agg(F.max_by(F.struct(*SCORE_COLUMNS, "scored_at"), "scored_at").alias("r"))
+    order = F.struct("scored_at", F.coalesce(*SCORE_COLUMNS).isNotNull())
+    latest = both.groupBy("_id", "model").agg(F.max_by(F.struct(*SCORE_COLUMNS, "scored_at"), order).alias("r"))
     return latest.select("_id", "model", F.col("r.scored_at").alias("scored_at"), *[F.col(f"r.{c}").alias(c) for c in SCORE_COLUMNS])
 
 
 def merge_score_batch(spark: SparkSession, table_path: str | None, batch: DataFrame, out_path: str) -> str:
     """Write the table at ``table_path`` merged with ``batch`` as a new version at ``out_path``."""
+    return merge_score_batches(spark, table_path, [batch], out_path)
+
+
+def merge_score_batches(spark: SparkSession, table_path: str | None, batches: list[DataFrame], out_path: str) -> str:
+    """Merge raw response batches, in order, into the table at ``table_path``; write one new version.
+
+    "Latest response wins" is associative and commutative, so merging the batches one after the
+    other gives the same table as merging their union once: the batches are unioned, reduced to
+    one latest row per key (``scores_to_columns``) and merged with the table in one aggregation.
+    A run of small batches then costs one shuffle and one table rewrite instead of one per batch.
+    The version at ``table_path`` is never modified, so a failed run leaves the previous version
+    intact and can simply be repeated.
+    """
     current = tables.read_stage(spark, table_path) if table_path else None
-    tables.write_stage(upsert_scores(current, scoring.scores_to_columns(batch)), out_path)
+    raw = functools.reduce(DataFrame.unionByName, batches)
+    tables.write_stage(upsert_scores(current, scoring.scores_to_columns(raw)), out_path)
     return out_path

@@ -158,3 +158,35 @@ def test_lexicon_model_through_udf(spark):
     out = {r._id: r for r in scoring.score_unbiased(df, model).collect()}
     assert out["1"].toxicity == pytest.approx(2 / 3) and out["2"].toxicity == 0.0
     assert math.isclose(out["1"].severe_toxicity, 2 / 10)
+
+
+def _score_rows(df):
+    return sorted(tuple(r) for r in df.select("_id", "model", "scored_at", *SCORE_COLUMNS).collect())
+
+
+def test_upsert_batches_sequential_union_and_idempotent(spark, tmp_path):
+    from fedtox.plans.scoring import merge_score_batch, merge_score_batches
+
+    t = dt.datetime(2024, 6, 1)
+    day = dt.timedelta(days=1)
+    rows = [
+        ("a", "unbiased", [Row(label="toxicity", score=0.1)], t),
+        ("a", "unbiased", [Row(label="toxicity", score=0.8)], t + 2 * day),
+        ("a", "unbiased", [Row(label="toxicity", score=0.3)], t + day),
+        ("b", "remote", None, t),
+        ("b", "remote", [Row(label="TOXICITY", score=0.4)], t),
+        ("c", "original", [Row(label="toxic", score=0.2)], t + day),
+        ("c", "original", [Row(label="toxic", score=0.2)], t + day),
+        ("d", "mystery", [Row(label="toxicity", score=0.9)], t),
+    ]
+    batches = [spark.createDataFrame(rows[i : i + 3], MODEL_OUTPUTS) for i in (0, 3, 6)]
+    seq = None
+    for i, b in enumerate(batches):
+        seq = merge_score_batch(spark, seq, b, str(tmp_path / f"seq{i}"))
+    once = merge_score_batches(spark, None, batches, str(tmp_path / "once"))
+    again = merge_score_batches(spark, once, batches, str(tmp_path / "again"))
+    want = _score_rows(scoring.scores_to_columns(spark.createDataFrame(rows, MODEL_OUTPUTS)))
+    got = [_score_rows(spark.read.parquet(p)) for p in (seq, once, again)]
+    assert got[0] == want and got[1] == want and got[2] == want
+    by_key = {(r[0], r[1]): r for r in want}
+    assert by_key[("a", "unbiased")][3] == 0.8 and by_key[("b", "remote")][3] == 0.4
