@@ -27,9 +27,11 @@ def ingest_posts(
     after: str = STUDY_START,
     before: str = STUDY_END,
     lang: str = "en",
+    distinct: bool = True,
 ) -> DataFrame:
     """The raw post stage: posts in the date range, crawled from listed hosts, declared ``lang``,
-    no boosts and no media, typed; a re-delivered ``_id`` counts once.
+    no boosts and no media, typed; a re-delivered ``_id`` counts once (``distinct=False`` leaves
+    re-deliveries to a caller that keys its own state by ``_id``).
 
     Filters run before the de-duplication so that only kept rows are shuffled; it is a hash
     aggregate on ``_id`` with map-side partial aggregation, so copies collapse before the shuffle.
@@ -38,7 +40,7 @@ def ingest_posts(
     kept = filter_instances(kept, hosts)
     typed = project_posts(kept)
     typed = filter_date_range(typed, after, before)
-    return typed.dropDuplicates(["_id"])
+    return typed.dropDuplicates(["_id"]) if distinct else typed
 
 
 def preprocess_posts(posts: DataFrame, fraction: float = 0.1, seed: int = 42, num_perm: int = 64, minhash_seed: int = 1) -> DataFrame:

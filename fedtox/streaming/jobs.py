@@ -87,3 +87,27 @@ def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream-daily")
     run_daily_volume(spark, data_dir, tables.read_crawl_list(spark, data_dir), f"{base}/daily", f"{base}/checkpoint", glob="statuses.parquet")
     return spark.read.parquet(f"{base}/daily")
+
+
+def stream_daily_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's statuses and model responses into the daily mean-score table."""
+    from fedtox.streaming import scores
+
+    base = run_dir(spark, "stream-toxicity")
+    scores.run_daily_toxicity(
+        spark, data_dir, tables.read_crawl_list(spark, data_dir), f"{base}/daily", f"{base}/checkpoint",
+        status_glob="statuses.parquet", response_glob="model_outputs.parquet",
+    )
+    return scores.read_daily_toxicity(spark, f"{base}/daily")
+
+
+def stream_propagate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's statuses and model responses into the propagated per-post score table."""
+    from fedtox.streaming import scores
+
+    base = run_dir(spark, "stream-propagate")
+    scores.run_propagate_scores(
+        spark, data_dir, tables.read_crawl_list(spark, data_dir), f"{base}/tables", f"{base}/checkpoint",
+        status_glob="statuses.parquet", response_glob="model_outputs.parquet",
+    )
+    return scores.read_propagated(spark, f"{base}/tables")

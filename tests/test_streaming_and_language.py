@@ -67,3 +67,60 @@ def test_language_detection_held_out_accuracy(spark, sf01):
     # Declared languages are wrong for a few percent of posts, which bounds the accuracy.
     assert acc > 0.9
     assert STATUSES is not None
+
+
+def _split_table(spark, path, folder, parts):
+    from pyspark.sql import Window
+
+    s = spark.read.parquet(path).withColumn("_n", F.monotonically_increasing_id())
+    s = s.withColumn("_p", F.ntile(parts).over(Window.orderBy("_n")))
+    out = []
+    for p in range(1, parts + 1):
+        d = os.path.join(folder, f"part{p}")
+        s.where(F.col("_p") == p).drop("_n", "_p").coalesce(1).write.parquet(d)
+        out.append(os.path.join(d, next(f for f in os.listdir(d) if f.endswith(".parquet"))))
+    return out
+
+
+def _rounded(rows):
+    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+
+
+def test_two_stream_jobs_resume_and_equal_bounded_results(spark, sf001, tmp_path):
+    from fedtox.plans import analysis, dedup as dedup_plans
+    from fedtox.streaming import scores
+
+    src = tmp_path / "incoming"
+    src.mkdir()
+    posts = _split_table(spark, os.path.join(sf001, "statuses.parquet"), str(tmp_path / "sp"), 3)
+    resps = _split_table(spark, os.path.join(sf001, "model_outputs.parquet"), str(tmp_path / "mp"), 3)
+    hosts = tables.read_crawl_list(spark, sf001)
+
+    def arrive(kind, files, i):
+        os.link(files[i], str(src / f"{kind}-{i}.parquet"))
+
+    daily, dck = str(tmp_path / "daily"), str(tmp_path / "dck")
+    prop, pck = str(tmp_path / "prop"), str(tmp_path / "pck")
+
+    def run():
+        scores.run_daily_toxicity(spark, str(src), hosts, daily, dck, "statuses-*.parquet", "model_outputs-*.parquet")
+        scores.run_propagate_scores(spark, str(src), hosts, prop, pck, "statuses-*.parquet", "model_outputs-*.parquet")
+
+    # Responses of the last slice arrive before any post; then the job stops and resumes twice.
+    arrive("model_outputs", resps, 2)
+    arrive("statuses", posts, 0)
+    run()
+    for i in (1, 2):
+        arrive("statuses", posts, i)
+    arrive("model_outputs", resps, 0)
+    run()
+    arrive("model_outputs", resps, 1)
+    run()
+    run()
+    got = scores.read_daily_toxicity(spark, daily)
+    want = analysis.daily_mean_scores(spark, sf001)
+    assert _rounded(got.collect()) == _rounded(want.select(*got.columns).collect())
+    got_p = scores.read_propagated(spark, prop)
+    want_p = dedup_plans.propagate_scores_exact(spark, sf001)
+    assert got_p.count() == got_p.select("_id").distinct().count()
+    assert _rounded(got_p.collect()) == _rounded(want_p.select(*got_p.columns).collect())
