@@ -69,23 +69,31 @@ def fit_language_model(texts: DataFrame, text_col: str = "plaintext", lang_col:
 def detect_language(df: DataFrame, model: LanguageModel, text_col: str = "plaintext", id_col: str = "_id") -> DataFrame:
     """Add ``detected_language``, the most probable language of each text (no confidence cut).
 
-    A language's score is ``len * fallback + gain``, the gain summing ``count * (logp - fallback)``
-    over the text's n-grams the language knows. Gains are never negative, so among languages
+    A language's score is ``len * fallback + gain``, the gain summing ``logp - fallback`` over the
+    text's n-gram occurrences the language knows. Gains are never negative, so among languages
     matching no n-gram the one with the highest fallback dominates the rest: only matched
     languages and that one are scored, never every text against every language.
+
+    The n-grams of one text stay in its task: they are joined map-side to the broadcast model
+    (its size is checked) and partially summed per (text, language) before the only shuffles,
+    which carry at most one row per text and matched language.
     """
-    grams = df.select(id_col, F.explode(_grams(F.col(text_col), model.n)).alias("gram"))
-    counted = grams.groupBy(id_col, "gram").agg(F.count(F.lit(1)).alias("c"))
-    sizes = counted.groupBy(id_col).agg(F.sum("c").alias("len"))
     fb = broadcast_if_small(model.fallback.withColumnRenamed("logp", "fb"))
-    g = broadcast_if_small(model.grams).join(fb, "lang")
-    matched = counted.join(g, "gram").select(id_col, "lang", (F.col("c") * (F.col("logp") - F.col("fb"))).alias("gain"))
+    g = broadcast_if_small(model.grams.join(fb, "lang").select("gram", "lang", (F.col("logp") - F.col("fb")).alias("gain")))
     default = model.fallback.orderBy(F.col("logp").desc(), "lang").first()
-    candidates = matched
+    grams = df.select(id_col, _grams(F.col(text_col), model.n).alias("_g"))
     if default is not None:
-        candidates = matched.unionByName(sizes.select(id_col, F.lit(default["lang"]).alias("lang"), F.lit(0.0).alias("gain")))
-    gains = candidates.groupBy(id_col, "lang").agg(F.sum("gain").alias("gain"))
-    scored = gains.join(sizes, id_col).join(fb, "lang").select(id_col, "lang", (F.col("len") * F.col("fb") + F.col("gain")).alias("score"))
+        # One null n-gram per non-empty text stands for the default language's candidate row.
+        with_default = F.when(F.size("_g") > 0, F.concat("_g", F.array(F.lit(None).cast("string")))).otherwise(F.col("_g"))
+        grams = grams.select(id_col, F.size("_g").alias("len"), F.explode(with_default).alias("gram"))
+        matched = grams.join(g, "gram", "left").select(
+            id_col, "len", F.coalesce("lang", F.lit(default["lang"])).alias("lang"), F.coalesce("gain", F.lit(0.0)).alias("gain")
+        )
+    else:
+        grams = grams.select(id_col, F.size("_g").alias("len"), F.explode("_g").alias("gram"))
+        matched = grams.join(g, "gram").select(id_col, "len", "lang", "gain")
+    gains = matched.groupBy(id_col, "lang").agg(F.sum("gain").alias("gain"), F.max("len").alias("len"))
+    scored = gains.join(fb, "lang").select(id_col, "lang", (F.col("len") * F.col("fb") + F.col("gain")).alias("score"))
     best = scored.groupBy(id_col).agg(F.max_by("lang", F.struct("score", F.col("lang"))).alias("detected_language"))
     return df.join(best, id_col, "left")
 

@@ -290,15 +290,16 @@ def lexicon_labels(model: str) -> dict[str, float]:
 def fit_lexicon_words(texts: DataFrame, scores: DataFrame, score: str = "toxicity", min_posts: int = 30, lift: float = 2.0) -> list[str]:
     """Words whose posts score on average at least ``lift`` times the corpus mean of ``score``.
 
-    One job over the whole table: distinct lower-cased tokens per post are joined to the post's
-    score and averaged per word; only words seen in ``min_posts`` posts count. The result is a
+    One job over the whole table: each post's set of lower-cased tokens is joined to its score,
+    exploded and averaged per word (partial aggregation before the shuffle); only words seen in ``min_posts`` posts count. The result is a
     short word list, so it is returned to the driver to build the model.
     """
     from fedtox.functions.text import token_set
 
-    tok = texts.select("_id", F.explode(token_set(F.lower("plaintext"))).alias("word"))
     s = scores.select("_id", F.col(score).alias("s")).where(F.col("s").isNotNull() & ~F.isnan("s"))
-    joined = tok.join(s, "_id")
+    # Join per post, then explode: the shuffle carries one token set per post, not one row per word.
+    sets = texts.select("_id", token_set(F.lower("plaintext")).alias("words"))
+    joined = sets.join(s, "_id").select(F.explode("words").alias("word"), "s")
     overall = s.agg(F.avg("s")).first()[0] or 0.0
     words = joined.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("m"))
     picked = words.where((F.col("n") >= min_posts) & (F.col("m") >= lift * overall)).orderBy("word")
