@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fedtox.functions.hashing import unit_hash
 from fedtox.operators.scoring import binary_score
 from fedtox.schemas import SCORE_COLUMNS
+from fedtox.session import broadcast_if_small
 
 
 def scores_long(scores: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def annotation_sample(long: DataFrame, n: int = 25, threshold: float = 0.5, seed
     counts = q.groupBy("model", "category").agg(F.count(F.lit(1)).alias("_q"))
     margin = float(n + 10 * n**0.5 + 10)
     counts = counts.withColumn("_cut", F.when(F.col("_q") <= 4 * margin, F.lit(1.0)).otherwise(F.lit(margin) / F.col("_q")))
-    near = q.join(F.broadcast(counts), ["model", "category"]).where(F.col("_u") < F.col("_cut"))
+    near = q.join(broadcast_if_small(counts), ["model", "category"]).where(F.col("_u") < F.col("_cut"))
     w = Window.partitionBy("model", "category").orderBy("_u", "_id")
     drawn = near.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).select("model", "category", "_id")
     return _with_pool(drawn)

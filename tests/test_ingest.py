@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -91,3 +92,86 @@ def test_subsample_exact_quota_per_day(spark):
     for d in want:
         ids = sorted((h[i], i) for i, ts in rows if ts.day == d)
         assert {i for _, i in ids[: want[d]]} == {r._id for r in got if r.created_at.day == d}
+
+
+class _FakeIndex:
+    """An in-process stand-in for a search server: two slices of made-up hits, paged two at a
+    time, throttling the first request of each slice once."""
+
+    def __init__(self):
+        self.calls = []
+        self.throttled = set()
+        self.docs = {0: [{"_id": f"a{i}", "_source": {"content": f"<p>post {i}</p>", "crawled_from_instance": "h.example", "created_at": "2024-05-01T00:00:00Z"}} for i in range(3)],
+                     1: [{"_id": "b0", "_source": {"content": "x", "is_local": True}}]}
+
+    def __call__(self, url, body, headers):
+        self.calls.append((url, body, headers))
+        if body is None:
+            return 200, {}
+        if "slice" in body:
+            s = body["slice"]["id"]
+            if s not in self.throttled:
+                self.throttled.add(s)
+                return 429, {}
+            return 200, {"_scroll_id": f"{s}:2", "hits": {"hits": self.docs[s][:2]}}
+        s, pos = map(int, body["scroll_id"].split(":"))
+        return 200, {"_scroll_id": f"{s}:{pos + 2}", "hits": {"hits": self.docs[s][pos : pos + 2]}}
+
+
+def test_search_index_slices_auth_retries_and_query():
+    import json
+
+    from pyspark.sql.datasource import InputPartition
+
+    from fedtox.sources import search_index as si
+
+    fake = _FakeIndex()
+    q = si.study_query(["h.example"])
+    opts = {"hosts": "http://es.invalid:9200", "index": "posts-*", "query": json.dumps(q), "user": "u", "password": "p", "slices": "2", "page_size": "2"}
+    reader = si._SliceReader(opts, transport=fake, sleep=lambda s: None)
+    rows = [r for p in reader.partitions() for r in reader.read(p)]
+    assert len(reader.partitions()) == 2 and isinstance(reader.partitions()[0], InputPartition)
+    assert sorted(r[0] for r in rows) == ["a0", "a1", "a2", "b0"]
+    assert all(len(r) == len(si.RAW_COLUMNS) for r in rows)
+    first = [c for c in fake.calls if c[1] and "slice" in c[1]]
+    assert len(first) == 4  # two slices, each throttled once and retried
+    assert all(c[2]["Authorization"].startswith("Basic ") for c in fake.calls)
+    sent = first[-1][1]["query"]["bool"]
+    assert {"exists": {"field": "reblog.id"}} in sent["must_not"]
+    assert sent["filter"][0]["range"]["created_at"] == {"gte": "2024-01-01T00:00:00", "lte": "2024-12-31T23:59:59"}
+
+
+def test_search_request_gives_up_and_fails_fast():
+    from fedtox.sources import search_index as si
+
+    waits = []
+    with pytest.raises(si.SearchRequestError):
+        si.call_with_retries(lambda u, b, h: (503, {}), "u", {}, {}, retries=10, sleep=waits.append, rand=lambda: 0.5)
+    assert waits == [2**i + 0.5 for i in range(9)]
+    with pytest.raises(si.SearchRequestError):
+        si.call_with_retries(lambda u, b, h: (401, {}), "u", {}, {}, sleep=waits.append)
+    assert len(waits) == 9
+
+
+def test_exported_hits_apply_the_study_query(spark, tmp_path):
+    import json
+
+    from fedtox.sources import search_index as si
+
+    # Made-up hits: one kept, and one failing each of the query's conditions.
+    base = {"content": "hi", "crawled_from_instance": "h.example", "created_at": "2024-12-31T23:59:59.500Z", "language": "en"}
+    hits = [
+        {"_id": "keep", "_source": base},
+        {"_id": "late", "_source": {**base, "created_at": "2025-01-01T00:00:00Z"}},
+        {"_id": "host", "_source": {**base, "crawled_from_instance": "other.example"}},
+        {"_id": "lang", "_source": {**base, "language": "de"}},
+        {"_id": "boost", "_source": {**base, "reblog": {"id": "9"}}},
+        {"_id": "media", "_source": {**base, "media_attachments": [{"id": None}, {"id": "m"}]}},
+        {"_id": "nullmedia", "_source": {**base, "media_attachments": [{"id": None}], "reblog": {"id": None}}},
+    ]
+    p = tmp_path / "hits.json"
+    p.write_text("\n".join(json.dumps(h) for h in hits))
+    hosts = spark.createDataFrame([("h.example",)], "host string")
+    got = si.read_exported_hits(spark, str(p), hosts)
+    assert sorted(r._id for r in got.collect()) == ["keep", "nullmedia"]
+    assert tuple(got.columns) == si.RAW_COLUMNS
