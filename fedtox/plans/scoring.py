@@ -95,9 +95,12 @@ def _model_for(spark: SparkSession, data_dir: str, model_name: str):
 
 def predict_toxicity(spark: SparkSession, data_dir: str, model_name: str = "unbiased") -> DataFrame:
     """English representatives of the deduplicated stage, scored by the chosen model."""
-    sigs = common.preprocessed(spark, data_dir)
-    reps = dedup.assign_representatives(dedup.build_lsh_index(sigs))
-    deduped = dedup.deduplicate(sigs, reps)
+    pre_path = run_dir(spark, "preprocessed")
+    tables.write_stage(common.preprocessed(spark, data_dir), pre_path)
+    sigs = tables.read_stage(spark, pre_path)
+    reps_path = run_dir(spark, "reps")
+    tables.write_stage(dedup.assign_representatives(dedup.build_lsh_index(sigs)), reps_path)
+    deduped = dedup.deduplicate(sigs, tables.read_stage(spark, reps_path))
     out = run_dir(spark, "scored")
     tables.write_stage(predict(deduped, _stored_language_model(spark, data_dir), model_name, _model_for(spark, data_dir, model_name)), out)
     return tables.read_stage(spark, out)
