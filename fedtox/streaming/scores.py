@@ -203,7 +203,9 @@ def propagate_batch(spark: SparkSession, batch: DataFrame, base: str, batch_id:
     affected = members.join(touched, ["key_bucket", "text_key"], "left_semi").select("_id", "text_key")
     affected = affected.dropDuplicates(["_id"])
     groups = affected.join(affected.groupBy("text_key").agg(F.min("_id").alias("rep_id")), "text_key")
-    scores = _latest_response(responses.join(affected.select("_id"), "_id", "left_semi"))
+    # Joining on the bucket as well lets dynamic partition pruning skip untouched response buckets.
+    wanted = affected.select("_id", _bucket("_id").alias("id_bucket"))
+    scores = _latest_response(responses.join(wanted, ["id_bucket", "_id"], "left_semi"))
     rows = dedup.propagate_group_scores(groups.select("_id", "rep_id"), scores, SCORE_COLUMNS)
     rows.write.mode("overwrite").parquet(f"{out_log}/batch_id={batch_id}")
     batch.unpersist()
