@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fedtox.functions.hashing import band_buckets
 from fedtox.functions.text import token_set, token_set_key
-from fedtox.session import checkpoint
+from fedtox.session import run_dir
 
 
 @dataclass(frozen=True)
@@ -223,29 +223,49 @@ def near_duplicate_pairs(texts: DataFrame, threshold: float = 0.9, bands: int =
     return jaccard_pairs(cand, texts, threshold)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int | None = None) -> DataFrame:
     """``(node, component)``: the smallest node id of each connected component.
 
-    Iterative minimum-label propagation over an edge table (both directions), cutting lineage
-    with a reliable checkpoint each round; rounds grow with the longest chain, not the data.
-    Nodes without edges are their own component.
+    Iterative minimum-label propagation over an edge table (both directions). Each round a node
+    takes the smallest label among its neighbours, then the label of its label (pointer
+    jumping), which lets small labels skip ahead along chains. A label is always a node of the same component, never larger than the node, so both steps
+    keep the result exact. Each round is written to the shared folder and read back. The loop runs
+    until no label changes; ``max_iter`` only turns a runaway into an error, never into a
+    truncated answer. Nodes without edges are their own component.
     """
     both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
         edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
     )
-    both = checkpoint(both.distinct())
-    labels = checkpoint(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_iter):
+    spark = edges.sparkSession
+    base = run_dir(spark, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        # A table written to the shared folder cuts lineage like a checkpoint, and its read
+        # carries the real file size as statistics instead of the estimate of the plan behind it,
+        # which would otherwise compound round after round.
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    both = stored(both.distinct(), "edges")
+    labels = stored(nodes.select(F.col("node"), F.col("node").alias("label")), "labels-0")
+    rounds = 0
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
-        new = (
-            labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("changed"))
+        spread = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("offer", "label")).alias("new")
         )
-        new = checkpoint(new)
+        parent = spread.select(F.col("node").alias("new"), F.col("new").alias("grand"))
+        jumped = spread.join(parent, "new", "left").select(
+            "node", F.least("new", F.coalesce("grand", "new")).alias("new"), "label"
+        )
+        new = stored(jumped.select("node", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed")), f"labels-{rounds + 1}")
         changed = new.where(F.col("changed")).limit(1).count()
         labels = new.drop("changed")
+        rounds += 1
         if changed == 0:
             break
+        if max_iter is not None and rounds >= max_iter:
+            raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
     return labels.withColumnRenamed("label", "component")
 
 

@@ -123,3 +123,32 @@ def test_group_scores_own_then_smallest(spark):
     scores = spark.createDataFrame([("2", *[0.2] * 7), ("3", *[0.3] * 7), ("5", *[None] * 7)], "_id string, " + ", ".join(f"{c} double" for c in SCORE_COLUMNS))
     got = {r._id: (r.scored_id, r.source, r.toxicity) for r in dedup.propagate_group_scores(groups, scores, SCORE_COLUMNS).collect()}
     assert got == {"1": ("2", "copied", 0.2), "2": ("2", "own", 0.2), "3": ("3", "own", 0.3), "5": ("5", "own", None)}
+
+
+def test_connected_components_long_chain_and_random_graph(spark):
+    import random
+
+    rnd = random.Random(7)
+    chain = [f"n{i:03d}" for i in range(64)]
+    rnd.shuffle(chain)
+    edges = list(zip(chain, chain[1:]))
+    extra = [f"m{i:03d}" for i in range(60)]
+    edges += [(rnd.choice(extra), rnd.choice(extra)) for _ in range(45)]
+    nodes = sorted({x for e in edges for x in e} | {"lonely"})
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {n: find(n) for n in nodes}
+    got = dedup.connected_components(
+        spark.createDataFrame(edges, "src string, dst string"), spark.createDataFrame([(n,) for n in nodes], "node string"), max_iter=64
+    )
+    # Plain propagation needs one round per hop, 63 for this chain, plus one to see no change.
+    assert {r.node: r.component for r in got.collect()} == want
