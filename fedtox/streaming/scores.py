@@ -188,6 +188,10 @@ def propagate_batch(spark: SparkSession, batch: DataFrame, base: str, batch_id:
     new_members = batch.where(F.col("kind") == "post").select("_id", "text_key", _bucket("text_key").alias("key_bucket"))
     new_resps = batch.where(F.col("kind") == "resp").select("_id", "scored_at", "has_predictions", *SCORE_COLUMNS, _bucket("_id").alias("id_bucket"))
     new_members.write.mode("overwrite").partitionBy("key_bucket").parquet(f"{members_log}/batch_id={batch_id}")
+    # The same members bucketed by _id, so the posts of new responses are found without a full scan.
+    new_members.withColumn("id_bucket", _bucket("_id")).write.mode("overwrite").partitionBy("id_bucket").parquet(
+        f"{members_log}_by_id/batch_id={batch_id}"
+    )
     new_resps.write.mode("overwrite").partitionBy("id_bucket").parquet(f"{responses_log}/batch_id={batch_id}")
 
     members = spark.read.parquet(members_log)
@@ -197,7 +201,11 @@ def propagate_batch(spark: SparkSession, batch: DataFrame, base: str, batch_id:
     # Groups touched: those of new posts, and those of posts with a new response.
     touched = (
         this_members.select("text_key", "key_bucket")
-        .unionByName(members.join(this_resps.select("_id"), "_id", "left_semi").select("text_key", "key_bucket"))
+        .unionByName(
+            spark.read.parquet(f"{members_log}_by_id")
+            .join(this_resps.select("id_bucket", "_id"), ["id_bucket", "_id"], "left_semi")
+            .select("text_key", "key_bucket")
+        )
         .distinct()
     )
     affected = members.join(touched, ["key_bucket", "text_key"], "left_semi").select("_id", "text_key")
