@@ -25,7 +25,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """What stays of every document once lines shared by five documents or more stand in one only."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     lines = repeated_lines.lines_of(F.col("text"))
-    kept = docs.join(repeated_lines.keep_bitmaps(docs), "doc_id", "left").select(
+    # The bitmaps grow with the corpus, so they are never broadcast, however few there are.
+    kept = docs.join(repeated_lines.keep_bitmaps(docs).hint("merge"), "doc_id", "left").select(
         "doc_id", F.size(lines).cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
         F.array_join(repeated_lines.kept_lines(lines, F.col("keep")), "\n").alias("kept"),
     )
