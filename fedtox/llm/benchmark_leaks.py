@@ -22,6 +22,7 @@ from fedtox.llm.textblocks import Block, blocks
 
 STEP = 16  # a passage is two steps of words and begins one step after the last one
 FREQUENT = 0.005  # words in a larger share of passages say nothing about a passage's subject
+LEAST_HELD = 0.15  # of an item's informative words, by weight, that a candidate passage shares
 # A-Z in lower case, ASCII punctuation as white space.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -60,6 +61,7 @@ class LeakModel:
     weight: np.ndarray | None = None  # IDF; 0 for frequent words
     latent: np.ndarray | None = None  # terms x rank
     near: np.ndarray | None = None  # items x rank, of length 1
+    held: np.ndarray | None = None  # items x terms: the share of the item's weight that the term has
     seen: np.ndarray = field(default_factory=lambda: np.zeros(1 << 20, dtype=bool))
 
     def __post_init__(self) -> None:
@@ -123,7 +125,7 @@ def _added(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * width, pa.array(rows))], names=["term", "values"])
 
 
-def fit(docs: DataFrame, ids: list, texts: list[str | None], rank: int = 128, seed: int = 0) -> LeakModel:
+def fit(docs: DataFrame, ids: list, texts: list[str | None], rank: int = 64, seed: int = 0) -> LeakModel:
     """Weigh the benchmark's words by the corpus, and find the latent space of its passages."""
     items = _words(texts)
     answers = _words([(re.split(r"(?<=[.!?\n])\s+", (t or "").strip()) or [""])[-1] for t in texts])
@@ -162,6 +164,7 @@ def fit(docs: DataFrame, ids: list, texts: list[str | None], rank: int = 128, se
     size, turn = np.linalg.eigh(draw.T @ sketch)
     good = size > 1e-9 * max(size.max(initial=0), 1e-9)
     model.latent = np.linalg.svd(sketch @ (turn[:, good] / np.sqrt(size[good])), full_matrices=False)[0][:, :rank] if good.any() else np.zeros((n_terms, 1))
+    model.held = (item_rows**2 / np.maximum((item_rows**2).sum(axis=1, keepdims=True), 1e-9)).astype(np.float32)
     near = item_rows @ model.latent
     model.near = (near / np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)).astype(np.float32)
     model.latent = (model.latent * model.weight[:, None]).astype(np.float32)
@@ -177,8 +180,14 @@ def _leaks(model: LeakModel, block: Block, least_cosine: float, least_words: flo
     vectors = _sums(model.latent[term], np.searchsorted(at, passage), len(at))
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     cosine = vectors @ model.near.T
+    likely, item = np.nonzero(cosine >= least_cosine)
+    # A passage inside an item holds a good part of its words; most chance neighbours hold hardly any.
+    begin, count = np.searchsorted(passage, at[likely]), np.searchsorted(passage, at[likely], "right") - np.searchsorted(passage, at[likely])
+    place = np.cumsum(count) - count
+    words = np.repeat(begin - place, count) + np.arange(int(count.sum()))
+    shared = np.add.reduceat(model.held[np.repeat(item, count), term[words]], place) if len(place) else np.zeros(0)
     hashes, edge, best = block.word_hashes, block.word_starts, {}
-    for k, i in zip(*np.nonzero(cosine >= least_cosine), strict=True):
+    for k, i in zip(likely[shared >= LEAST_HELD], item[shared >= LEAST_HELD], strict=True):
         doc = int(np.searchsorted(first, at[k], "right")) - 1
         start, length = int(edge[doc] + (at[k] - first[doc]) * STEP), len(model.items[i])
         near = hashes[max(edge[doc], start - length) : min(edge[doc + 1], start + 2 * STEP + length)].tolist()
@@ -193,7 +202,7 @@ def _leaks(model: LeakModel, block: Block, least_cosine: float, least_words: flo
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-    item_text_col: str = "text", rank: int = 128, least_cosine: float = 0.35, least_words: float = 0.7,
+    item_text_col: str = "text", rank: int = 64, least_cosine: float = 0.35, least_words: float = 0.7,
 ) -> DataFrame:
     """``(doc_id, item_id, cosine, words_share)`` for every benchmark item found in a document.
 
