@@ -29,6 +29,7 @@ LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012
 LOOKALIKES = dict(zip("аеорсухіјѕԁһӏВЕКМНОРСТХАІЈЅαοινΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhlBEKMHOPCTXAIJSaoivABEZHIKMNOPTYX", strict=True))
 DIGITS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 _DIGIT = "|".join(DIGITS)
+ENDINGS = frozenset("com org net edu gov info biz io eu uk de fr es it nl ch at pt br jp".split())  # of domains, where "dot" is a plain word
 REWRITE = re.compile(
     r"(?P<glyph>[Ͱ-ԯ！-～])"
     r"|(?P<sign>\s*[(\[{<]\s*(?P<boxed>at|dot|punkt|punto|point|arroba)\s*[)\]}>]\s*)"
@@ -118,8 +119,8 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         if k < 0 or parts[k][1] <= a:
             continue  # nothing in it was rewritten
         start, end = source(a, False), source(b, True)
-        # A dot or "at" in plain words is common; they make an address only together.
-        if kind == "email" and re.fullmatch(r"\S+ at \S+", text[start:end], re.IGNORECASE):
+        # Plain "at" and "dot" are common words; they make an address only together and before a known ending.
+        if kind == "email" and " at " in text[start:end].lower() and text[start:end].lower().rpartition(" dot ")[2] not in ENDINGS:
             continue
         end = start + len(text[start:end].rstrip(" -"))
         if all(k != kind or end <= x or y <= start for k, x, y in plain):
