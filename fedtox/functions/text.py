@@ -1,7 +1,7 @@
 """Text column expressions: white space, tokens, HTML to text, byte-budget truncation.
 
-Every pattern here is written in the regular-expression subset shared by Java and RE2, so the
-same constants serve the Spark expressions and the DuckDB reference queries.
+The white space patterns are written in the subset shared by Java and RE2, so they also serve the
+DuckDB reference queries.
 """
 
 from __future__ import annotations
@@ -9,33 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fedtox.functions.html import html_texts
+
 # The 29 characters Python's str.isspace() accepts: tab to carriage return, the four
 # information separators, NEL, and every Unicode space, line and paragraph separator.
 WS_CLASS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 WS_RUN = WS_CLASS + "+"
 EDGE_WS = "^" + WS_RUN + "|" + WS_RUN + "$"
 
-# Elements removed together with their content.
-DROPPED_ELEMENTS = ("script", "style", "head", "nav", "footer", "aside")
-
-# Elements that may carry an advertising class; the class list holding the word "ad" removes
-# the element and its content.
-AD_ELEMENTS = ("div", "section", "aside", "span", "p", "a", "ul", "li", "figure", "ins", "iframe", "article", "header", "table")
-
-# Elements whose tags separate words; every other tag vanishes without a space.
-BLOCK_ELEMENTS = (
-    "p", "div", "br", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "article", "section",
-    "blockquote", "tr", "td", "th", "table", "thead", "tbody", "pre", "hr", "header", "main",
-    "body", "html", "title", "dl", "dt", "dd", "figure", "figcaption", "form", "address",
-)
-
-COMMENT_PATTERN = r"(?s)<!--.*?(?:-->|$)"
-DROPPED_PATTERN = "(?is)" + "|".join(rf"<{t}\b[^>]*>.*?</{t}\s*>" for t in DROPPED_ELEMENTS)
-_AD_CLASS = r"""\bclass\s*=\s*(?:"(?:[^"]*\s)?ad(?:\s[^"]*)?"|'(?:[^']*\s)?ad(?:\s[^']*)?'|ad(?:\s|/|>))"""
-AD_PATTERN = "(?is)" + "|".join(rf"<{t}\b[^>]*{_AD_CLASS}[^>]*>.*?</{t}\s*>" for t in AD_ELEMENTS)
-BLOCK_TAG_PATTERN = r"(?i)</?(?:" + "|".join(BLOCK_ELEMENTS) + r""")\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
-ANY_TAG_PATTERN = r"""</?[A-Za-z](?:[^>"']|"[^"]*"|'[^']*')*>|<![^>]*>|<\?[^>]*>"""
-
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space of any kind (not only ASCII spaces)."""
@@ -47,15 +28,6 @@ def collapse_ws(col: Column) -> Column:
     return F.trim(F.regexp_replace(col, WS_RUN, " "))
 
 
-def unescape_entities(col: Column) -> Column:
-    """Decode HTML character references once (named and numeric), on the JVM."""
-    decoded = F.call_function(
-        "java_method", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), col
-    )
-    # Reflection renders a null result as the string "null", so nulls bypass the call.
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(decoded)
-
-
 def html_to_text(col: Column) -> Column:
     """Main-content plain text of an HTML fragment or page.
 
@@ -64,12 +36,7 @@ def html_to_text(col: Column) -> Column:
     ``@<span>sam</span>`` gives ``@sam``; attribute text never appears. Entities are decoded once,
     after the tags are gone, and white space is collapsed. Null stays null.
     """
-    text = F.regexp_replace(col, COMMENT_PATTERN, " ")
-    text = F.regexp_replace(text, DROPPED_PATTERN, " ")
-    text = F.regexp_replace(text, AD_PATTERN, " ")
-    text = F.regexp_replace(text, BLOCK_TAG_PATTERN, " ")
-    text = F.regexp_replace(text, ANY_TAG_PATTERN, "")
-    return collapse_ws(unescape_entities(text))
+    return html_texts(col)
 
 
 def is_blank(col: Column) -> Column:

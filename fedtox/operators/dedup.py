@@ -7,7 +7,6 @@ many copies a bucket holds; pairs are only formed between *distinct* texts.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fedtox.functions.hashing import band_buckets
 from fedtox.functions.text import token_set, token_set_key
-from fedtox.session import run_dir
+from fedtox.session import run_dir, stored
 
 
 @dataclass(frozen=True)
@@ -33,32 +32,6 @@ class LshIndex:
         return {"num_perm": self.num_perm, "seed": self.seed, "bands": self.bands, "rows": self.rows}
 
 
-def _collision(s: float, bands: int, rows: int) -> float:
-    return 1.0 - (1.0 - s**rows) ** bands
-
-
-def _integrate(f, lo: float, hi: float, steps: int = 2000) -> float:
-    if hi <= lo:
-        return 0.0
-    h = (hi - lo) / steps
-    return h * (0.5 * f(lo) + sum(f(lo + i * h) for i in range(1, steps)) + 0.5 * f(hi))
-
-
-def lsh_params(threshold: float = 0.9, num_perm: int = 64, fp_weight: float = 0.5, fn_weight: float = 0.5) -> tuple[int, int]:
-    """Bands and rows (``bands * rows <= num_perm``) minimising the weighted area of false
-    positives (similarity below the threshold that collide) and false negatives (above it that
-    do not). For 64 values and threshold 0.9 this is 3 bands of 21."""
-    best, best_err = (1, num_perm), math.inf
-    for b in range(1, num_perm + 1):
-        for r in range(1, num_perm // b + 1):
-            fp = _integrate(lambda s: _collision(s, b, r), 0.0, threshold, 200)
-            fn = _integrate(lambda s: 1.0 - _collision(s, b, r), threshold, 1.0, 200)
-            err = fp_weight * fp + fn_weight * fn
-            if err < best_err:
-                best, best_err = (b, r), err
-    return best
-
-
 def build_lsh_index(sigs: DataFrame, bands: int = 3, rows: int = 21, num_perm: int = 64, seed: int = 1) -> LshIndex:
     """Cut each signature into ``bands`` bands of ``rows`` values: one row per post and band.
 
@@ -102,12 +75,12 @@ def assign_representatives(index: LshIndex) -> DataFrame:
 
     Equal to the minimum over ``query_lsh_index``'s candidates, computed without forming pairs:
     the minimum of each bucket (partial aggregation, so a bucket of many copies is no burden),
-    joined back to the bucket's members, then the minimum over the post's bands. The join
-    side holding the minima has one row per bucket; adaptive execution splits a hot bucket's
-    partition of the other side.
+    joined back to the bucket's members, then the minimum over the post's bands. The minima are
+    stored first: both sides of the join then have an exchange of their own, which adaptive
+    execution needs to split a hot bucket.
     """
     table = index.table
-    minima = table.groupBy("band", "bucket").agg(F.min("_id").alias("bucket_min"))
+    minima = stored(table.groupBy("band", "bucket").agg(F.min("_id").alias("bucket_min")), "bucket-minima")
     return table.join(minima, ["band", "bucket"]).groupBy("_id").agg(F.min("bucket_min").alias("rep_id"))
 
 
@@ -164,11 +137,12 @@ def exact_duplicate_groups(posts: DataFrame, col: str = "plaintext") -> DataFram
     order) and ``group_size``.
 
     The group statistics come from a hash aggregate on the token-set digest (map-side combine,
-    so a group holding a tenth of all posts is reduced before the shuffle) joined back by key.
+    so a group holding a tenth of all posts is reduced before the shuffle), stored so that
+    adaptive execution can split a hot text, and joined back by key.
     """
     keyed = text_groups(posts, col)
     stats = keyed.groupBy("text_key").agg(F.min("_id").alias("rep_id"), F.count(F.lit(1)).alias("group_size"))
-    return keyed.join(stats, "text_key")
+    return keyed.join(stored(stats, "text-groups"), "text_key")
 
 
 def distinct_texts(groups: DataFrame, signature: str | None = "minhash") -> DataFrame:

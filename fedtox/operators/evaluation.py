@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fedtox.functions.hashing import unit_hash
 from fedtox.operators.scoring import binary_score
 from fedtox.schemas import SCORE_COLUMNS
-from fedtox.session import broadcast_if_small
+from fedtox.functions.text import strip_ws
+from fedtox.operators.filters import smallest_k_per_group
 
 
 def scores_long(scores: DataFrame) -> DataFrame:
@@ -29,18 +30,11 @@ def annotation_sample(long: DataFrame, n: int = 25, threshold: float = 0.5, seed
     """Up to ``n`` posts per (model, category) scoring above ``threshold``, drawn uniformly by a
     seeded hash of ``_id``; ``pool_size`` is the number of distinct posts drawn overall.
 
-    No pair is ranked whole in one task: with q qualifying posts only those whose hash lies below
-    ``(n + 10 sqrt(n) + 10) / q`` are ranked (a ten-standard-deviation margin over the n needed),
-    and pairs with fewer than about 4n posts are ranked whole.
+    No pair is ranked whole in one task, however many posts qualify.
     """
     q = long.where(F.col("score") > threshold).select("model", "category", "_id").distinct()
     q = q.withColumn("_u", unit_hash(seed, F.col("_id")))
-    counts = q.groupBy("model", "category").agg(F.count(F.lit(1)).alias("_q"))
-    margin = float(n + 10 * n**0.5 + 10)
-    counts = counts.withColumn("_cut", F.when(F.col("_q") <= 4 * margin, F.lit(1.0)).otherwise(F.lit(margin) / F.col("_q")))
-    near = q.join(broadcast_if_small(counts), ["model", "category"]).where(F.col("_u") < F.col("_cut"))
-    w = Window.partitionBy("model", "category").orderBy("_u", "_id")
-    drawn = near.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).select("model", "category", "_id")
+    drawn = smallest_k_per_group(q, ["model", "category"], "_u", F.lit(n)).select("model", "category", "_id")
     return _with_pool(drawn)
 
 
@@ -55,7 +49,7 @@ def _with_pool(drawn: DataFrame) -> DataFrame:
 def normalized_labels(annotations: DataFrame) -> DataFrame:
     """Annotations with the category trimmed and lower-cased, repeated rows once, null labels
     dropped, and the latest label per (annotator, post, category)."""
-    a = annotations.withColumn("category", F.lower(F.trim("category"))).where(F.col("label").isNotNull())
+    a = annotations.withColumn("category", F.lower(strip_ws(F.col("category")))).where(F.col("label").isNotNull())
     return a.groupBy("annotator", "_id", "category").agg(F.max_by("label", "annotated_at").alias("label"))
 
 
@@ -81,7 +75,7 @@ def consensus_labels(annotations: DataFrame, first: str = "r1", second: str = "r
     open (label null)."""
     keys = (
         annotations.where(F.col("annotator").isin(first, second))
-        .select("_id", F.lower(F.trim("category")).alias("category")).distinct()
+        .select("_id", F.lower(strip_ws(F.col("category"))).alias("category")).distinct()
     )
     lab = normalized_labels(annotations)
     pick = lambda who, name: lab.where(F.col("annotator") == who).select("_id", "category", F.col("label").alias(name))
@@ -138,7 +132,9 @@ def score_distribution(long: DataFrame, bins: int = 10) -> DataFrame:
     """Histogram of scores per (model, category) over ``bins`` equal bins of [0, 1]; 1.0 falls in
     the last bin; every bin appears, empty ones with 0."""
     valid = long.where(F.col("score").isNotNull() & ~F.isnan("score") & (F.col("score") >= 0) & (F.col("score") <= 1))
-    b = F.least(F.floor(F.col("score") * bins).cast("int") + 1, F.lit(bins))
+    # The product may fall just short of a bin's lower bound, so the bound itself decides.
+    at = F.round(F.col("score") * bins).cast("int")
+    b = F.least(at + (F.col("score") >= at / F.lit(float(bins))).cast("int"), F.lit(bins))
     counts = valid.groupBy("model", "category", b.alias("bin")).agg(F.count(F.lit(1)).alias("posts"))
     pairs = long.select("model", "category").distinct()
     grid = pairs.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))

@@ -11,7 +11,6 @@ from fedtox.functions.hashing import unit_hash
 from fedtox.functions.text import is_blank
 from fedtox.functions.timeparse import parse_iso_utc, utc_day
 from fedtox.schemas import POST_COLUMNS
-from fedtox.session import broadcast_if_small
 
 STUDY_START = "2024-01-01 00:00:00"
 STUDY_END = "2024-12-31 23:59:59"
@@ -44,7 +43,7 @@ def filter_date_range(df: DataFrame, after: str = STUDY_START, before: str = STU
 def filter_instances(df: DataFrame, hosts: DataFrame, col: str = "crawled_from_instance") -> DataFrame:
     """Rows whose crawled host is on the allow-list (exact, case-sensitive match)."""
     allowed = hosts.select(F.col("host").alias(col)).distinct()
-    return df.join(broadcast_if_small(allowed), col, "left_semi")
+    return df.join(allowed, col, "left_semi")
 
 
 def filter_declared_language(df: DataFrame, lang: str = "en") -> DataFrame:

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fedtox.functions.text import WS_RUN
-from fedtox.session import broadcast_if_small
 
 # Labels in the script-qualified form language identifiers report, for the ISO 639-1 codes
 # authors declare.
@@ -53,15 +52,13 @@ def declared_label(code: Column) -> Column:
     return F.coalesce(F.try_element_at(mapping, primary), primary)
 
 
-def fit_language_model(texts: DataFrame, text_col: str = "plaintext", lang_col: str = "lang", n: int = 3, top: int = 3000) -> LanguageModel:
-    """Fit the model on labelled texts: the ``top`` most frequent n-grams of each language with
+def fit_language_model(texts: DataFrame, text_col: str = "plaintext", lang_col: str = "lang", n: int = 3) -> LanguageModel:
+    """Fit the model on labelled texts: all n-grams of each language with
     add-one smoothed log probabilities."""
     grams = texts.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.explode(_grams(F.col(text_col), n)).alias("gram"))
     counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
     totals = counts.groupBy("lang").agg(F.sum("c").alias("total"), F.count(F.lit(1)).alias("vocab"))
-    w = Window.partitionBy("lang").orderBy(F.col("c").desc(), "gram")
-    kept = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top).join(totals, "lang")
-    model = kept.select("lang", "gram", F.log((F.col("c") + 1) / (F.col("total") + F.col("vocab"))).alias("logp"))
+    model = counts.join(totals, "lang").select("lang", "gram", F.log((F.col("c") + 1) / (F.col("total") + F.col("vocab"))).alias("logp"))
     fallback = totals.select("lang", F.log(1 / (F.col("total") + F.col("vocab"))).alias("logp"))
     return LanguageModel(model, fallback, n)
 
@@ -78,8 +75,8 @@ def detect_language(df: DataFrame, model: LanguageModel, text_col: str = "plaint
     (its size is checked) and partially summed per (text, language) before the only shuffles,
     which carry at most one row per text and matched language.
     """
-    fb = broadcast_if_small(model.fallback.withColumnRenamed("logp", "fb"))
-    g = broadcast_if_small(model.grams.join(fb, "lang").select("gram", "lang", (F.col("logp") - F.col("fb")).alias("gain")))
+    fb = model.fallback.withColumnRenamed("logp", "fb")
+    g = model.grams.join(fb, "lang").select("gram", "lang", (F.col("logp") - F.col("fb")).alias("gain"))
     default = model.fallback.orderBy(F.col("logp").desc(), "lang").first()
     grams = df.select(id_col, _grams(F.col(text_col), model.n).alias("_g"))
     if default is not None:

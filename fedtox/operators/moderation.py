@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedtox.functions.stats import student_t_two_sided_p
-from fedtox.session import broadcast_if_small
 
 CATEGORIES = ("blocklisted", "moderated", "communicating", "non_communicating")
 DEFAULT_PAIRS = (
@@ -30,7 +29,7 @@ def _host(col: str) -> F.Column:
 def communicating_instances(posts: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Crawled instances where users of a *different*, blocklisted instance post (one hop), with
     the number of such posts."""
-    blocked = broadcast_if_small(blocklist.select(F.col("host").alias("_home")))
+    blocked = blocklist.select(F.col("host").alias("_home"))
     return (
         posts.where(F.col("instance").isNotNull())
         .withColumn("_home", _host("instance"))
@@ -44,8 +43,8 @@ def communicating_instances(posts: DataFrame, blocklist: DataFrame) -> DataFrame
 def categorize_instances(instances: DataFrame, blocklist: DataFrame, covenant: DataFrame, communicating: DataFrame) -> DataFrame:
     """One category per instance, first rule that applies: blocklisted, moderated (covenant),
     communicating, else non_communicating."""
-    b = broadcast_if_small(blocklist.select(F.col("host").alias("_h"), F.lit(True).alias("_b")))
-    c = broadcast_if_small(covenant.select(F.col("host").alias("_h"), F.lit(True).alias("_c")))
+    b = blocklist.select(F.col("host").alias("_h"), F.lit(True).alias("_b"))
+    c = covenant.select(F.col("host").alias("_h"), F.lit(True).alias("_c"))
     m = communicating.select(F.col("instance"), F.lit(True).alias("_m"))
     j = instances.select("instance").distinct().withColumn("_h", _host("instance"))
     j = j.join(b, "_h", "left").join(c, "_h", "left").join(m, "instance", "left")

@@ -287,11 +287,12 @@ def lexicon_labels(model: str) -> dict[str, float]:
     return {LABEL_MAPS[model][c]: k for c, k in LEXICON_K.items() if LABEL_MAPS[model][c] is not None}
 
 
-def fit_lexicon_words(texts: DataFrame, scores: DataFrame, score: str = "toxicity", min_posts: int = 30, lift: float = 2.0) -> list[str]:
+def fit_lexicon_words(texts: DataFrame, scores: DataFrame, score: str = "toxicity", doubt: float = 30.0, lift: float = 2.0) -> list[str]:
     """Words whose posts score on average at least ``lift`` times the corpus mean of ``score``.
 
     One job over the whole table: each post's set of lower-cased tokens is joined to its score,
-    exploded and averaged per word (partial aggregation before the shuffle); only words seen in ``min_posts`` posts count. The result is a
+    exploded and averaged per word (partial aggregation before the shuffle). ``doubt`` posts of average score are added to
+    each word, so a rare word needs a clearer sign, but none is ruled out by its count. The result is a
     short word list, so it is returned to the driver to build the model.
     """
     from fedtox.functions.text import token_set
@@ -301,6 +302,6 @@ def fit_lexicon_words(texts: DataFrame, scores: DataFrame, score: str = "toxicit
     sets = texts.select("_id", token_set(F.lower("plaintext")).alias("words"))
     joined = sets.join(s, "_id").select(F.explode("words").alias("word"), "s")
     overall = s.agg(F.avg("s")).first()[0] or 0.0
-    words = joined.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("m"))
-    picked = words.where((F.col("n") >= min_posts) & (F.col("m") >= lift * overall)).orderBy("word")
+    words = joined.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("s").alias("total"))
+    picked = words.where(F.col("total") + doubt * overall >= lift * overall * (F.col("n") + doubt)).orderBy("word")
     return [r["word"] for r in picked.collect()]

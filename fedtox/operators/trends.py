@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fedtox.functions.timeparse import utc_day, utc_month
 from fedtox.schemas import SCORE_COLUMNS
-from fedtox.session import broadcast_if_small
 
 
 def monthly_counts(posts: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def toxicity_peaks(daily: DataFrame, events: DataFrame | None = None, k: int = 5
     order = F.when(F.col("kind") == "high", -F.col("distance")).otherwise(F.col("distance"))
     peaks = peaks.withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy(order, "day")).cast("int"))
     if events is not None:
-        peaks = peaks.join(broadcast_if_small(events), "day", "left")
+        peaks = peaks.join(events, "day", "left")
     else:
         peaks = peaks.withColumn("event", F.lit(None).cast("string"))
     return peaks.select("kind", "rank", "day", "toxicity", "rolling", "distance", "category", "event")

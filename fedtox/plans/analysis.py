@@ -9,7 +9,6 @@ from fedtox.operators import evaluation, filters, moderation, scoring, trends
 from fedtox.plans import common
 from fedtox.plans.sqlparts import CATEGORIES_CTE, INGEST_CTE, SCORED_CTE, scores_cte
 from fedtox.schemas import SCORE_COLUMNS
-from fedtox.session import broadcast_if_small
 
 # ---------------------------------------------------------------------------------------------
 # Time series

@@ -10,7 +10,7 @@ from fedtox.functions.timeparse import parse_iso_utc, utc_month
 from fedtox.operators import filters, text, trends
 from fedtox.plans import common, jobs
 from fedtox.plans.sqlparts import INGEST_CTE, TEXT_CTE, html_to_text_sql, strip_ws_sql, token_key_sql
-from fedtox.session import broadcast_if_small, run_dir
+from fedtox.session import run_dir
 from fedtox.sources import tables
 
 
@@ -61,11 +61,6 @@ def subsample_posts(spark: SparkSession, data_dir: str, fraction: float = 0.1, s
     return filters.subsample(common.ingested(spark, data_dir), fraction, seed, per)
 
 
-def subsample_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sample with an exact quota per UTC day."""
-    return subsample_posts(spark, data_dir, per="day")
-
-
 def preprocess_posts(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Write the preprocessed stage (sample, text, blank filter, signature) and read it back."""
     out = run_dir(spark, "preprocessed")
@@ -168,7 +163,7 @@ def corpus_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     s = common.table(spark, data_dir, "statuses")
     hosts = tables.read_crawl_list(spark, data_dir).select(F.col("host").alias("crawled_from_instance")).distinct()
-    listed = s.join(broadcast_if_small(hosts.withColumn("_listed", F.lit(True))), "crawled_from_instance", "left")
+    listed = s.join(hosts.withColumn("_listed", F.lit(True)), "crawled_from_instance", "left")
     ts = parse_iso_utc(F.col("created_at"))
     checks = [
         (ts >= F.lit("2024-01-01 00:00:00").cast("timestamp")) & (ts < F.lit("2025-01-01 00:00:00").cast("timestamp")),

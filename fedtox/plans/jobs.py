@@ -67,8 +67,3 @@ def distinct_statuses(statuses: DataFrame) -> DataFrame:
 def extract_status_text(statuses: DataFrame) -> DataFrame:
     """``(_id, plaintext)`` for every distinct status."""
     return extract_plaintext(distinct_statuses(statuses.select("_id", "content"))).select("_id", "plaintext")
-
-
-def ingest_counts_by(posts: DataFrame, key: str) -> DataFrame:
-    """Posts per value of ``key`` (a helper for profile queries)."""
-    return posts.groupBy(key).agg(F.count(F.lit(1)).alias("posts"))

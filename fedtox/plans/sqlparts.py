@@ -10,17 +10,38 @@ from fedtox.functions import text as T
 from fedtox.functions.timeparse import ISO_PATTERN, ZONE_PATTERN
 from fedtox.schemas import SCORE_COLUMNS
 
+# Elements removed together with their content.
+DROPPED_ELEMENTS = ("script", "style", "head", "nav", "footer", "aside")
+
+# Elements that may carry an advertising class; the class list holding the word "ad" removes
+# the element and its content.
+AD_ELEMENTS = ("div", "section", "aside", "span", "p", "a", "ul", "li", "figure", "ins", "iframe", "article", "header", "table")
+
+# Elements whose tags separate words; every other tag vanishes without a space.
+BLOCK_ELEMENTS = (
+    "p", "div", "br", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "article", "section",
+    "blockquote", "tr", "td", "th", "table", "thead", "tbody", "pre", "hr", "header", "main",
+    "body", "html", "title", "dl", "dt", "dd", "figure", "figcaption", "form", "address",
+)
+
+COMMENT_PATTERN = r"(?s)<!--.*?(?:-->|$)"
+DROPPED_PATTERN = "(?is)" + "|".join(rf"<{t}\b[^>]*>.*?</{t}\s*>" for t in DROPPED_ELEMENTS)
+_AD_CLASS = r"""\bclass\s*=\s*(?:"(?:[^"]*\s)?ad(?:\s[^"]*)?"|'(?:[^']*\s)?ad(?:\s[^']*)?'|ad(?:\s|/|>))"""
+AD_PATTERN = "(?is)" + "|".join(rf"<{t}\b[^>]*{_AD_CLASS}[^>]*>.*?</{t}\s*>" for t in AD_ELEMENTS)
+BLOCK_TAG_PATTERN = r"(?i)</?(?:" + "|".join(BLOCK_ELEMENTS) + r""")\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
+ANY_TAG_PATTERN = r"""</?[A-Za-z](?:[^>"']|"[^"]*"|'[^']*')*>|<![^>]*>|<\?[^>]*>"""
+
 
 def lit(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
 def html_to_text_sql(x: str) -> str:
-    t = f"regexp_replace({x}, {lit(T.COMMENT_PATTERN)}, ' ', 'g')"
-    t = f"regexp_replace({t}, {lit(T.DROPPED_PATTERN)}, ' ', 'g')"
-    t = f"regexp_replace({t}, {lit(T.AD_PATTERN)}, ' ', 'g')"
-    t = f"regexp_replace({t}, {lit(T.BLOCK_TAG_PATTERN)}, ' ', 'g')"
-    t = f"regexp_replace({t}, {lit(T.ANY_TAG_PATTERN)}, '', 'g')"
+    t = f"regexp_replace({x}, {lit(COMMENT_PATTERN)}, ' ', 'g')"
+    t = f"regexp_replace({t}, {lit(DROPPED_PATTERN)}, ' ', 'g')"
+    t = f"regexp_replace({t}, {lit(AD_PATTERN)}, ' ', 'g')"
+    t = f"regexp_replace({t}, {lit(BLOCK_TAG_PATTERN)}, ' ', 'g')"
+    t = f"regexp_replace({t}, {lit(ANY_TAG_PATTERN)}, '', 'g')"
     # The character references that occur in posts; '&amp;' last, so decoding happens once.
     for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
         t = f"replace({t}, {lit(ent)}, {lit(ch)})"

@@ -1,4 +1,4 @@
-"""Session helpers: UTC time, adaptive execution, a shared work folder, checked broadcasts."""
+"""Session helpers: UTC time, adaptive execution, a shared work folder."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job of this package relies on. All are runtime SQL settings, so they can be
 # applied to an existing session as well as to a new one.
@@ -62,16 +61,8 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/fedtox-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger inputs stay a shuffled join side.
-
-    Meant for lookup tables (host lists, calendars, category pairs) whose size does not grow with
-    the corpus; the count makes the bound a checked fact instead of an assumption.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: no lineage, and real sizes for the next join."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -74,7 +74,7 @@ class SearchRequestError(RuntimeError):
 
 def call_with_retries(transport: Callable[..., tuple[int, dict]], url: str, body: dict | None, headers: dict[str, str],
                       retries: int = 10, sleep: Callable[[float], None] = time.sleep, rand: Callable[[], float] = random.random) -> dict:
-    """One request, retried on connection errors, throttling (429) and server errors (5xx), up to
+    """One request, retried on connection errors, throttling (429), server errors (5xx) and partial results, up to
     ``retries`` attempts in all, waiting ``2**i + U(0, 1)`` seconds between attempts."""
     last = None
     for attempt in range(retries):
@@ -83,7 +83,9 @@ def call_with_retries(transport: Callable[..., tuple[int, dict]], url: str, body
         except OSError as exc:
             status, payload, last = None, {}, exc
         if status is not None and 200 <= status < 300:
-            return payload
+            if not payload.get("timed_out") and not (payload.get("_shards") or {}).get("failed"):
+                return payload
+            status, last = None, "partial result"
         if status is not None and status < 500 and status != 429:
             raise SearchRequestError(f"search request failed with HTTP {status}")
         last = last if status is None else f"HTTP {status}"

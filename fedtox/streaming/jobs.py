@@ -24,23 +24,23 @@ def _prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def status_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """Statuses files of ``source_dir`` as a stream, oldest file first."""
+def status_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files: int = 1000) -> DataFrame:
+    """Statuses files of ``source_dir`` as a stream, oldest file first. ``glob`` names files, or tables
+    stored as folders of part files."""
     return (
         spark.readStream.schema(STATUSES)
         .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", glob)
-        .parquet(source_dir)
+        .parquet(f"{source_dir}/{glob}")
     )
 
 
-def ingest_stream(spark: SparkSession, source_dir: str, hosts: DataFrame, glob: str = "*.parquet", max_files: int = 1) -> DataFrame:
+def ingest_stream(spark: SparkSession, source_dir: str, hosts: DataFrame, glob: str = "*.parquet", max_files: int = 1000) -> DataFrame:
     """The ingest filters over a status stream, each kept ``_id`` emitted once."""
     _prepare(spark)
     return jobs.ingest_posts(status_stream(spark, source_dir, glob, max_files), hosts)
 
 
-def run_ingest(spark: SparkSession, source_dir: str, hosts: DataFrame, sink: str, checkpoint: str, glob: str = "*.parquet", max_files: int = 1) -> None:
+def run_ingest(spark: SparkSession, source_dir: str, hosts: DataFrame, sink: str, checkpoint: str, glob: str = "*.parquet", max_files: int = 1000) -> None:
     """Append newly kept posts to the Parquet posts table at ``sink`` exactly once, processing
     everything available now; rerun with the same checkpoint to resume."""
     q = (
@@ -55,7 +55,7 @@ def run_ingest(spark: SparkSession, source_dir: str, hosts: DataFrame, sink: str
     q.awaitTermination()
 
 
-def run_daily_volume(spark: SparkSession, source_dir: str, hosts: DataFrame, table: str, checkpoint: str, glob: str = "*.parquet", max_files: int = 1) -> None:
+def run_daily_volume(spark: SparkSession, source_dir: str, hosts: DataFrame, table: str, checkpoint: str, glob: str = "*.parquet", max_files: int = 1000) -> None:
     """Keep the posts-per-day table at ``table`` current: after each micro-batch the whole daily
     table (one row per day) is rewritten, so a replayed batch rewrites the same content."""
     counts = ingest_stream(spark, source_dir, hosts, glob, max_files).groupBy(F.to_date("created_at").alias("day")).agg(
@@ -78,14 +78,14 @@ def run_daily_volume(spark: SparkSession, source_dir: str, hosts: DataFrame, tab
 def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's statuses through the ingest job into a posts table; read it back."""
     base = run_dir(spark, "stream-ingest")
-    run_ingest(spark, data_dir, tables.read_crawl_list(spark, data_dir), f"{base}/posts", f"{base}/checkpoint", glob="statuses.parquet")
+    run_ingest(spark, data_dir, tables.read_crawl_list(spark, data_dir), f"{base}/posts", f"{base}/checkpoint", glob="{statuses.parquet}")
     return spark.read.parquet(f"{base}/posts")
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's statuses into a continuously rewritten posts-per-day table."""
     base = run_dir(spark, "stream-daily")
-    run_daily_volume(spark, data_dir, tables.read_crawl_list(spark, data_dir), f"{base}/daily", f"{base}/checkpoint", glob="statuses.parquet")
+    run_daily_volume(spark, data_dir, tables.read_crawl_list(spark, data_dir), f"{base}/daily", f"{base}/checkpoint", glob="{statuses.parquet}")
     return spark.read.parquet(f"{base}/daily")
 
 
@@ -96,7 +96,7 @@ def stream_daily_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream-toxicity")
     scores.run_daily_toxicity(
         spark, data_dir, tables.read_crawl_list(spark, data_dir), f"{base}/daily", f"{base}/checkpoint",
-        status_glob="statuses.parquet", response_glob="model_outputs.parquet",
+        status_glob="{statuses.parquet}", response_glob="{model_outputs.parquet}",
     )
     return scores.read_daily_toxicity(spark, f"{base}/daily")
 
@@ -108,6 +108,6 @@ def stream_propagate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream-propagate")
     scores.run_propagate_scores(
         spark, data_dir, tables.read_crawl_list(spark, data_dir), f"{base}/tables", f"{base}/checkpoint",
-        status_glob="statuses.parquet", response_glob="model_outputs.parquet",
+        status_glob="{statuses.parquet}", response_glob="{model_outputs.parquet}",
     )
     return scores.read_propagated(spark, f"{base}/tables")

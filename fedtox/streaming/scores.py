@@ -43,14 +43,13 @@ def _prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def response_stream(spark: SparkSession, source_dir: str, model: str = "unbiased", glob: str = "*.parquet", max_files: int = 1) -> DataFrame:
+def response_stream(spark: SparkSession, source_dir: str, model: str = "unbiased", glob: str = "*.parquet", max_files: int = 1000) -> DataFrame:
     """One model's responses as a stream: ``_id``, ``scored_at``, ``has_predictions`` and the seven
     canonical scores of each response row (not yet reduced to the latest per post)."""
     raw = (
         spark.readStream.schema(MODEL_OUTPUTS)
         .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", glob)
-        .parquet(source_dir)
+        .parquet(f"{source_dir}/{glob}")
         .where(F.col("model") == model)
         .withColumn("has_predictions", F.col("predictions").isNotNull())
     )
@@ -133,7 +132,7 @@ def _write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
 
 def run_daily_toxicity(spark: SparkSession, source_dir: str, hosts: DataFrame, table: str, checkpoint: str,
                        status_glob: str = "statuses*.parquet", response_glob: str = "model_outputs*.parquet",
-                       max_files: int = 1, model: str = "unbiased") -> None:
+                       max_files: int = 1000, model: str = "unbiased") -> None:
     """Process everything available now into the daily delta table at ``table``; rerun with the
     same checkpoint to resume. Read the current daily means with ``read_daily_toxicity``."""
     _prepare(spark)
@@ -221,7 +220,7 @@ def propagate_batch(spark: SparkSession, batch: DataFrame, base: str, batch_id:
 
 def run_propagate_scores(spark: SparkSession, source_dir: str, hosts: DataFrame, base: str, checkpoint: str,
                          status_glob: str = "statuses*.parquet", response_glob: str = "model_outputs*.parquet",
-                         max_files: int = 1, model: str = "unbiased") -> None:
+                         max_files: int = 1000, model: str = "unbiased") -> None:
     """Process everything available now into the logs under ``base``; rerun with the same
     checkpoint to resume. Read the current table with ``read_propagated``."""
     _prepare(spark)

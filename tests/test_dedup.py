@@ -28,10 +28,6 @@ def test_minhash_laws(spark):
     assert 0.3 < share < 0.7
 
 
-def test_lsh_params_default():
-    assert dedup.lsh_params(0.9, 64) == (3, 21)
-
-
 def test_hand_made_representatives(spark):
     sigs = _sigs(spark, HAND)
     index = dedup.build_lsh_index(sigs, bands=2, rows=1, num_perm=2)
