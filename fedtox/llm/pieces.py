@@ -30,7 +30,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     if len(_POWERS.get(int(base), ())) < n:
-        out = np.full(max(n, 1 << 22), base, dtype=np.uint64)
+        out = np.full(max(n, 1 << 20), base, dtype=np.uint64)
         out[0] = 1
         _POWERS[int(base)] = np.multiply.accumulate(out)
     return _POWERS[int(base)][:n]

@@ -13,7 +13,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20  # a block ends once it holds this much; a longer text is a block of its own
+BLOCK_BYTES = 1 << 20  # a block ends once it holds this much; a longer text is a block of its own
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
