@@ -5,12 +5,16 @@ every document down the branches that its tokens name: each node picks one or tw
 by its own hash, and documents with equal tokens there meet in the same child. Two sets meet in a
 child with a probability equal to their similarity for each picked position, so similar documents
 stay together while others part. Small nodes are compared exhaustively, large ones branch again.
+Before a large node branches, its members are compared with one of them, the pivot. Whoever links
+with it is reached, and a node of reached members only has nothing more to tell, so a large group of
+near copies ends there instead of branching on and on.
 Independent trees repeat this until the target recall is reached, and every link is confirmed on
 the full sets.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -175,6 +179,23 @@ def _alike_by_sets(similarity: float):
     return link
 
 
+def _pivot_links(pairs: DataFrame, tokens: DataFrame, docs: DataFrame, words: int, similarity: float, work: Work) -> DataFrame:
+    """The ``(id, pivot)`` pairs whose full sets are similar enough."""
+    own, other = tokens, tokens.select(F.col("id").alias("pivot"), F.col("tokens").alias("pivot_tokens"))
+    equal = F.size(F.filter(F.zip_with("tokens", "pivot_tokens", lambda a, b: a == b), lambda same: same))
+    near = work.keep(pairs.join(own, "id").join(other, "pivot").where(equal >= LEAST_EQUAL).select("id", "pivot"), "near-pivots")
+    ids = near.select(F.explode(F.array("id", "pivot")).alias("id")).distinct()
+    full = work.keep(_full_sets(docs, ids, words), "pivot-sets")
+    both = near.join(full, "id").join(full.select(F.col("id").alias("pivot"), F.col("set").alias("pivot_set")), "pivot")
+    shared = F.size(F.array_intersect("set", "pivot_set"))
+    alike = 100 * shared >= round(100 * similarity, 6) * (F.size("set") + F.size("pivot_set") - shared)
+    return work.keep(both.where(alike).select("id", "pivot"), "pivot-links")
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    return rows_maybe_in(docs, ids, "id").join(ids, "id", "left_semi").select("id", shingle_sets(words)("text").alias("set"))
+
+
 def _components(edges: DataFrame) -> DataFrame:
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     return connected_components(edges, nodes).withColumnRenamed("node", "id")
@@ -201,20 +222,32 @@ def near_duplicate_groups(
     sets = work.keep(prints.where("n > 0").groupBy(*digest).agg(F.min("id").alias("id"), F.first("tokens").alias("tokens")), "sets")
     tokens = sets.select("id", "tokens")
 
-    # Branch until every node is small; a member alone in its node is done.
+    # Branch until every node is small; a member alone in its node is done, and so are members that
+    # all have been reached, as they are linked with each other over pivots.
     trees = math.ceil(math.log(1 - recall) / math.log(1 - PATH_SURVIVAL))
     roots = F.flatten(F.array(*[_children(F.xxhash64(F.lit(t)), F.col("tokens")) for t in range(trees)]))
-    rows, leaves = tokens.select("id", F.explode(roots).alias("node")), None
-    while True:
+    rows, leaves = tokens.select("id", F.lit(False).alias("reached"), F.explode(roots).alias("node")), None
+    links = docs.sparkSession.createDataFrame([], "id bigint, pivot bigint")
+    for level in itertools.count():
         rows = work.keep(rows, "rows")
-        nodes = work.keep(rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "nodes")
+        # A reached member becomes the pivot, if there is one, and another one on each level.
+        pivot = F.min(F.struct(~F.col("reached"), F.xxhash64("id", F.lit(level)), "id"))["id"]
+        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.bool_and("reached").alias("done"), pivot.alias("pivot"))
+        nodes = work.keep(nodes.where("n > 1 and not done").drop("done"), "nodes")
         rows = work.keep(rows.join(nodes, "node"), "shared")
         small = rows.where(F.col("n") <= SMALL).select("node", "id")
         leaves = small if leaves is None else leaves.unionByName(small)
         large = rows.where(F.col("n") > SMALL)
         if large.isEmpty():
             break
-        rows = large.select("node", "id").join(tokens, "id").select("id", F.explode(_children(F.col("node"), F.col("tokens"))).alias("node"))
+        pairs = large.where("not reached and id <> pivot").select("id", "pivot").distinct()
+        found = _pivot_links(pairs, tokens, docs, words, similarity, work)
+        links = links.unionByName(found)
+        large = large.join(found.withColumn("hit", F.lit(True)), ["id", "pivot"], "left")
+        reached = F.col("reached") | (F.col("id") == F.col("pivot")) | F.coalesce("hit", F.lit(False))
+        rows = large.select("node", "id", reached.alias("reached")).join(tokens, "id").select(
+            "id", "reached", F.explode(_children(F.col("node"), F.col("tokens"))).alias("node")
+        )
 
     # Groups by the tokens alone hold every pair that the full sets can link, and more.
     edges = "src bigint, dst bigint"
@@ -226,8 +259,9 @@ def near_duplicate_groups(
     members = likely.where(F.col("n") <= SMALL).select(F.xxhash64("component").alias("node"), "id").unionByName(
         leaves.join(likely.where(F.col("n") > SMALL).select("id", "component"), "id").select(F.xxhash64("node", "component").alias("node"), "id")
     )
-    full = rows_maybe_in(docs, likely, "id").join(likely.select("id").distinct(), "id", "left_semi").select("id", shingle_sets(words)("text").alias("set"))
-    confirmed = members.join(work.keep(full, "full-sets"), "id").repartition("node").sortWithinPartitions("node").mapInArrow(_alike_by_sets(similarity), edges)
+    full = work.keep(_full_sets(docs, likely.select("id").distinct(), words), "full-sets")
+    confirmed = members.join(full, "id").repartition("node").sortWithinPartitions("node").mapInArrow(_alike_by_sets(similarity), edges)
+    confirmed = confirmed.unionByName(links.select(F.least("id", "pivot").alias("src"), F.greatest("id", "pivot").alias("dst")))
     groups = _components(work.keep(confirmed.distinct(), "links"))
 
     named = work.keep(sets.select("id", *digest).join(groups, "id", "left").select(*digest, F.coalesce("component", "id").alias("component")), "components")
