@@ -1,18 +1,23 @@
-"""Language identification with a character n-gram naive Bayes model kept as a table.
+"""Language identification in Arrow batches.
 
-Fitting and applying are Spark jobs: n-grams are exploded, counted with partial aggregation and
-scored by a broadcast join against the model, whose size is bounded by ``top`` n-grams per
-language and checked before broadcasting.
+A model is any object with ``cache_key()``, ``load()`` and ``predict(texts)``, the last giving a list
+of (label, score) per text, like the toxicity models. ``NgramLanguageModel`` is one that Spark fits
+on labelled posts: naive Bayes over character n-grams, hashed to a fixed number of features, so
+that neither the model nor what the driver holds grows with the corpus.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Iterator
+from typing import Any
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fedtox.functions.text import WS_RUN
+from fedtox.operators.scoring import loaded
 
 # Labels in the script-qualified form language identifiers report, for the ISO 639-1 codes
 # authors declare.
@@ -27,22 +32,45 @@ LANGUAGE_LABELS = {
     "ja": "jpn_Jpan",
 }
 ENGLISH = "eng_Latn"
+FEATURE_BITS = 16
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """``grams``: (lang, gram, logp); ``fallback``: (lang, logp) for n-grams a language lacks."""
+def hashed_grams(text: str | None, n: int = 3) -> np.ndarray:
+    """The feature number of each overlapping n-gram of the lower-cased words; none for blank text."""
+    words = (text or "").lower().split()
+    if not words:
+        return np.empty(0, np.int64)
+    codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    mixed = np.zeros(max(len(codes) - n + 1, 0), np.uint64)
+    for k in range(n):
+        mixed = (mixed ^ codes[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
-    grams: DataFrame
-    fallback: DataFrame
-    n: int = 3
 
+class NgramLanguageModel:
+    """``log_p`` holds the log probability of each feature (row) in each language (column)."""
 
-def _grams(text: Column, n: int) -> Column:
-    padded = F.concat(F.lit(" "), F.lower(F.regexp_replace(text, WS_RUN, " ")), F.lit(" "))
-    # A zero-width look-ahead matches at every position, so one regex pass yields every
-    # overlapping n-gram in linear time.
-    return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))"), 1)
+    def __init__(self, labels: tuple[str, ...], log_p: np.ndarray, n: int = 3):
+        self.labels, self.log_p, self.n = labels, log_p, n
+
+    def cache_key(self) -> str:
+        return f"ngrams:{self.n}:{self.labels}:{hashlib.sha256(self.log_p.tobytes()).hexdigest()}"
+
+    def load(self) -> "NgramLanguageModel":
+        return self
+
+    def predict(self, texts: list[str | None]) -> list[list[tuple[str, float]]]:
+        """The most probable language with its probability; nothing for blank texts."""
+        out: list[list[tuple[str, float]]] = []
+        for text in texts:
+            grams = hashed_grams(text, self.n)
+            if not len(grams) or not self.labels:
+                out.append([])
+                continue
+            total = self.log_p[grams].sum(axis=0, dtype=np.float64)
+            best = int(total.argmax())
+            out.append([(self.labels[best], float(1 / np.exp(total - total[best]).sum()))])
+        return out
 
 
 def declared_label(code: Column) -> Column:
@@ -52,47 +80,51 @@ def declared_label(code: Column) -> Column:
     return F.coalesce(F.try_element_at(mapping, primary), primary)
 
 
-def fit_language_model(texts: DataFrame, text_col: str = "plaintext", lang_col: str = "lang", n: int = 3) -> LanguageModel:
-    """Fit the model on labelled texts: all n-grams of each language with
-    add-one smoothed log probabilities."""
-    grams = texts.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.explode(_grams(F.col(text_col), n)).alias("gram"))
-    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
-    totals = counts.groupBy("lang").agg(F.sum("c").alias("total"), F.count(F.lit(1)).alias("vocab"))
-    model = counts.join(totals, "lang").select("lang", "gram", F.log((F.col("c") + 1) / (F.col("total") + F.col("vocab"))).alias("logp"))
-    fallback = totals.select("lang", F.log(1 / (F.col("total") + F.col("vocab"))).alias("logp"))
-    return LanguageModel(model, fallback, n)
+def fit_language_model(
+    texts: DataFrame, text_col: str = "plaintext", lang_col: str = "lang", labels: tuple[str, ...] = tuple(LANGUAGE_LABELS.values()), n: int = 3
+) -> NgramLanguageModel:
+    """Fit on every text labelled with one of ``labels``; languages without texts are left out.
 
+    Each task adds up its own features, so the shuffle and the driver see at most one count per
+    language and feature.
+    """
 
-def detect_language(df: DataFrame, model: LanguageModel, text_col: str = "plaintext", id_col: str = "_id") -> DataFrame:
-    """Add ``detected_language``, the most probable language of each text (no confidence cut).
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for lang, group in batch.groupby("lang")["text"]:
+                seen = counts.setdefault(lang, np.zeros(1 << FEATURE_BITS, np.int64))
+                seen += np.bincount(np.concatenate([hashed_grams(t, n) for t in group]), minlength=len(seen))
+        for lang, seen in counts.items():
+            used = np.flatnonzero(seen)
+            yield pd.DataFrame({"lang": lang, "feature": used, "seen": seen[used]})
+
+    labelled = texts.where(F.col(lang_col).isin(*labels)).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    parts = labelled.mapInPandas(count, "lang string, feature long, seen long")
+    found = parts.groupBy("lang", "feature").agg(F.sum("seen").alias("seen")).toPandas()
+    known = tuple(sorted(found["lang"].unique()))
+    seen = np.zeros((1 << FEATURE_BITS, len(known)))
+    seen[found["feature"].to_numpy(np.int64), np.searchsorted(known, found["lang"]).astype(np.int64)] = found["seen"]
+    log_p = np.log((seen + 1) / (seen.sum(axis=0) + len(seen)))
+    return NgramLanguageModel(known, log_p.astype(np.float32), n)
+
+
+def detect_language(df: DataFrame, model: Any, text_col: str = "plaintext") -> DataFrame:
+    """Add ``detected_language``, the model's top label for each text (no confidence cut).
+
+    The model sees line breaks as spaces. A text for which it names no label gets null, and a
+    ``__label__`` prefix is removed. Rows stay where they are: the plan has no exchange.
+    """
 
-    A language's score is ``len * fallback + gain``, the gain summing ``logp - fallback`` over the
-    text's n-gram occurrences the language knows. Gains are never negative, so among languages
-    matching no n-gram the one with the highest fallback dominates the rest: only matched
-    languages and that one are scored, never every text against every language.
+    @F.pandas_udf("string")
+    def top_label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        runner = loaded(model)
+        for texts in batches:
+            found = runner.predict(texts.tolist())
+            yield pd.Series([max(p, key=lambda x: x[1])[0].removeprefix("__label__") if p else None for p in found], dtype=object)
 
-    The n-grams of one text stay in its task: they are joined map-side to the broadcast model
-    (its size is checked) and partially summed per (text, language) before the only shuffles,
-    which carry at most one row per text and matched language.
-    """
-    fb = model.fallback.withColumnRenamed("logp", "fb")
-    g = model.grams.join(fb, "lang").select("gram", "lang", (F.col("logp") - F.col("fb")).alias("gain"))
-    default = model.fallback.orderBy(F.col("logp").desc(), "lang").first()
-    grams = df.select(id_col, _grams(F.col(text_col), model.n).alias("_g"))
-    if default is not None:
-        # One null n-gram per non-empty text stands for the default language's candidate row.
-        with_default = F.when(F.size("_g") > 0, F.concat("_g", F.array(F.lit(None).cast("string")))).otherwise(F.col("_g"))
-        grams = grams.select(id_col, F.size("_g").alias("len"), F.explode(with_default).alias("gram"))
-        matched = grams.join(g, "gram", "left").select(
-            id_col, "len", F.coalesce("lang", F.lit(default["lang"])).alias("lang"), F.coalesce("gain", F.lit(0.0)).alias("gain")
-        )
-    else:
-        grams = grams.select(id_col, F.size("_g").alias("len"), F.explode("_g").alias("gram"))
-        matched = grams.join(g, "gram").select(id_col, "len", "lang", "gain")
-    gains = matched.groupBy(id_col, "lang").agg(F.sum("gain").alias("gain"), F.max("len").alias("len"))
-    scored = gains.join(fb, "lang").select(id_col, "lang", (F.col("len") * F.col("fb") + F.col("gain")).alias("score"))
-    best = scored.groupBy(id_col).agg(F.max_by("lang", F.struct("score", F.col("lang"))).alias("detected_language"))
-    return df.join(best, id_col, "left")
+    # Marked non-deterministic so a filter on its output cannot plan the model twice.
+    return df.withColumn("detected_language", top_label.asNondeterministic()(F.translate(text_col, "\r\n", "  ")))
 
 
 def filter_detected_language(df: DataFrame, lang: str = ENGLISH) -> DataFrame:

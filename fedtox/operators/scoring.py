@@ -11,10 +11,15 @@ from __future__ import annotations
 import json
 import random
 import time
+import urllib.error
+import urllib.parse
+import urllib.request
+import zlib
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +27,35 @@ from fedtox.functions.text import WS_RUN
 from fedtox.operators.text import truncate_for_request
 from fedtox.schemas import PREDICTIONS, SCORE_COLUMNS
 
-# Label each model reports for each canonical category, in SCORE_COLUMNS order
-# (toxicity, severe_toxicity, obscenity, threat, insult, identity_attack, sexually_explicit).
-# None marks a category the model does not have.
+# Label each model reports for each canonical category. None marks a category the model does not have.
 LABEL_MAPS: dict[str, dict[str, str | None]] = {
-    "original": dict(zip(SCORE_COLUMNS, ("toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate", None))),
-    "unbiased": dict(zip(SCORE_COLUMNS, ("toxicity", "severe_toxicity", "obscene", "threat", "insult", "identity_attack", "sexual_explicit"))),
-    "remote": dict(zip(SCORE_COLUMNS, ("TOXICITY", "SEVERE_TOXICITY", "PROFANITY", "THREAT", "INSULT", "IDENTITY_ATTACK", "SEXUALLY_EXPLICIT"))),
+    "original": {
+        "toxicity": "toxic",
+        "severe_toxicity": "severe_toxic",
+        "obscenity": "obscene",
+        "threat": "threat",
+        "insult": "insult",
+        "identity_attack": "identity_hate",
+        "sexually_explicit": None,
+    },
+    "unbiased": {
+        "toxicity": "toxicity",
+        "severe_toxicity": "severe_toxicity",
+        "obscenity": "obscene",
+        "threat": "threat",
+        "insult": "insult",
+        "identity_attack": "identity_attack",
+        "sexually_explicit": "sexual_explicit",
+    },
+    "remote": {
+        "toxicity": "TOXICITY",
+        "severe_toxicity": "SEVERE_TOXICITY",
+        "obscenity": "PROFANITY",
+        "threat": "THREAT",
+        "insult": "INSULT",
+        "identity_attack": "IDENTITY_ATTACK",
+        "sexually_explicit": "SEXUALLY_EXPLICIT",
+    },
 }
 
 
@@ -101,18 +128,40 @@ class LexiconModel:
     def load(self) -> "LexiconModel":
         return self
 
+    def known(self) -> Callable[[str], bool]:
+        """Tells whether a lower-cased token is in the word list."""
+        return frozenset(self.words).__contains__
+
     def predict(self, texts: list[str]) -> list[list[tuple[str, float]]]:
         import regex
 
-        vocab = frozenset(self.words)
+        known = self.known()
         splitter = regex.compile(WS_RUN)
         out = []
         for text in texts:
-            hits = sum(1 for t in splitter.split(text or "") if t and t.lower() in vocab)
+            hits = sum(1 for t in splitter.split(text or "") if t and known(t.lower()))
             out.append([(label, hits / (hits + k)) for label, k in self.label_k.items()])
         return out
 
 
+WORD_FEATURES = 1 << 18
+
+
+class HashedLexiconModel(LexiconModel):
+    """A lexicon model that knows words by the remainder of their CRC-32, so its size has a bound
+    (``WORD_FEATURES``) however many words it was fitted on."""
+
+    def __init__(self, features: list[int], label_k: dict[str, float]):
+        super().__init__((), label_k)
+        self.features = frozenset(features)
+
+    def cache_key(self) -> str:
+        return "hashed " + super().cache_key() + json.dumps(sorted(self.features))
+
+    def known(self) -> Callable[[str], bool]:
+        return lambda token: zlib.crc32(token.encode("utf-8", "replace")) % WORD_FEATURES in self.features
+
+
 class OnnxTransformerModel:
     """A sequence classifier exported to ONNX with its ``tokenizers`` JSON: multi-label sigmoid
     probabilities for ``labels``, truncation and padding on."""
@@ -155,7 +204,7 @@ class OnnxTransformerModel:
 _LOADED: dict[str, Any] = {}
 
 
-def _loaded(model: Any) -> Any:
+def loaded(model: Any) -> Any:
     key = model.cache_key()
     if key not in _LOADED:
         _LOADED[key] = model.load()
@@ -168,7 +217,7 @@ def predict_column(model: Any, text: Column) -> Column:
 
     @F.pandas_udf(PREDICTIONS)
     def _predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        runner = _loaded(model)
+        runner = loaded(model)
         for texts in batches:
             preds = runner.predict(texts.tolist())
             yield pd.Series([[{"label": lab, "score": s} for lab, s in p] for p in preds])
@@ -228,9 +277,29 @@ def request_scores(
     raise ThrottledError(f"still throttled after {retries} attempts")
 
 
+class HostedClient:
+    """The scoring service over HTTPS. ``qps`` is the number of requests a second that the account
+    may send, all tasks of a job together."""
+
+    def __init__(self, url: str, api_key: str, qps: float = 1.0, timeout: float = 30.0):
+        self.url, self.api_key, self.qps, self.timeout = url, api_key, qps, timeout
+
+    def analyze(self, body: dict) -> tuple[int, dict]:
+        request = urllib.request.Request(
+            f"{self.url}?{urllib.parse.urlencode({'key': self.api_key})}", json.dumps(body).encode(), {"Content-Type": "application/json"}
+        )
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout) as answer:
+                return answer.status, json.load(answer)
+        except urllib.error.HTTPError as error:
+            return error.code, {}
+
+
 class OfflineLexiconClient:
     """A scoring-service client answering in the service's response format from a lexicon model,
-    for running remote-scoring jobs without network access."""
+    for running remote-scoring jobs without network access, and so without a rate limit."""
+
+    qps = None
 
     def __init__(self, model: LexiconModel):
         self.model = model
@@ -240,34 +309,42 @@ class OfflineLexiconClient:
         return 200, {"attributeScores": {a: {"summaryScore": {"value": preds.get(a, 0.0)}} for a in body["requestedAttributes"]}}
 
 
-def score_remote(df: DataFrame, client: Any, qps: float | None = 1.0, partitions: int = 8, retries: int = 10, text_col: str = "plaintext") -> DataFrame:
-    """Seven scores from the hosted service, one request per text, job-wide ``qps`` budget.
+class PacedClient:
+    """Sends one request per ``interval`` seconds at most, repeated ones included, the first after ``delay``."""
+
+    def __init__(self, client: Any, interval: float, delay: float):
+        self.client, self.interval, self.next = client, interval, time.monotonic() + delay
+
+    def analyze(self, body: dict) -> tuple[int, dict]:
+        time.sleep(max(0.0, self.next - time.monotonic()))
+        self.next = time.monotonic() + self.interval
+        return self.client.analyze(body)
+
+
+def score_remote(df: DataFrame, client: Any, partitions: int = 8, retries: int = 10, text_col: str = "plaintext") -> DataFrame:
+    """Seven scores from the hosted service, one request per text, within the client's ``qps``.
 
-    Texts are first cut to the request budget; the rows are spread over ``partitions`` tasks and
-    each task sends at most ``qps / partitions`` requests per second, so the whole job stays
+    Texts are first cut to the request budget. The rows are spread over ``partitions`` tasks that
+    take turns: each sends at most ``qps / partitions`` requests per second, so the whole job stays
     under ``qps``. Retries of a failed task resend its requests, so write the result before reuse.
     """
     prepared = truncate_for_request(df, text_col).repartition(partitions)
     keep = [c for c in df.columns]
-    per_task = None if not qps else qps / partitions
     schema = prepared.select(*keep).schema
     for c in SCORE_COLUMNS:
         schema = schema.add(c, "double")
 
     def _score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = 0.0
+        sender = client
+        if client.qps is not None:
+            sender = PacedClient(client, partitions / client.qps, TaskContext.get().partitionId() % partitions / client.qps)
         for pdf in batches:
             rows = []
             for text in pdf["request_text"].tolist():
-                if per_task:
-                    wait = last + 1.0 / per_task - time.monotonic()
-                    if wait > 0:
-                        time.sleep(wait)
-                    last = time.monotonic()
-                got = request_scores(client, text or "", retries)
+                got = request_scores(sender, text or "", retries)
                 rows.append([got[LABEL_MAPS["remote"][c]] for c in SCORE_COLUMNS])
-            scores = pd.DataFrame(rows, columns=list(SCORE_COLUMNS), index=pdf.index) if rows else pd.DataFrame(columns=list(SCORE_COLUMNS))
-            yield pd.concat([pdf[keep].reset_index(drop=True), scores.reset_index(drop=True)], axis=1)
+            scores = pd.DataFrame(rows, columns=list(SCORE_COLUMNS), dtype="float64")
+            yield pd.concat([pdf[keep].reset_index(drop=True), scores], axis=1)
 
     return prepared.select(*keep, "request_text").mapInPandas(_score, schema)
 
@@ -287,21 +364,23 @@ def lexicon_labels(model: str) -> dict[str, float]:
     return {LABEL_MAPS[model][c]: k for c, k in LEXICON_K.items() if LABEL_MAPS[model][c] is not None}
 
 
-def fit_lexicon_words(texts: DataFrame, scores: DataFrame, score: str = "toxicity", doubt: float = 30.0, lift: float = 2.0) -> list[str]:
-    """Words whose posts score on average at least ``lift`` times the corpus mean of ``score``.
+def fit_lexicon(
+    texts: DataFrame, scores: DataFrame, label_k: dict[str, float], score: str = "toxicity", doubt: float = 30.0, lift: float = 2.0
+) -> HashedLexiconModel:
+    """A lexicon of the words whose posts score on average at least ``lift`` times the corpus mean of ``score``.
 
     One job over the whole table: each post's set of lower-cased tokens is joined to its score,
-    exploded and averaged per word (partial aggregation before the shuffle). ``doubt`` posts of average score are added to
-    each word, so a rare word needs a clearer sign, but none is ruled out by its count. The result is a
-    short word list, so it is returned to the driver to build the model.
+    exploded, hashed and averaged per feature (partial aggregation before the shuffle). ``doubt``
+    posts of average score are added to each feature, so a rare word needs a clearer sign, but none
+    is ruled out by its count. At most ``WORD_FEATURES`` numbers reach the driver.
     """
     from fedtox.functions.text import token_set
 
     s = scores.select("_id", F.col(score).alias("s")).where(F.col("s").isNotNull() & ~F.isnan("s"))
     # Join per post, then explode: the shuffle carries one token set per post, not one row per word.
     sets = texts.select("_id", token_set(F.lower("plaintext")).alias("words"))
-    joined = sets.join(s, "_id").select(F.explode("words").alias("word"), "s")
+    joined = sets.join(s, "_id").select(F.explode("words").alias("word"), "s").select((F.crc32("word") % WORD_FEATURES).alias("feature"), "s")
     overall = s.agg(F.avg("s")).first()[0] or 0.0
-    words = joined.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("s").alias("total"))
-    picked = words.where(F.col("total") + doubt * overall >= lift * overall * (F.col("n") + doubt)).orderBy("word")
-    return [r["word"] for r in picked.collect()]
+    words = joined.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("s").alias("total"))
+    picked = words.where(F.col("total") + doubt * overall >= lift * overall * (F.col("n") + doubt))
+    return HashedLexiconModel([r["feature"] for r in picked.collect()], label_k)

@@ -9,6 +9,7 @@ from fedtox.operators import evaluation, filters, moderation, scoring, trends
 from fedtox.plans import common
 from fedtox.plans.sqlparts import CATEGORIES_CTE, INGEST_CTE, SCORED_CTE, scores_cte
 from fedtox.schemas import SCORE_COLUMNS
+from fedtox.session import stored
 
 # ---------------------------------------------------------------------------------------------
 # Time series
@@ -113,8 +114,9 @@ INSTANCE_TOXICITY_SQL = f"WITH {CATEGORIES_CTE} SELECT * FROM instance_means"
 
 
 def _category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    # One row an instance, stored: the comparisons read it several times, but the posts only once.
     sp = common.scored(spark, data_dir)
-    return moderation.category_values(moderation.instance_toxicity(sp), common.categories(spark, data_dir, sp))
+    return stored(moderation.category_values(moderation.instance_toxicity(sp), common.categories(spark, data_dir, sp)), "category-values")
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:

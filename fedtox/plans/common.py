@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fedtox.operators import moderation, scoring
 from fedtox.plans import jobs
-from fedtox.session import ensure_runtime_conf
+from fedtox.session import ensure_runtime_conf, run_dir
 from fedtox.sources import tables
 
 
@@ -15,6 +15,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tables.read_table(spark, data_dir, name)
 
 
+def stage(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Store ``df`` as stage ``name`` in ``folder`` and read it back.
+
+    A rerun takes the place of the earlier run. Without a folder the stage gets one of its own
+    that no other job knows.
+    """
+    path = f"{folder.rstrip('/')}/{name}" if folder else run_dir(df.sparkSession, name)
+    tables.write_stage(df, path)
+    return tables.read_stage(df.sparkSession, path)
+
+
 def ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw post stage of the folder's statuses."""
     ensure_runtime_conf(spark)

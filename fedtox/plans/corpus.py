@@ -10,15 +10,12 @@ from fedtox.functions.timeparse import parse_iso_utc, utc_month
 from fedtox.operators import filters, text, trends
 from fedtox.plans import common, jobs
 from fedtox.plans.sqlparts import INGEST_CTE, TEXT_CTE, html_to_text_sql, strip_ws_sql, token_key_sql
-from fedtox.session import run_dir
 from fedtox.sources import tables
 
 
-def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the raw post stage as Parquet (replacing an earlier run) and read it back."""
-    out = run_dir(spark, "posts")
-    tables.write_stage(common.ingested(spark, data_dir), out)
-    return tables.read_stage(spark, out)
+def ingest_posts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Land the raw post stage as Parquet in ``folder``, in place of an earlier run, and read it back."""
+    return common.stage(common.ingested(spark, data_dir), "posts", folder)
 
 
 INGEST_POSTS_SQL = f"WITH {INGEST_CTE} SELECT * FROM ingested"
@@ -61,11 +58,9 @@ def subsample_posts(spark: SparkSession, data_dir: str, fraction: float = 0.1, s
     return filters.subsample(common.ingested(spark, data_dir), fraction, seed, per)
 
 
-def preprocess_posts(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+def preprocess_posts(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42, folder: str | None = None) -> DataFrame:
     """Write the preprocessed stage (sample, text, blank filter, signature) and read it back."""
-    out = run_dir(spark, "preprocessed")
-    tables.write_stage(jobs.preprocess_posts(common.ingested(spark, data_dir), fraction, seed), out)
-    return tables.read_stage(spark, out)
+    return common.stage(jobs.preprocess_posts(common.ingested(spark, data_dir), fraction, seed), "preprocessed", folder)
 
 
 def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,22 +14,20 @@ from fedtox.sources import tables
 from fedtox.sources.lsh_store import load_lsh_index, store_lsh_index
 
 
-def _preprocessed_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ingested post preprocessed (fraction 1), written once and read back."""
-    out = run_dir(spark, "preprocessed")
-    tables.write_stage(jobs.preprocess_posts(common.ingested(spark, data_dir), fraction=1.0), out)
-    return tables.read_stage(spark, out)
+def _preprocessed_stage(spark: SparkSession, data_dir: str, folder: str | None = None, fraction: float = 1.0) -> DataFrame:
+    """The ingested posts preprocessed, by default all of them, written once and read back."""
+    return common.stage(jobs.preprocess_posts(common.ingested(spark, data_dir), fraction=fraction), "preprocessed", folder)
 
 
-def _stored_index(spark: SparkSession, sigs: DataFrame, bands: int = 3, rows: int = 21) -> dedup.LshIndex:
-    path = run_dir(spark, "lsh")
+def _stored_index(spark: SparkSession, sigs: DataFrame, bands: int = 3, rows: int = 21, folder: str | None = None) -> dedup.LshIndex:
+    path = f"{folder.rstrip('/')}/lsh" if folder else run_dir(spark, "lsh")
     store_lsh_index(dedup.build_lsh_index(sigs, bands, rows), path)
     return load_lsh_index(spark, path)
 
 
-def build_lsh_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the band index of all preprocessed posts, store it with its parameters, reload it."""
-    return _stored_index(spark, _preprocessed_stage(spark, data_dir)).table
+def build_lsh_index(spark: SparkSession, data_dir: str, folder: str | None = None, fraction: float = 1.0) -> DataFrame:
+    """Store the preprocessed posts and their band index, with its parameters, in ``folder``; reload the index."""
+    return _stored_index(spark, _preprocessed_stage(spark, data_dir, folder, fraction), folder=folder).table
 
 
 def merge_lsh_indexes(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
@@ -46,13 +44,17 @@ def assign_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.assign_representatives(_stored_index(spark, sigs))
 
 
-def deduplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_posts(spark: SparkSession, data_dir: str, folder: str | None = None, fraction: float = 1.0) -> DataFrame:
     """Write the deduplicated stage (posts that are their own representative) and read it back."""
-    sigs = _preprocessed_stage(spark, data_dir)
-    reps = dedup.assign_representatives(_stored_index(spark, sigs))
-    out = run_dir(spark, "deduplicated")
-    tables.write_stage(dedup.deduplicate(sigs, reps), out)
-    return tables.read_stage(spark, out)
+    folder = folder or run_dir(spark, "deduplication")
+    build_lsh_index(spark, data_dir, folder, fraction)
+    return deduplicate_stored(spark, folder)
+
+
+def deduplicate_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicate the posts that ``build_lsh_index`` stored in ``folder``, by the index beside them."""
+    reps = common.stage(dedup.assign_representatives(load_lsh_index(spark, f"{folder.rstrip('/')}/lsh")), "representatives", folder)
+    return common.stage(dedup.deduplicate(tables.read_stage(spark, f"{folder.rstrip('/')}/preprocessed"), reps), "deduplicated", folder)
 
 
 MERGED_COLUMNS = (
@@ -61,19 +63,14 @@ MERGED_COLUMNS = (
 )
 
 
-def merge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every preprocessed post with its representative's unbiased scores, written as the merged
     stage; posts whose representative has no score drop out."""
-    sigs = _preprocessed_stage(spark, data_dir)
-    reps = dedup.assign_representatives(_stored_index(spark, sigs))
-    score_path = run_dir(spark, "scores")
-    tables.write_stage(common.unbiased_scores(spark, data_dir), score_path)
-    scores = tables.read_stage(spark, score_path)
+    sigs = _preprocessed_stage(spark, data_dir, folder)
+    reps = dedup.assign_representatives(_stored_index(spark, sigs, folder=folder))
+    scores = common.stage(common.unbiased_scores(spark, data_dir), "scores", folder)
     posts = sigs.drop("minhash")
-    merged = dedup.propagate_scores(posts, reps, scores, SCORE_COLUMNS).select(*MERGED_COLUMNS)
-    out = run_dir(spark, "merged")
-    tables.write_stage(merged, out)
-    return tables.read_stage(spark, out)
+    return common.stage(dedup.propagate_scores(posts, reps, scores, SCORE_COLUMNS).select(*MERGED_COLUMNS), "merged", folder)
 
 
 def _groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,19 @@ to the operators for real inference.
 from __future__ import annotations
 
 import functools
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedtox.operators import dedup, filters, language, scoring
 from fedtox.plans import common, jobs
+from fedtox.plans import dedup as dedup_plans
 from fedtox.plans.sqlparts import scores_cte
 from fedtox.schemas import SCORE_COLUMNS
 from fedtox.session import run_dir
 from fedtox.sources import tables
+from fedtox.sources.lsh_store import load_lsh_index
 
 
 def scores_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,98 +37,105 @@ def _status_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_model(spark: SparkSession, data_dir: str, model: str = "unbiased") -> scoring.LexiconModel:
     """A lexicon model fitted on the folder's texts and the recorded unbiased toxicity scores."""
-    words = scoring.fit_lexicon_words(_status_texts(spark, data_dir), common.unbiased_scores(spark, data_dir))
-    return scoring.LexiconModel(tuple(words), scoring.lexicon_labels(model))
+    return scoring.fit_lexicon(_status_texts(spark, data_dir), common.unbiased_scores(spark, data_dir), scoring.lexicon_labels(model))
 
 
-def score_original(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_original(spark: SparkSession, data_dir: str, model: Any = None) -> DataFrame:
     """Six scores per status text under the original model's labels."""
-    texts = _status_texts(spark, data_dir)
-    return scoring.score_original(texts, lexicon_model(spark, data_dir, "original"))
+    return scoring.score_original(_status_texts(spark, data_dir), model or lexicon_model(spark, data_dir, "original"))
 
 
-def score_unbiased(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_unbiased(spark: SparkSession, data_dir: str, model: Any = None) -> DataFrame:
     """Seven scores per status text under the unbiased model's labels."""
-    texts = _status_texts(spark, data_dir)
-    return scoring.score_unbiased(texts, lexicon_model(spark, data_dir, "unbiased"))
+    return scoring.score_unbiased(_status_texts(spark, data_dir), model or lexicon_model(spark, data_dir, "unbiased"))
 
 
-def score_remote(spark: SparkSession, data_dir: str, qps: float | None = None) -> DataFrame:
-    """Seven scores per status text through the scoring-service client (offline lexicon client)."""
-    client = scoring.OfflineLexiconClient(lexicon_model(spark, data_dir, "remote"))
-    return scoring.score_remote(_status_texts(spark, data_dir), client, qps=qps)
+def score_remote(spark: SparkSession, data_dir: str, client: Any = None) -> DataFrame:
+    """Seven scores per status text through a scoring-service client, by default the offline one."""
+    return scoring.score_remote(_status_texts(spark, data_dir), client or _model_for(spark, data_dir, "remote"))
 
 
-def _stored_language_model(spark: SparkSession, data_dir: str) -> language.LanguageModel:
-    """Fit the language model on status texts labelled by their declared language; store it."""
+def language_model(spark: SparkSession, data_dir: str) -> language.NgramLanguageModel:
+    """A language model fitted on the status texts and the languages their authors declare."""
     s = common.table(spark, data_dir, "statuses")
     labelled = jobs.distinct_statuses(s.select("_id", "content", "language"))
     labelled = filters.drop_blank_text(jobs.extract_plaintext(labelled)).withColumn("lang", language.declared_label(F.col("language")))
-    model = language.fit_language_model(labelled)
-    path = run_dir(spark, "langid")
-    model.grams.write.mode("overwrite").parquet(f"{path}/grams")
-    model.fallback.write.mode("overwrite").parquet(f"{path}/fallback")
-    return language.LanguageModel(spark.read.parquet(f"{path}/grams"), spark.read.parquet(f"{path}/fallback"), model.n)
+    return language.fit_language_model(labelled)
 
 
-def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_language(spark: SparkSession, data_dir: str, model: Any = None) -> DataFrame:
     """Top detected language of every non-blank status text."""
-    model = _stored_language_model(spark, data_dir)
-    return language.detect_language(_status_texts(spark, data_dir), model).select("_id", "detected_language")
+    found = language.detect_language(_status_texts(spark, data_dir), model or language_model(spark, data_dir))
+    return found.select("_id", "detected_language")
 
 
-def filter_detected_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_detected_language(spark: SparkSession, data_dir: str, model: Any = None) -> DataFrame:
     """Status texts detected as English."""
-    model = _stored_language_model(spark, data_dir)
-    return language.filter_detected_language(language.detect_language(_status_texts(spark, data_dir), model))
+    found = language.detect_language(_status_texts(spark, data_dir), model or language_model(spark, data_dir))
+    return language.filter_detected_language(found)
 
 
-def predict(reps: DataFrame, lang_model: language.LanguageModel, model_name: str, model) -> DataFrame:
-    """Detect the language of representatives, keep English ones and score them."""
-    english = language.filter_detected_language(language.detect_language(reps, lang_model))
+def predict(reps: DataFrame, languages: Any, model_name: str, model: Any) -> DataFrame:
+    """Detect the language of representatives, keep English ones and score them; for ``remote``,
+    ``model`` is the service's client, whose rate limit holds."""
+    english = language.filter_detected_language(language.detect_language(reps, languages))
     if model_name == "remote":
-        return scoring.score_remote(english, model, qps=None)
+        return scoring.score_remote(english, model)
     return scoring.score_texts(english, model, scoring.LABEL_MAPS[model_name])
 
 
-def _model_for(spark: SparkSession, data_dir: str, model_name: str):
+def _model_for(spark: SparkSession, data_dir: str, model_name: str) -> Any:
     lex = lexicon_model(spark, data_dir, model_name)
     return scoring.OfflineLexiconClient(lex) if model_name == "remote" else lex
 
 
-def predict_toxicity(spark: SparkSession, data_dir: str, model_name: str = "unbiased") -> DataFrame:
-    """English representatives of the deduplicated stage, scored by the chosen model."""
-    pre_path = run_dir(spark, "preprocessed")
-    tables.write_stage(common.preprocessed(spark, data_dir), pre_path)
-    sigs = tables.read_stage(spark, pre_path)
-    reps_path = run_dir(spark, "reps")
-    tables.write_stage(dedup.assign_representatives(dedup.build_lsh_index(sigs)), reps_path)
-    deduped = dedup.deduplicate(sigs, tables.read_stage(spark, reps_path))
-    out = run_dir(spark, "scored")
-    tables.write_stage(predict(deduped, _stored_language_model(spark, data_dir), model_name, _model_for(spark, data_dir, model_name)), out)
-    return tables.read_stage(spark, out)
+def predict_toxicity(
+    spark: SparkSession, data_dir: str, model_name: str = "unbiased", folder: str | None = None, fraction: float = 1.0, model: Any = None, languages: Any = None
+) -> DataFrame:
+    """English representatives of the deduplicated stage, scored by the chosen model.
+
+    The stages of all steps stay in ``folder``. ``model`` and ``languages`` are the models to use;
+    without them, both are fitted on the folder's tables.
+    """
+    deduped = dedup_plans.deduplicate_posts(spark, data_dir, folder, fraction)
+    scored = predict(deduped, languages or language_model(spark, data_dir), model_name, model or _model_for(spark, data_dir, model_name))
+    return common.stage(scored, "scored", folder)
 
 
-def score_corpus(spark: SparkSession, data_dir: str, model_name: str = "unbiased", fraction: float = 1.0) -> DataFrame:
+def score_corpus(spark: SparkSession, data_dir: str, model_name: str = "unbiased", fraction: float = 1.0, folder: str | None = None) -> DataFrame:
     """End to end: ingest, preprocess, index, deduplicate, detect language, score the
     representatives once and copy their scores to every post of their candidate set."""
-    pre_path = run_dir(spark, "preprocessed")
-    tables.write_stage(jobs.preprocess_posts(common.ingested(spark, data_dir), fraction=fraction), pre_path)
-    sigs = tables.read_stage(spark, pre_path)
-    reps_path = run_dir(spark, "reps")
-    tables.write_stage(dedup.assign_representatives(dedup.build_lsh_index(sigs)), reps_path)
-    reps = tables.read_stage(spark, reps_path)
-    scored_path = run_dir(spark, "scored")
-    scored = predict(dedup.deduplicate(sigs, reps), _stored_language_model(spark, data_dir), model_name, _model_for(spark, data_dir, model_name))
-    tables.write_stage(scored, scored_path)
-    merged = dedup.propagate_scores(sigs.drop("minhash"), reps, tables.read_stage(spark, scored_path), SCORE_COLUMNS)
-    return merged
+    folder = folder or run_dir(spark, "corpus-scores")
+    scored = predict_toxicity(spark, data_dir, model_name, folder, fraction)
+    posts = tables.read_stage(spark, f"{folder}/preprocessed").drop("minhash")
+    return dedup.propagate_scores(posts, tables.read_stage(spark, f"{folder}/representatives"), scored, SCORE_COLUMNS)
+
+
+def score_corpus_lossless(spark: SparkSession, data_dir: str, folder: str | None = None, model: Any = None) -> DataFrame:
+    """End to end like ``score_corpus``, but no post of an English representative is lost.
+
+    In a chain of near copies a representative may have a smaller representative itself, and
+    deduplication then removes it. Here every post that represents another one is scored. Its
+    language is the first label recorded in ``language_outputs``; without one it isn't English.
+    """
+    folder = folder or run_dir(spark, "lossless-scores")
+    dedup_plans.build_lsh_index(spark, data_dir, folder)
+    posts = tables.read_stage(spark, f"{folder}/preprocessed").drop("minhash")
+    reps = common.stage(dedup.assign_representatives(load_lsh_index(spark, f"{folder}/lsh")), "representatives", folder)
+    label = F.try_element_at(F.col("predictions.label"), F.lit(1))
+    english = common.table(spark, data_dir, "language_outputs").where(label == f"__label__{language.ENGLISH}")
+    named = posts.select("_id", "plaintext").join(reps.select(F.col("rep_id").alias("_id")).distinct(), "_id", "left_semi")
+    texts = named.join(english.select("_id"), "_id", "left_semi")
+    scored = common.stage(scoring.score_unbiased(texts, model or lexicon_model(spark, data_dir)), "scored", folder)
+    scores = scored.select(F.col("_id").alias("rep_id"), *[F.coalesce(c, F.lit(0.0)).alias(c) for c in SCORE_COLUMNS])
+    merged = posts.join(reps.select("_id", "rep_id"), "_id").join(scores, "rep_id")
+    return common.stage(merged.select("_id", "rep_id", *dedup_plans.MERGED_COLUMNS[1:]), "merged", folder)
 
 
 def score_corpus_direct(spark: SparkSession, data_dir: str, model_name: str = "unbiased", fraction: float = 1.0) -> DataFrame:
     """Score every ingested, preprocessed post directly, without deduplication."""
-    sigs = jobs.preprocess_posts(common.ingested(spark, data_dir), fraction=fraction).drop("minhash")
-    return predict(sigs, _stored_language_model(spark, data_dir), model_name, _model_for(spark, data_dir, model_name))
+    posts = jobs.preprocess_posts(common.ingested(spark, data_dir), fraction=fraction).drop("minhash")
+    return predict(posts, language_model(spark, data_dir), model_name, _model_for(spark, data_dir, model_name))
 
 
 def upsert_scores(table: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +30,23 @@ def read_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "statuses")
 
 
+def write_stage(df: DataFrame, path: str) -> None:
+    """Write a stage as Parquet, as a new run below ``path``; ``read_stage`` then finds this run.
+
+    Earlier runs are not deleted, so jobs that still read them go on, and a failed run changes nothing.
+    """
+    df.write.parquet(f"{path.rstrip('/')}/run={time.time_ns()}")
+
+
 def read_stage(spark: SparkSession, path: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
-    """A stage written by ``write_stage``: its top-level Parquet files, optionally some columns."""
+    """The latest finished run of a stage, or a plain folder of Parquet files; optionally some columns."""
     df = spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
+    runs = {int(n) for f in df.inputFiles() for n in re.findall(r"/run=([0-9]+)/[^/]*$", f)}
+    if runs:
+        df = spark.read.parquet(f"{path.rstrip('/')}/run={max(runs)}")
     return df.select(*columns) if columns else df
 
 
-def write_stage(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a stage as Parquet; the default mode replaces an earlier run instead of appending."""
-    df.write.mode(mode).parquet(path)
-
-
 def crawl_hosts(crawl_list: DataFrame) -> DataFrame:
     """The crawl allow-list as ``(line_no, host)``: each non-blank line, stripped, case kept.
 

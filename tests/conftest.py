@@ -9,7 +9,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 from fedtox.session import build_session  # noqa: E402
 
-TABLES = ("statuses", "model_outputs", "annotations", "crawl_list", "host_lists", "news_days")
+TABLES = ("statuses", "model_outputs", "annotations", "crawl_list", "host_lists", "news_days", "language_outputs", "post_authors")
 
 
 @pytest.fixture(scope="session")

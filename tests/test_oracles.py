@@ -3,9 +3,9 @@
 import pytest
 
 from conftest import assert_same_rows
-from fedtox.plans import analysis, corpus, dedup, scoring
+from fedtox.plans import analysis, corpus, dedup, federation, scoring
 
-MODULES = (corpus, dedup, scoring, analysis)
+MODULES = (corpus, dedup, scoring, analysis, federation)
 
 
 def _cases():
