@@ -1,7 +1,8 @@
 """Benchmark passages in documents, found by latent semantic retrieval.
 
 Documents are read as overlapping passages. A passage is the TF-IDF vector of the benchmark's own
-informative words. A randomised SVD of all passages, summed up in one pass over the corpus, gives a
+words. A word is common if it has many different neighbours, not if it occurs often, so an item that
+many documents copy keeps its weight. A randomised SVD of all passages, summed up in one pass over the corpus, gives a
 latent space in which passages about the same things lie close even if some words differ. Passages
 close to a benchmark item are candidates; the longest common subsequence of words then tells a
 paraphrase from a chance likeness, and the item's last sentence, which holds the answer, has to be there too.
@@ -18,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fedtox.llm.textblocks import Block, blocks
+from fedtox.llm.textblocks import Block, blocks, mixed
 
 STEP = 16  # a passage is two steps of words and begins one step after the last one
-FREQUENT = 0.005  # words in a larger share of passages say nothing about a passage's subject
+COMMON = 512  # so many of the commonest words are columns of a dense table, which is faster to multiply
+REGISTERS, RANKS = 8, 32  # of the sketch that counts a word's different neighbours
 LEAST_HELD = 0.15  # of an item's informative words, by weight, that a candidate passage shares
 # A-Z in lower case, ASCII punctuation as white space.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -58,7 +60,7 @@ class LeakModel:
     items: list[list[int]]  # word hashes
     answers: list[list[int]]
     terms: np.ndarray  # sorted distinct word hashes of all items
-    weight: np.ndarray | None = None  # IDF; 0 for frequent words
+    weight: np.ndarray | None = None  # above 0 for every word, and higher the fewer neighbours it has
     latent: np.ndarray | None = None  # terms x rank
     near: np.ndarray | None = None  # items x rank, of length 1
     held: np.ndarray | None = None  # items x terms: the share of the item's weight that the term has
@@ -67,23 +69,79 @@ class LeakModel:
     def __post_init__(self) -> None:
         self.seen[self.terms & np.uint64(len(self.seen) - 1)] = True
 
-    def entries(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(passage, term) of each distinct benchmark word of each passage, and where documents' passages start."""
-        hashes, edge = block.word_hashes, block.word_starts
-        steps = -(-np.diff(edge) // STEP)
-        first = np.concatenate([[0], np.cumsum(np.maximum(steps - 1, np.minimum(steps, 1)))])
+    def places(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """(word, term) of each benchmark word of the block."""
+        hashes = block.word_hashes
         at = np.flatnonzero(self.seen[hashes & np.uint64(len(self.seen) - 1)])
         term = np.minimum(np.searchsorted(self.terms, hashes[at]), len(self.terms) - 1)
         hit = self.terms[term] == hashes[at]
-        at, term = at[hit], term[hit]
-        if self.weight is not None:
-            at, term = at[self.weight[term] > 0], term[self.weight[term] > 0]
+        return at[hit], term[hit]
+
+    def neighbours(self, block: Block) -> np.ndarray:
+        """Terms x marks of a probabilistic count (Flajolet and Martin) of the word pairs around each term."""
+        at, term = self.places(block)
+        hashes, edge = block.word_hashes, block.word_starts
+        before, after = np.roll(hashes, 1), np.roll(hashes, -1)
+        full = edge[:-1] < edge[1:]
+        before[edge[:-1][full]] = after[edge[1:][full] - 1] = 0
+        pair = mixed(before[at] * np.uint64(3) + after[at])
+        rest = pair >> np.uint64(3) | np.uint64(1 << (RANKS - 1))
+        rank = np.log2((rest & (~rest + np.uint64(1))).astype(np.float64)).astype(np.int64)  # of the lowest bit that is set
+        out = np.zeros((len(self.terms), REGISTERS * RANKS), dtype=np.float32)
+        out[term, (pair & np.uint64(REGISTERS - 1)).astype(np.int64) * RANKS + rank] = 1
+        return out
+
+    def passages(self, block: Block) -> Passages:
+        """Which benchmark words each passage of the block has."""
+        edge, first = block.word_starts, _first_passages(block)
+        at, term = self.places(block)
         doc = np.searchsorted(edge, at, "right") - 1
         step = (at - edge[doc]) // STEP
         passage = first[doc] + step
-        both = [(passage - 1)[step > 0], passage[passage < first[doc + 1]]]
-        pairs = np.unique(np.concatenate(both) * len(self.terms) + np.concatenate([term[step > 0], term[passage < first[doc + 1]]]))
-        return pairs // len(self.terms), pairs % len(self.terms), first
+        earlier, own = step > 0, passage < first[doc + 1]
+        passage, term = np.concatenate([(passage - 1)[earlier], passage[own]]), np.concatenate([term[earlier], term[own]])
+        common = np.argsort(self.weight, kind="stable")[:COMMON]
+        column = np.full(len(self.terms), -1)
+        column[common] = np.arange(len(common))
+        table, dense = np.zeros((first[-1], len(common)), dtype=np.float32), column[term] >= 0
+        table[passage[dense], column[term[dense]]] = 1
+        pairs = np.unique(passage[~dense] * len(self.terms) + term[~dense])
+        return Passages(first, common, table, pairs // len(self.terms), pairs % len(self.terms))
+
+
+@dataclass
+class Passages:
+    """A table of passages by terms, 1 where the passage has the term: dense for common terms, pairs for others."""
+
+    first: np.ndarray  # the number of each document's first passage, and at the end the number of passages
+    common: np.ndarray
+    table: np.ndarray
+    passage: np.ndarray  # rises
+    term: np.ndarray
+
+    def times(self, rows: np.ndarray) -> np.ndarray:
+        """For each passage, the sum of the rows of its terms."""
+        return self.table @ rows[self.common] + _sums(rows[self.term], self.passage, len(self.table))
+
+    def turned_times(self, rows: np.ndarray, n_terms: int) -> np.ndarray:
+        """For each term, the sum of the rows of the passages that have it."""
+        order = np.argsort(self.term, kind="stable")
+        out = _sums(rows[self.passage[order]], self.term[order], n_terms)
+        out[self.common] += self.table.T @ rows
+        return out
+
+
+def _first_passages(block: Block) -> np.ndarray:
+    """The number of the first passage of each document, and at the end the number of passages."""
+    steps = -(-np.diff(block.word_starts) // STEP)
+    return np.concatenate([[0], np.cumsum(np.maximum(steps - 1, np.minimum(steps, 1)))])
+
+
+def _counted(marks: np.ndarray) -> np.ndarray:
+    """About how many different things left these marks, for each row."""
+    open_end = np.zeros((len(marks), REGISTERS, 1), dtype=bool)
+    rank = np.concatenate([marks.reshape(-1, REGISTERS, RANKS) > 0, open_end], axis=2).argmin(axis=2).mean(axis=1)
+    return REGISTERS / 0.77351 * (2**rank - 2 ** (-1.75 * rank))
 
 
 def _sums(rows: np.ndarray, by: np.ndarray, n: int) -> np.ndarray:
@@ -133,14 +191,13 @@ def fit(docs: DataFrame, ids: list, texts: list[str | None], rank: int = 64, see
     n_terms = len(model.terms)
 
     def spread(block: Block) -> np.ndarray:
-        _, term, first = model.entries(block)
-        return np.append(np.bincount(term, minlength=n_terms), first[-1])[:, None].astype(np.float64)
+        return np.vstack([model.neighbours(block), np.full(REGISTERS * RANKS, _first_passages(block)[-1])])
 
-    counts = np.zeros(n_terms + 1)
-    for term, value in _totals(docs, spread, 1).items():
-        counts[term] = value[0]
-    passages, found = counts[-1], counts[:-1]
-    model.weight = np.where(found <= FREQUENT * passages + 5, np.log((passages + 2) / (found + 1)), 0)
+    marks = np.zeros((n_terms + 1, REGISTERS * RANKS))
+    for term, value in _totals(docs, spread, REGISTERS * RANKS).items():
+        marks[term] = value
+    passages = marks[-1, 0]
+    model.weight = np.log1p((passages + 1) / (_counted(marks[:-1]) + 1))
 
     item_rows = np.zeros((len(items), n_terms))
     for k, words in enumerate(items):
@@ -151,10 +208,8 @@ def fit(docs: DataFrame, ids: list, texts: list[str | None], rank: int = 64, see
     toward = (draw * model.weight[:, None]).astype(np.float32)
 
     def pull(block: Block) -> np.ndarray:
-        passage, term, first = model.entries(block)
-        seen = _sums(toward[term], passage, int(first[-1]))[passage]
-        order = np.argsort(term, kind="stable")
-        return _sums(seen[order], term[order], n_terms)
+        passages = model.passages(block)
+        return passages.turned_times(passages.times(toward), n_terms)
 
     sketch = np.zeros(draw.shape)
     for term, value in _totals(docs, pull, draw.shape[1]).items():
@@ -173,23 +228,16 @@ def fit(docs: DataFrame, ids: list, texts: list[str | None], rank: int = 64, see
 
 def _leaks(model: LeakModel, block: Block, least_cosine: float, least_words: float) -> Iterator[tuple[int, int, float, float]]:
     """(document, item, cosine, share of the item's words in order) for each leak, the best passage of each."""
-    passage, term, first = model.entries(block)
-    at = np.unique(passage)
-    if not len(at):
-        return
-    vectors = _sums(model.latent[term], np.searchsorted(at, passage), len(at))
+    passages = model.passages(block)
+    first, vectors = passages.first, passages.times(model.latent)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     cosine = vectors @ model.near.T
-    likely, item = np.nonzero(cosine >= least_cosine)
     # A passage inside an item holds a good part of its words; most chance neighbours hold hardly any.
-    begin, count = np.searchsorted(passage, at[likely]), np.searchsorted(passage, at[likely], "right") - np.searchsorted(passage, at[likely])
-    place = np.cumsum(count) - count
-    words = np.repeat(begin - place, count) + np.arange(int(count.sum()))
-    shared = np.add.reduceat(model.held[np.repeat(item, count), term[words]], place) if len(place) else np.zeros(0)
+    likely, item = np.nonzero((cosine >= least_cosine) & (passages.times(model.held.T) >= LEAST_HELD))
     hashes, edge, best = block.word_hashes, block.word_starts, {}
-    for k, i in zip(likely[shared >= LEAST_HELD], item[shared >= LEAST_HELD], strict=True):
-        doc = int(np.searchsorted(first, at[k], "right")) - 1
-        start, length = int(edge[doc] + (at[k] - first[doc]) * STEP), len(model.items[i])
+    for k, i in zip(likely, item, strict=True):
+        doc = int(np.searchsorted(first, k, "right")) - 1
+        start, length = int(edge[doc] + (k - first[doc]) * STEP), len(model.items[i])
         near = hashes[max(edge[doc], start - length) : min(edge[doc + 1], start + 2 * STEP + length)].tolist()
         share = common_words(_places(model.items[i]), length, near) / length
         if share < least_words or share <= best.get((doc, i), (0, 0))[1]:

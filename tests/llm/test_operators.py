@@ -153,6 +153,14 @@ def test_leaks_are_found_also_as_paraphrases(spark):
     assert benchmark_leaks.find_leaks(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_a_leak_in_a_third_of_all_documents_is_found_in_each(spark):
+    items = [prose(300 + i, 40, 3000) for i in range(20)]
+    texts = [prose(i, 60, 3000) + (" " + items[4] + " " + prose(500 + i, 20, 3000)) * (i % 3 == 0) for i in range(300)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.find_leaks(docs(spark, texts), benchmark).collect()}
+    assert got == {(i, 4) for i in range(0, 300, 3)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_pieces_round_trip_and_n_best():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
