@@ -24,7 +24,8 @@ from fedtox.llm.textblocks import Block, blocks, mixed
 STEP = 16  # a passage is two steps of words and begins one step after the last one
 COMMON = 512  # so many of the commonest words are columns of a dense table, which is faster to multiply
 REGISTERS, RANKS = 8, 32  # of the sketch that counts a word's different neighbours
-LEAST_HELD = 0.15  # of an item's informative words, by weight, that a candidate passage shares
+PART = 4 * STEP  # long items are compared in parts of so many words; any passage lies within one part
+LEAST_HELD = 0.15  # of the words of an item's part, by weight, that a candidate passage shares
 # A-Z in lower case, ASCII punctuation as white space.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -62,8 +63,9 @@ class LeakModel:
     terms: np.ndarray  # sorted distinct word hashes of all items
     weight: np.ndarray | None = None  # above 0 for every word, and higher the fewer neighbours it has
     latent: np.ndarray | None = None  # terms x rank
-    near: np.ndarray | None = None  # items x rank, of length 1
-    held: np.ndarray | None = None  # items x terms: the share of the item's weight that the term has
+    item_of: np.ndarray | None = None  # the item of each part
+    near: np.ndarray | None = None  # parts x rank, of length 1
+    held: np.ndarray | None = None  # parts x terms: the share of the part's weight that the term has
     seen: np.ndarray = field(default_factory=lambda: np.zeros(1 << 20, dtype=bool))
 
     def __post_init__(self) -> None:
@@ -199,8 +201,10 @@ def fit(docs: DataFrame, ids: list, texts: list[str | None], rank: int = 64, see
     passages = marks[-1, 0]
     model.weight = np.log1p((passages + 1) / (_counted(marks[:-1]) + 1))
 
-    item_rows = np.zeros((len(items), n_terms))
-    for k, words in enumerate(items):
+    parts = [(k, words[a : a + PART]) for k, words in enumerate(items) for a in range(0, max(1, len(words) - PART // 2), PART // 2)]
+    model.item_of = np.array([k for k, _ in parts])
+    item_rows = np.zeros((len(parts), n_terms))
+    for k, (_, words) in enumerate(parts):
         item_rows[k, np.searchsorted(model.terms, words)] = 1
     item_rows *= model.weight
     rank = min(rank, n_terms)
@@ -215,7 +219,7 @@ def fit(docs: DataFrame, ids: list, texts: list[str | None], rank: int = 64, see
     for term, value in _totals(docs, pull, draw.shape[1]).items():
         sketch[term] = value * model.weight[term]
     # The items are passages too, and weigh as much as the corpus, or their rare words would be lost.
-    sketch += max(1.0, passages / max(1, len(items))) * (item_rows.T @ (item_rows @ draw))
+    sketch += max(1.0, passages / len(parts)) * (item_rows.T @ (item_rows @ draw))
     size, turn = np.linalg.eigh(draw.T @ sketch)
     good = size > 1e-9 * max(size.max(initial=0), 1e-9)
     model.latent = np.linalg.svd(sketch @ (turn[:, good] / np.sqrt(size[good])), full_matrices=False)[0][:, :rank] if good.any() else np.zeros((n_terms, 1))
@@ -233,10 +237,13 @@ def _leaks(model: LeakModel, block: Block, least_cosine: float, least_words: flo
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     cosine = vectors @ model.near.T
     # A passage inside an item holds a good part of its words; most chance neighbours hold hardly any.
-    likely, item = np.nonzero((cosine >= least_cosine) & (passages.times(model.held.T) >= LEAST_HELD))
+    likely, part = np.nonzero((cosine >= least_cosine) & (passages.times(model.held.T) >= LEAST_HELD))
     hashes, edge, best = block.word_hashes, block.word_starts, {}
-    for k, i in zip(likely, item, strict=True):
+    for k, p in zip(likely, part, strict=True):
+        i = model.item_of[p]
         doc = int(np.searchsorted(first, k, "right")) - 1
+        if best.get((doc, i), (0, 0))[1] == 1:
+            continue  # no passage can be better
         start, length = int(edge[doc] + (k - first[doc]) * STEP), len(model.items[i])
         near = hashes[max(edge[doc], start - length) : min(edge[doc + 1], start + 2 * STEP + length)].tolist()
         share = common_words(_places(model.items[i]), length, near) / length
@@ -244,7 +251,7 @@ def _leaks(model: LeakModel, block: Block, least_cosine: float, least_words: flo
             continue
         answer = model.answers[i]
         if share >= 0.9 or common_words(_places(answer), len(answer), near) >= len(answer) / 2:
-            best[doc, i] = (float(cosine[k, i]), share)
+            best[doc, i] = (float(cosine[k, p]), share)
     yield from ((doc, int(i), *found) for (doc, i), found in best.items())
 
 

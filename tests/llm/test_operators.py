@@ -161,6 +161,14 @@ def test_a_leak_in_a_third_of_all_documents_is_found_in_each(spark):
     assert got == {(i, 4) for i in range(0, 300, 3)}
 
 
+def test_leaks_of_long_items_are_found(spark):
+    items = [prose(700 + i, n, 30_000) for i, n in enumerate([65, 96, 97, 400, 1500])]
+    texts = [prose(i, 300, 30_000) for i in range(40)] + [f"{prose(50 + i, 90 + i, 30_000)} {t} {prose(60 + i, 50, 30_000)}" for i, t in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"]): r["words_share"] for r in benchmark_leaks.find_leaks(docs(spark, texts), benchmark).collect()}
+    assert got == {(40 + i, i): 1 for i in range(5)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_pieces_round_trip_and_n_best():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
