@@ -38,7 +38,6 @@ REWRITE = re.compile(
     r"|(?P<plain>(?<=[\w]) (?P<word>at|dot) (?=\w))",
     re.IGNORECASE,
 )
-HINT = re.compile(rf"[Ͱ-ԯ！-～]|[(\[{{<]\s*(?:at|dot|punkt|punto|point|arroba)\s*[)\]}}>]| dot |\b(?:{_DIGIT})[ -](?:{_DIGIT})\b", re.IGNORECASE)
 
 
 def _luhn(digits: str) -> bool:
@@ -102,9 +101,9 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only show once disguises are rewritten, in places of the source text."""
-    if not HINT.search(text):
-        return []
     clear, parts = undisguised(text)
+    if not parts:
+        return []
     starts, found = [p[0] for p in parts], []
 
     def source(at: int, end: bool) -> int:

@@ -132,6 +132,8 @@ def test_main_text(html, text):
         ("a.b@mail.example.org, or 10.0.0.256 and 10.0.0.1", [("email", "a.b@mail.example.org"), ("ip", "10.0.0.1")], []),
         ("card 4111 1111 1111 1111 and +49 170 1234567", [("card", "4111 1111 1111 1111"), ("phone", "+49 170 1234567")], []),
         ("écrire à jo (at) mail [dot] example", [], [("email", "jo (at) mail [dot] example")]),
+        ("call plus 49 170 1234567", [], [("phone", "plus 49 170 1234567")]),
+        ("host 192.168.0.one", [], [("ip", "192.168.0.one")]),
         ("at noon we met at the dot of one", [], []),
         ("x" * 100_000 + "@", [], []),
     ],
