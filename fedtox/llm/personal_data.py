@@ -29,7 +29,7 @@ LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012
 LOOKALIKES = dict(zip("аеорсухіјѕԁһӏВЕКМНОРСТХАІЈЅαοινΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhlBEKMHOPCTXAIJSaoivABEZHIKMNOPTYX", strict=True))
 DIGITS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 _DIGIT = "|".join(DIGITS)
-ENDINGS = frozenset("com org net edu gov info biz io eu uk de fr es it nl ch at pt br jp".split())  # of domains, where "dot" is a plain word
+NOT_HOSTS = frozenset("the a an this that these those each every".split())  # "at the dot" is no address
 REWRITE = re.compile(
     r"(?P<glyph>[Ͱ-ԯ！-～])"
     r"|(?P<sign>\s*[(\[{<]\s*(?P<boxed>at|dot|punkt|punto|point|arroba)\s*[)\]}>]\s*)"
@@ -99,6 +99,13 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     return "".join([*out, text[done:]]), parts
 
 
+def _is_spoken_address(address: str) -> bool:
+    """Whether an address that was written with a plain "at" is one, whatever its top-level domain."""
+    host, *_, ending = address.partition("@")[2].split(".")
+    new_sentence = ending[:1].isupper() and host[:1].islower()  # "at noon.Then" only lacks a space
+    return host.lower() not in NOT_HOSTS and not new_sentence and (ending.isalpha() and len(ending) > 1 or ending.lower().startswith("xn--"))
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only show once disguises are rewritten, in places of the source text."""
     clear, parts = undisguised(text)
@@ -118,8 +125,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         if k < 0 or parts[k][1] <= a:
             continue  # nothing in it was rewritten
         start, end = source(a, False), source(b, True)
-        # Plain "at" and "dot" are common words; they make an address only together and before a known ending.
-        if kind == "email" and " at " in text[start:end].lower() and text[start:end].lower().rpartition(" dot ")[2] not in ENDINGS:
+        if kind == "email" and " at " in text[start:end].lower() and not _is_spoken_address(clear[a:b]):
             continue
         end = start + len(text[start:end].rstrip(" -"))
         if all(k != kind or end <= x or y <= start for k, x, y in plain):

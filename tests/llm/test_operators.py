@@ -134,6 +134,9 @@ def test_main_text(html, text):
         ("écrire à jo (at) mail [dot] example", [], [("email", "jo (at) mail [dot] example")]),
         ("call plus 49 170 1234567", [], [("phone", "plus 49 170 1234567")]),
         ("host 192.168.0.one", [], [("ip", "192.168.0.one")]),
+        ("jane at mail dot ca, jo at mail dot dev", [], [("email", "jane at mail dot ca"), ("email", "jo at mail dot dev")]),
+        ("write jane at example.com.", [], [("email", "jane at example.com")]),
+        ("we met at noon.Then we left at 5.30", [], []),
         ("at noon we met at the dot of one", [], []),
         ("x" * 100_000 + "@", [], []),
     ],
