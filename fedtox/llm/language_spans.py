@@ -7,6 +7,7 @@ penalty for every switch, so a single odd word does not start a span.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,7 +41,7 @@ SCRIPTS = {
 
 def _script_table() -> np.ndarray:
     """Script number (from 1) by the first two UTF-8 bytes of a letter, 0 for none."""
-    table = np.zeros(1 << 16, dtype=np.int8)
+    table = np.zeros(1 << 16, dtype=np.int16)
     for k, ranges in enumerate(SCRIPTS.values(), 1):
         for a, b in ranges:
             for c in range(a, b + 1, 1 if b < 0x800 else 64):
@@ -49,13 +50,36 @@ def _script_table() -> np.ndarray:
     return table
 
 
+def _other_scripts() -> tuple[np.ndarray, int]:
+    """Script number by code point for letters outside of SCRIPTS, and one more than the highest number.
+
+    The first word of a letter's name tells its script."""
+    numbers = {name.upper(): k for k, name in enumerate(SCRIPTS, 1)}
+    numbers |= {"CJK": numbers["HAN"], "HIRAGANA": numbers["KANA"], "KATAKANA": numbers["KANA"]}
+    table, n = np.zeros(0x110000, dtype=np.int16), len(SCRIPTS) + 1
+    for c in range(0x80, 0x40000):  # no letters are assigned beyond
+        if unicodedata.category(chr(c))[0] == "L" and 0xD800 != c & 0xF800:
+            script = unicodedata.name(chr(c), "OTHER").split()[0].partition("-")[0]
+            if script not in numbers:
+                numbers[script], n = n, n + 1
+            table[c] = numbers[script]
+    return table, n
+
+
 SCRIPT_OF = _script_table()
+OTHER_SCRIPT_OF, N_SCRIPTS = _other_scripts()
 
 
 def _word_scripts(block: Block) -> np.ndarray:
     data = block.data.astype(np.uint16)
-    scripts = np.append(SCRIPT_OF[(data[:-1] << 8) + data[1:]], np.int8(0))
-    return np.maximum.reduceat(scripts, block.words[0]) if len(block.words[0]) else np.zeros(0, np.int8)
+    scripts = np.append(SCRIPT_OF[(data[:-1] << 8) + data[1:]], np.int16(0))
+    at = np.flatnonzero((block.data >= 0xC0) & (scripts == 0))
+    if len(at):
+        lead, rest = block.data[at].astype(np.int64), np.append(block.data, [0, 0, 0]).astype(np.int64) & 0x3F
+        two, three = (lead & 0x1F) << 6 | rest[at + 1], (lead & 0xF) << 12 | rest[at + 1] << 6 | rest[at + 2]
+        four = (lead & 7) << 18 | rest[at + 1] << 12 | rest[at + 2] << 6 | rest[at + 3]
+        scripts[at] = OTHER_SCRIPT_OF[np.where(lead < 0xE0, two, np.where(lead < 0xF0, three, four))]
+    return np.maximum.reduceat(scripts, block.words[0]) if len(block.words[0]) else np.zeros(0, np.int16)
 
 
 @dataclass
@@ -114,7 +138,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", swi
 
     What comes to the driver is one number for each language and bucket, however large the input.
     """
-    n_rows = BUCKETS + len(SCRIPTS) + 1
+    n_rows = BUCKETS + N_SCRIPTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -127,7 +151,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", swi
                     for length in LENGTHS:
                         grams = word_ngrams(data, length, BUCKETS)
                         own[:BUCKETS] += np.bincount(grams[grams >= 0], minlength=BUCKETS)
-                    own[BUCKETS:] += np.bincount(_word_scripts(block), minlength=len(SCRIPTS) + 1)
+                    own[BUCKETS:] += np.bincount(_word_scripts(block), minlength=N_SCRIPTS)
         for lang, own in totals.items():
             at = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(own[at])], names=["lang", "at", "n"])

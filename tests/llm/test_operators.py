@@ -112,6 +112,15 @@ def test_language_spans(spark):
     assert [(s["lang"], tests[2][s["start"] : s["end"]]) for s in got[2]["spans"]] == [("en", english), ("de", f"{german} {german}")]
 
 
+def test_languages_in_any_script_are_told(spark):
+    known = {"ka": "სახლი და ბაღი", "te": "ఇల్లు మరియు తోట", "km": "ផ្ទះ និង សួន", "am": "ቤት እና አትክልት", "en": "the house and the garden"}
+    model = language_spans.fit(spark.createDataFrame([(t, lang) for lang, t in known.items()] * 5, "text string, lang string"))
+    tests = [*known.values(), "ਘਰ", "𐌲𐌰𐍂𐌳𐍃", "™ 😀 № 5"]
+    got = {r["doc_id"]: r["d"] for r in docs(spark, tests).select("doc_id", language_spans.detect_language(model)("text").alias("d")).collect()}
+    assert [got[i]["lang"] for i in range(5)] == list(known)
+    assert got[5]["lang"] != "und" and got[6]["lang"] != "und" and got[7]["lang"] == "und"
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
