@@ -2,8 +2,9 @@
 
 Parser events are turned into lines, one for each block of the page. The ratio of text to tags of
 each line is smoothed with a Gaussian, and the lines above a threshold mark the content. The
-smallest article or section that holds most of the marked text is the content; all its lines are
-kept, so short paragraphs stay. Elements that say they are something else are never read.
+smallest article or section that holds most of the marked text is the content, with what stands
+around it as long as that is mostly running text too; all its lines are kept, so short paragraphs
+stay. Elements that say they are something else are never read.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ ASIDE_ROLES = frozenset("navigation banner complementary contentinfo search dial
 ARTICLE = frozenset(("article", "main"))
 SECTIONS = frozenset("html body div section td center".split())  # what may hold an article on pages that do not name it
 MAIN_SHARE = 0.7  # of the marked text, that an article must hold
+RUNNING = 10  # characters a tag that make a line running text, also beside a much longer one
 
 
 def _is_aside(tag: str, attrs: dict[str, str | None]) -> bool:
@@ -99,6 +101,22 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
+def _with_surroundings(article: tuple[bool, int], lines: list, running: np.ndarray) -> set[tuple[bool, int]]:
+    """The elements that make up the content: the article found, and what else holds running text.
+
+    Other named articles are added beside a named one. Any other element gives way to one around it
+    if at least half of the text that this adds is running text."""
+    if article[0]:
+        named = ([e for e in inside if e[0]] for (_, _, inside), runs in zip(lines, running, strict=True) if runs and article not in inside)
+        return {article, *(elements[-1] for elements in named if elements)}
+    around = next(inside for _, _, inside in lines if article in inside)
+    for outer in reversed(around[: around.index(article)]):
+        added = [(len(text), runs) for (text, _, inside), runs in zip(lines, running, strict=True) if outer in inside and article not in inside]
+        if added and 2 * sum(n for n, runs in added if runs) >= sum(n for n, _ in added):
+            article = outer
+    return {article}
+
+
 def _smoothed(values: np.ndarray, width: float = 1.0) -> np.ndarray:
     reach = np.arange(-3, 4)
     kernel = np.exp(-0.5 * (reach / width) ** 2)
@@ -118,7 +136,8 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     length = np.array([len(text) for text, *_ in lines], dtype=float)
-    ratio = _smoothed(length / np.array([1 + tags for _, tags, _ in lines]))
+    own = length / np.array([1 + tags for _, tags, _ in lines])
+    ratio = _smoothed(own)
     marked = length * (ratio >= 0.5 * ratio.mean())
     held: dict[tuple[bool, int], float] = {}
     for weight, (_, _, inside) in zip(marked, lines, strict=True):
@@ -126,7 +145,8 @@ def main_text(html: str | None) -> str:
             held[element] = held.get(element, 0) + weight
     # A named article comes first. Elements are numbered as they open, so the last one that holds enough is the smallest.
     article = max((e for e, weight in held.items() if weight >= MAIN_SHARE * marked.sum()), default=None)
-    return "\n".join(text for text, _, inside in lines if article is None or article in inside)
+    content = article and _with_surroundings(article, lines, own >= min(RUNNING, 0.5 * ratio.mean()))
+    return "\n".join(text for text, _, inside in lines if content is None or not content.isdisjoint(inside))
 
 
 @F.arrow_udf(StringType())

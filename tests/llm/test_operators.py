@@ -128,6 +128,14 @@ def test_languages_in_any_script_are_told(spark):
         ("<p>plain", "plain"),
         ("<nav><a>Home</a></nav><article><h1>Title</h1><p>First &amp;\n second<p><b>Third</article><footer>end</footer>", "Title\nFirst & second\nThird"),
         ("<body><div id='content'><p>Some text of the article.</p><p>More.</p><div class='comments'><p>Nice!</p></div></div><div class=sidebar>x</div>", "Some text of the article.\nMore."),
+        (
+            f"<body><div><a>Home</a></div><div id=text><h1>Title</h1><div><p>{'long ' * 900}</div>{'<p>A paragraph of the same article that is much shorter.</p>' * 2}</div><div><a>Imprint</a></div>",
+            "\n".join(["Title", ("long " * 900).strip(), *["A paragraph of the same article that is much shorter."] * 2]),
+        ),
+        (
+            f"<body><article><p>{'long ' * 900}</article><p>x</p><article><p>Another article of the page, which is much shorter than the first.</article>",
+            ("long " * 900).strip() + "\nAnother article of the page, which is much shorter than the first.",
+        ),
         ("<script>var a='<p>no</p>'</script><main><p>yes</p><form><input>Send</form></main>", "yes"),
     ],
 )
