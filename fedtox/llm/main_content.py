@@ -4,7 +4,8 @@ Parser events are turned into lines, one for each block of the page. The ratio o
 each line is smoothed with a Gaussian, and the lines above a threshold mark the content. The
 smallest article or section that holds most of the marked text is the content, with what stands
 around it as long as that is mostly running text too; all its lines are kept, so short paragraphs
-stay. Elements that say they are something else are never read.
+stay. Elements that say they are something else are left out, unless only their name says so and
+nearly all of the page's text is in them.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ ASIDE_WORDS = frozenset(
     " breadcrumb breadcrumbs header footer sidebar aside widget related recommended share sharing social comment comments respond replies reply discussion disqus"
     " subscribe subscription newsletter signup login popup modal overlay pagination pager toolbar skip hidden".split()
 )
+ABOUT_OTHERS = frozenset("has no with without".split())  # "has-sidebar" is not the sidebar
+WRAPPER_SHARE = 0.9  # of the text, that makes an element a wrapper of the page, whatever its name
 ASIDE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert menu menubar toolbar form".split())
 ARTICLE = frozenset(("article", "main"))
 SECTIONS = frozenset("html body div section td center".split())  # what may hold an article on pages that do not name it
@@ -35,34 +38,44 @@ RUNNING = 10  # characters a tag that make a line running text, also beside a mu
 
 
 def _is_aside(tag: str, attrs: dict[str, str | None]) -> bool:
-    if tag in ASIDE or (attrs.get("role") or "").lower() in ASIDE_ROLES or "hidden" in attrs or attrs.get("aria-hidden") == "true":
-        return True
+    return tag in ASIDE or (attrs.get("role") or "").lower() in ASIDE_ROLES or "hidden" in attrs or attrs.get("aria-hidden") == "true"
+
+
+def _is_named_aside(tag: str, attrs: dict[str, str | None]) -> bool:
     if tag in ("html", "body", *ARTICLE):
         return False
-    named = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", f"{attrs.get('class') or ''} {attrs.get('id') or ''}").lower())
-    return not ASIDE_WORDS.isdisjoint(named)
+    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+        for word in re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()):
+            if word in ABOUT_OTHERS:
+                break
+            if word in ASIDE_WORDS:
+                return True
+    return False
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, enclosing elements) for each block outside of other parts of the page."""
+    """Collects (text, tags, enclosing elements, those named as something else) for each block of the page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, whether it is left out
-        self.lines: list[tuple[str, int, tuple[tuple[bool, int], ...]]] = []
+        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []  # tag, number of the element, whether it is left out, named asides
+        self.lines: list[tuple[str, int, tuple[tuple[bool, int], ...], tuple[int, ...]]] = []
         self.text: list[str] = []
         self.tags = self.elements = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple((t in ARTICLE, n) for t, n, _ in self.open if t in ARTICLE or t in SECTIONS)))
+            self.lines.append((text, self.tags, tuple((t in ARTICLE, n) for t, n, *_ in self.open if t in ARTICLE or t in SECTIONS), self.named()))
             self.tags = 0
         self.text = []
 
     def left_out(self) -> bool:
         return bool(self.open) and self.open[-1][2]
 
+    def named(self) -> tuple[int, ...]:
+        return self.open[-1][3] if self.open else ()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag not in INLINE:
@@ -72,12 +85,16 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         if tag in ARTICLE or tag == "body":  # what was left open before does not reach into it
-            while self.left_out():
+            while self.left_out() or self.named():
                 self.open.pop()
         if tag in ("p", "li") and any(t == tag for t, *_ in self.open[-3:]):
             self.close_element(tag)
         self.elements += 1
-        self.open.append((tag, self.elements, self.left_out() or _is_aside(tag, dict(attrs))))
+        given = dict(attrs)
+        left_out, named = self.left_out() or _is_aside(tag, given), self.named()
+        if not left_out and _is_named_aside(tag, given):
+            left_out, named = tag in INLINE, named if tag in INLINE else (*named, self.elements)
+        self.open.append((tag, self.elements, left_out, named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -101,6 +118,27 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
+def _without_asides(lines: list) -> list[tuple[str, int, tuple[tuple[bool, int], ...]]]:
+    """The lines outside of elements named as something else; their tags count for the next line."""
+    held: dict[int, int] = {}
+    for text, _, _, named in lines:
+        for n in named:
+            held[n] = held.get(n, 0) + len(text)
+    outside, wrappers = sum(len(text) for text, _, _, named in lines if not named), set()
+    for n in sorted(held, key=lambda n: (-held[n], n)):  # the largest first, and an element before those in it
+        if held[n] >= WRAPPER_SHARE * (held[n] + outside):
+            wrappers.add(n)
+            outside = sum(len(text) for text, _, _, named in lines if wrappers.issuperset(named))
+    out, skipped = [], 0
+    for text, tags, inside, named in lines:
+        if wrappers.issuperset(named):
+            out.append((text, tags + skipped, inside))
+            skipped = 0
+        else:
+            skipped += tags
+    return out
+
+
 def _with_surroundings(article: tuple[bool, int], lines: list, running: np.ndarray) -> set[tuple[bool, int]]:
     """The elements that make up the content: the article found, and what else holds running text.
 
@@ -132,7 +170,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = _without_asides(parser.lines)
     if not lines:
         return ""
     length = np.array([len(text) for text, *_ in lines], dtype=float)

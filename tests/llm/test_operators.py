@@ -136,6 +136,8 @@ def test_languages_in_any_script_are_told(spark):
             f"<body><article><p>{'long ' * 900}</article><p>x</p><article><p>Another article of the page, which is much shorter than the first.</article>",
             ("long " * 900).strip() + "\nAnother article of the page, which is much shorter than the first.",
         ),
+        ("<body><div class='content has-sidebar'><p>Some text of the article.</p></div><div class='post no-comments'><p>More text of it.</p></div>", "Some text of the article.\nMore text of it."),
+        ("<body><div class='menu'>Home</div><div class='widget'><p>All of the text is in here.</p><div class='share'>Share</div></div>", "All of the text is in here."),
         ("<script>var a='<p>no</p>'</script><main><p>yes</p><form><input>Send</form></main>", "yes"),
     ],
 )
