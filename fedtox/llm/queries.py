@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fedtox.llm import benchmark_leaks, chunk_prints, language_spans, main_content, near_duplicates, personal_data, pieces, repeated_lines, sharding, toxicity
+from fedtox.llm import benchmark_leaks, chunk_prints, filter_orders, language_spans, main_content, near_duplicates, personal_data, pieces
+from fedtox.llm import repeated_lines, sharding, token_links, toxicity
+from fedtox.llm.work import Work
 from fedtox.session import run_dir
 
 
@@ -109,3 +111,28 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     found = table(spark, data_dir, "documents").select("doc_id", "text", pieces.encode_pieces(model)("text").alias("best"))
     exact = pieces.decode_pieces(model)("best.ids") == F.coalesce("text", F.lit(""))
     return found.select("doc_id", F.size("best.ids").alias("n_pieces"), "best.*", exact.alias("exact"))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language in every order: short texts (A), repeated words (B), capitals (C),
+    symbols (D) and copies of a document with a smaller id (E)."""
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    failures = filter_orders.text_failures(F.col("text"))
+    # The texts are judged where they lie; only the results meet the labels.
+    judged = docs.select("doc_id", "lang", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text"), *[c.alias(k) for k, c in failures.items()])
+    counts = filter_orders.count_failed_sets(
+        judged.join(labels, "doc_id", "left"), [F.col(k) for k in failures], F.coalesce("lang", F.lit("")),
+        {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1},
+    )
+    return filter_orders.audit_filter_orders(Work(spark, "filter-orders").keep(counts, "counts"), "ABCDE", ["good_lost", "toxic_lost"])
+
+
+def document_token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document, and how usual their links are."""
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    found = token_links.aligned_tokens(table(spark, data_dir, "documents"), *token_links.vocabulary_files())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    found = Work(spark, "token-links").keep(found.select("doc_id", *counts, digest, "links"), "aligned")
+    rated = found.drop("links").join(token_links.rate_links(found), "doc_id", "left")
+    return rated.select("doc_id", *counts, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")], "groups_sha256")
