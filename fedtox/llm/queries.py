@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fedtox.llm import benchmark_leaks, chunk_prints, filter_orders, language_spans, main_content, near_duplicates, personal_data, pieces
-from fedtox.llm import repeated_lines, sharding, token_links, toxicity
+from fedtox.llm import repeated_lines, repeated_passages, sharding, token_links, toxicity
 from fedtox.llm.work import Work
 from fedtox.session import run_dir
 
@@ -113,6 +113,12 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.size("best.ids").alias("n_pieces"), "best.*", exact.alias("exact"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the passages of 13 words or more that an earlier document holds too."""
+    kept = repeated_passages.drop_repeated_passages(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five filters remove from each language in every order: short texts (A), repeated words (B), capitals (C),
     symbols (D) and copies of a document with a smaller id (E)."""

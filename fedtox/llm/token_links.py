@@ -11,10 +11,11 @@ distinct word is aligned once.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,7 @@ SIGN = "▁"  # stands for a space in pieces
 # A word begins at a space after something else than white space or the sign of spaces.
 WORD_START = re.compile(f"(?<=[^\\s{SIGN}]) ")
 BLOCK_CHARS = 1 << 20
-KNOWN_WORDS = 300_000  # words that a task remembers before it starts anew
-COMMON = 200_000
+COMMON = 200_000  # most links that are broadcast
 
 
 def byte_characters() -> dict[str, int]:
@@ -39,25 +39,27 @@ def byte_characters() -> dict[str, int]:
     return {**{chr(b): b for b in plain}, **{chr(256 + i): b for i, b in enumerate(others)}}
 
 
-def token_ends(reported: list[int], raw: list[bytes], plain: bool) -> np.ndarray:
+def token_ends(reported: list[int], raw: list[bytes], plain: bool) -> list[int]:
     """The byte at which each token ends: as reported in ``plain`` ASCII, otherwise by the bytes of the tokens,
     since tokens that are part of a character or spell out its bytes are reported with the whole character."""
-    return np.array(reported if plain else np.cumsum([len(r) for r in raw]))
+    return reported if plain else list(itertools.accumulate(map(len, raw)))
 
 
-@dataclass
-class Word:
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: np.ndarray  # id of A * 2^32 + id of B, once for each pair of occurrences
+def linked_groups(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Iterator[tuple[list[int], list[int]]]:
+    """The ids of both tokenizers between two places where a token of each ends."""
+    i = j = from_a = from_b = 0
+    while i < len(ids_a) and j < len(ids_b):
+        step = ends_a[i] - ends_b[j]
+        i, j = i + (step <= 0), j + (step >= 0)
+        if step == 0:
+            yield ids_a[from_a:i], ids_b[from_b:j]
+            from_a, from_b = i, j
 
 
 class Aligner:
-    """Aligns texts and remembers the words it has seen."""
+    """Aligns texts and remembers the words it has seen, up to ``memory`` of them before it starts anew."""
 
-    def __init__(self, byte_vocabulary: str, piece_model: bytes):
+    def __init__(self, byte_vocabulary: str, piece_model: bytes, memory: int = 300_000):
         import sentencepiece
         import tokenizers
 
@@ -66,55 +68,72 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         to_byte = byte_characters()
         self.raw_a = {i: bytes(to_byte.get(c, 0) for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
-        piece = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.raw_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SIGN, " ").encode() for i, p in enumerate(piece)]
-        self.words: dict[str, Word | None] = {}
+        self.pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.raw_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SIGN, " ").encode() for i, p in enumerate(self.pieces)]
+        self.memory = memory
+        self._forget()
+
+    def _forget(self) -> None:
+        self.index: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.counts = np.zeros((0, 5), dtype=np.int64)  # tokens of A and B, groups, links, and whether the word is changed
+        self.links = np.zeros(0, dtype=np.int64)  # id of A * size of vocabulary B + id of B, for each pair of tokens
+        self.link_at = np.zeros(0, dtype=np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.words) > KNOWN_WORDS:
-            self.words = {}
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
+        new = [w for w in dict.fromkeys(words) if w not in self.index]
+        self.index.update(zip(new, range(len(self.groups), len(self.groups) + len(new)), strict=True))
+        counts, links = [], array("q")
         for begin in range(0, len(new), 1000):
             some = new[begin : begin + 1000]
             encoded = self.a.encode_batch([" " + w for w in some], add_special_tokens=False)
             pieces = self.b.encode(some, return_type="proto", num_threads=1)
-            for word, a, b in zip(some, encoded, pieces, strict=True):
-                self.words[word] = self._align(word, a, b)
-
-    def _align(self, word: str, a, b) -> Word | None:
-        """The groups of one word with its space, or None if a tokenizer does not give back its bytes."""
-        text = " " + word
-        ids_a = a.ids
+            counts += [self._align(*each, links) for each in zip(some, encoded, pieces, strict=True)]
+        if new:
+            counts = np.array(counts, dtype=np.int64)
+            self.link_at = np.concatenate([self.link_at, len(self.links) + np.cumsum(counts[:, 3]) - counts[:, 3]])
+            self.counts = np.concatenate([self.counts, counts])
+            self.links = np.concatenate([self.links, np.frombuffer(links, dtype=np.int64)])
+
+    def _align(self, word: str, a, b, links: array) -> tuple[int, int, int, int, int]:
+        """Add the groups and links of a word with its space, and return its counts."""
+        ids_a, plain, whole = a.ids, word.isascii(), (" " + word).encode()
         # The piece model adds the space itself, but not to nothing: a space at the end of a text is a piece.
         ids_b, at_b = ([p.id for p in b.pieces], [p.end + 1 for p in b.pieces]) if word else ([self.b.piece_to_id(SIGN)], [1])
         raw_a, raw_b = [self.raw_a[i] for i in ids_a], [self.raw_b[i] for i in ids_b]
-        whole = text.encode()
         if b"".join(raw_a) != whole or b"".join(raw_b) != whole:
-            return None
-        plain = text.isascii()
-        ends_a, ends_b = token_ends([end for _, end in a.offsets], raw_a, plain), token_ends(at_b, raw_b, plain)
-        cuts = np.intersect1d(ends_a, ends_b)
-        groups, links, i, j = [], [], 0, 0
-        for k, m in zip(np.searchsorted(ends_a, cuts, "right").tolist(), np.searchsorted(ends_b, cuts, "right").tolist(), strict=True):
-            own_a, own_b = ids_a[i:k], ids_b[j:m]
-            groups.append(",".join(map(str, own_a)) + "|" + ",".join(map(str, own_b)))
-            links.append((np.repeat(np.array(own_a, dtype=np.int64) << 32, len(own_b)) + np.tile(np.array(own_b, dtype=np.int64), len(own_a))))
-            i, j = k, m
-        return Word(len(ids_a), len(ids_b), len(groups), ";".join(groups), np.concatenate(links) if links else np.zeros(0, np.int64))
-
-    def align(self, texts: list[str | None]) -> list[tuple]:
-        """``(n_a, n_b, n_groups, groups, link ids, link counts)`` of each text; zeros and blanks for one without tokens."""
+            self.groups.append("")
+            return 0, 0, 0, 0, 1
+        groups, before, size = [], len(links), len(self.raw_b)
+        for own_a, own_b in linked_groups(ids_a, token_ends([end for _, end in a.offsets], raw_a, plain), ids_b, token_ends(at_b, raw_b, plain)):
+            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
+            links.extend([i * size + j for i in own_a for j in own_b])
+        self.groups.append(";".join(groups))
+        return len(ids_a), len(ids_b), len(groups), len(links) - before, 0
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Per text its counts (tokens of A and B, groups, links) and groups; then for all texts one after another the
+        distinct links, how often each is found, and where the links of each text start."""
+        if len(self.index) > self.memory:
+            self._forget()
         split = [WORD_START.split(t) if t else [] for t in texts]
         self._learn([w for words in split for w in words])
-        out = []
-        for words in split:
-            found = [self.words[w] for w in words]
-            if not found or None in found:
-                out.append((0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)))
-                continue
-            links, n = np.unique(np.concatenate([w.links for w in found]), return_counts=True)
-            out.append((sum(w.n_a for w in found), sum(w.n_b for w in found), sum(w.n_groups for w in found), ";".join([w.groups for w in found]), links, n))
-        return out
+        found = [[self.index[w] for w in words] for words in split]
+        word, doc = np.array([i for f in found for i in f], dtype=np.int64), np.repeat(np.arange(len(texts)), [len(f) for f in found])
+        changed = np.bincount(doc, self.counts[word, 4], len(texts)) > 0
+        word, doc = word[~changed[doc]], doc[~changed[doc]]
+        counts = np.stack([np.bincount(doc, self.counts[word, k], len(texts)).astype(np.int64) for k in range(4)], axis=1)
+        groups = ["" if c else ";".join([self.groups[i] for i in f]) for c, f in zip(changed.tolist(), found, strict=True)]
+
+        n = self.counts[word, 3]
+        place = np.cumsum(n) - n
+        span = len(self.raw_a) * len(self.raw_b)
+        links = self.links[np.repeat(self.link_at[word] - place, n) + np.arange(int(n.sum()))] + np.repeat(doc * span, n)
+        links.sort()
+        first = np.flatnonzero(np.diff(links, prepend=-1))
+        times = np.diff(np.append(first, len(links)))
+        own, link = np.divmod(links[first], span)
+        return counts, groups, link, times, np.searchsorted(own, np.arange(len(texts) + 1))
 
 
 def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,7 +148,7 @@ def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, id_c
     with open(byte_vocabulary, encoding="utf-8") as f, open(piece_model, "rb") as g:
         shared = docs.sparkSession.sparkContext.broadcast((f.read(), g.read()))
     ids = docs.select(id_col).schema[0].dataType.simpleString()
-    schema = f"id {ids}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, links array<struct<link: bigint, n: bigint>>"
+    schema = f"id {ids}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, links array<struct<a: int, b: int, n: bigint>>"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*shared.value)
@@ -138,18 +157,17 @@ def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, id_c
             edges = [0, *(np.flatnonzero(np.diff(sizes // BLOCK_CHARS)) + 1).tolist(), batch.num_rows]
             for a, b in zip(edges[:-1], edges[1:], strict=True):
                 if b > a:
-                    yield _record(batch["id"].slice(a, b - a), aligner.align(batch["text"].slice(a, b - a).to_pylist()))
+                    yield _record(batch["id"].slice(a, b - a), aligner, batch["text"].slice(a, b - a).to_pylist())
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(align, schema).withColumnRenamed("id", id_col)
 
 
-def _record(ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
-    n_a, n_b, n_groups, groups, links, counts = zip(*rows, strict=True)
-    offsets = pa.array(np.cumsum([0, *map(len, links)]), pa.int32())
-    pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(links)), pa.array(np.concatenate(counts))], names=["link", "n"])
-    n_links = [int(c.sum()) for c in counts]
-    columns = [ids, *[pa.array(c, pa.int64()) for c in (n_a, n_b, n_groups, n_links)], pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, pairs)]
+def _record(ids: pa.Array, aligner: Aligner, texts: list[str | None]) -> pa.RecordBatch:
+    counts, groups, link, times, starts = aligner.align(texts)
+    a, b = np.divmod(link, len(aligner.raw_b))
+    links = pa.StructArray.from_arrays([pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(times)], names=["a", "b", "n"])
+    columns = [ids, *[pa.array(c) for c in np.ascontiguousarray(counts.T)], pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), links)]
     return pa.RecordBatch.from_arrays(columns, names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
 
 
@@ -162,16 +180,16 @@ def rate_links(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
     ``aligned`` is read three times, so it should be a stored table.
     """
     work = Work(aligned.sparkSession, "token-links")
-    links = aligned.select(F.col(id_col).alias("id"), F.inline("links"))
-    counts = links.groupBy("link").agg(F.count("*").alias("docs")).withColumn("a", F.shiftright("link", 32))
+    links, link = aligned.select(F.col(id_col).alias("id"), F.inline("links")), ["a", "b"]
+    counts = links.groupBy(*link).agg(F.count("*").alias("docs"))
     highest = counts.groupBy("a").agg(F.max("docs").alias("highest"))
-    counts = work.keep(counts.join(highest, "a").select("link", "docs", (F.col("docs") == F.col("highest")).alias("best")), "counts")
+    counts = work.keep(counts.join(highest, "a").select(*link, "docs", (F.col("docs") == F.col("highest")).alias("best")), "counts")
     # The counts add up to all links of all documents, so at most COMMON ids reach this share of them, and they
     # can be broadcast at any size of the corpus. The others are too rare to burden a task.
     total = counts.agg(F.sum("docs")).first()[0] or 0
     common = F.broadcast(counts.where(F.col("docs") * COMMON >= total))
-    rare = links.join(common, "link", "left_anti").join(counts.where(F.col("docs") * COMMON < total), "link")
-    rated = links.join(common, "link").unionByName(rare)
+    rare = links.join(common, link, "left_anti").join(counts.where(F.col("docs") * COMMON < total), link)
+    rated = links.join(common, link).unionByName(rare)
     return rated.groupBy("id").agg(
         F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n") * F.col("docs")).alias("count_sum")
     ).withColumnRenamed("id", id_col)
