@@ -15,6 +15,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from fedtox.llm.textblocks import BLOCK_BYTES, mixed
 SPACE = "▁"
 PLAIN_SIGN = 0x110000  # stands for the sign of spaces where a text itself has it
 SLOTS = 1 << 22
+EDIT = pa.struct([("at", pa.int32()), ("n", pa.int32()), ("ids", pa.list_(pa.int32()))])
+OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(EDIT))]))
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _POWERS: dict[int, np.ndarray] = {}
@@ -62,6 +65,12 @@ class Vocabulary:
         self.joins = np.zeros(0x110001, dtype=bool)  # characters that some longer piece holds; others stand alone
         self.joins[[ord(c) for c in inside]] = True
 
+    @cached_property
+    def bytes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all pieces one after another, and where each begins and how long it is."""
+        size = np.array([len(r) for r in self.raw])
+        return np.frombuffer(b"".join(self.raw), dtype=np.uint8), np.cumsum(size) - size, size
+
     @cached_property
     def table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted hashes of all pieces, their ids, and a filter of the hashes' low bits."""
@@ -236,19 +245,23 @@ class Encoder:
         order = np.argsort(self.hashes, kind="stable")  # two sorted runs, so this merges them
         self.hashes, self.at = self.hashes[order], self.at[order]
 
-    def encode(self, texts: list[str | None]) -> Iterator[dict]:
-        """The best ids of each text, their score, and up to n - 1 runners-up as edits of the best ids."""
+    def encode(self, texts: list[str | None]) -> Iterator[pa.StructArray]:
+        """The best ids of the texts, their scores, and up to n - 1 runners-up as edits of the best ids; in parts,
+        so that no more than a block of texts is worked on at once."""
         held, size = [], 0
         for text in texts:
             held.append(text or "")
             size += len(held[-1])
             if size >= BLOCK_BYTES // 2:
-                yield from self._block(held)
+                yield self._block(held)
                 held, size = [], 0
         if held:
-            yield from self._block(held)
+            yield self._block(held)
 
-    def _block(self, texts: list[str]) -> Iterator[dict]:
+    def no_texts(self) -> pa.StructArray:
+        return pa.StructArray.from_arrays([pa.array([], pa.list_(pa.int32())), pa.array([], pa.float64()), pa.array([], OTHERS)], names=["ids", "score", "others"])
+
+    def _block(self, texts: list[str]) -> pa.StructArray:
         # A space before each text, as the vocabulary expects; the sign for spaces itself is spelled in bytes.
         codes = code_points("".join(" " + t for t in texts))
         codes = np.where(codes == 32, ord(SPACE), np.where(codes == ord(SPACE), PLAIN_SIGN, codes)).astype(np.uint32)
@@ -282,18 +295,26 @@ class Encoder:
         needed = np.unique(word[np.concatenate(close)])
         lattice = Lattice(self.vocabulary, *characters(needed)) if len(needed) else None
         choices = {w: lattice.n_best(k, self.n) for k, w in enumerate(needed.tolist())}
+        totals, others = [], []
         for (a, b), near in zip(spans, close, strict=True):
             ranked = [(0.0, [])]
             for k in near.tolist():
-                best, *others = choices[int(word[k])]
-                edits = [(0.0, [])] + [(s - best[0], [{"at": int(place[k] - place[a]), "n": int(counts[k]), "ids": i}]) for s, i in others]
+                best, *rest = choices[int(word[k])]
+                edits = [(0.0, [])] + [(s - best[0], [{"at": int(place[k] - place[a]), "n": int(counts[k]), "ids": i}]) for s, i in rest]
                 ranked = heapq.nlargest(self.n, ((x + y, e + f) for x, e in ranked for y, f in edits), key=lambda r: r[0])
-            score = float(scores[a:b].sum())
-            yield {"ids": ids[place[a] : place[b]], "score": score, "others": [{"score": score + s, "edits": e} for s, e in ranked[1:]]}
+            totals.append(float(scores[a:b].sum()))
+            others.append([{"score": totals[-1] + s, "edits": e} for s, e in ranked[1:]])
+        best_ids = pa.ListArray.from_arrays(pa.array(place[edge], pa.int32()), pa.array(ids, pa.int32()))
+        return pa.StructArray.from_arrays([best_ids, pa.array(totals, pa.float64()), pa.array(others, OTHERS)], names=["ids", "score", "others"])
 
 
-def decode(vocabulary: Vocabulary, ids: list[int]) -> str:
-    return b"".join([vocabulary.raw[i] for i in ids]).decode("utf-8", "replace")[1:]
+def decode(vocabulary: Vocabulary, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The texts of some rows of ids, which stand one after another; row i goes from ``starts[i]`` to ``starts[i + 1]``."""
+    data, at, size = vocabulary.bytes
+    place = np.concatenate([[0], np.cumsum(size[ids])])
+    joined = data[_spread(at[ids], size[ids])].tobytes()
+    texts = [joined[a + 1 : b] for a, b in zip(place[starts[:-1]].tolist(), place[starts[1:]].tolist(), strict=True)]  # without the first space
+    return pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
 
 
 def encode_pieces(model_path: str, n: int = 4):
@@ -304,14 +325,12 @@ def encode_pieces(model_path: str, n: int = 4):
     """
     with open(model_path, "rb") as f:
         shared = SparkSession.active().sparkContext.broadcast(Vocabulary(f.read()))
-    edit = pa.struct([("at", pa.int32()), ("n", pa.int32()), ("ids", pa.list_(pa.int32()))])
-    kind = pa.struct([("ids", pa.list_(pa.int32())), ("score", pa.float64()), ("others", pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))])))])
-
     @F.arrow_udf("struct<ids: array<int>, score: double, others: array<struct<score: double, edits: array<struct<at: int, n: int, ids: array<int>>>>>>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value, n)
         for texts in batches:
-            yield pa.array(list(encoder.encode(texts.to_pylist())), kind)
+            parts = list(encoder.encode(texts.to_pylist()))
+            yield pa.concat_arrays(parts or [encoder.no_texts()])
 
     return pieces
 
@@ -324,6 +343,10 @@ def decode_pieces(model_path: str):
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
-            yield pa.array([None if ids is None else decode(shared.value, ids) for ids in rows.to_pylist()], pa.string())
+            starts, ids = rows.offsets.to_numpy(), rows.values.to_numpy()
+            # Some rows at a time, as every byte takes a few numbers on the way.
+            cuts = np.unique([0, *np.searchsorted(starts, np.arange(starts[0], starts[-1], BLOCK_BYTES // 4)), len(rows)])
+            parts = [decode(shared.value, ids[starts[a] : starts[b]], starts[a : b + 1] - starts[a]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            yield pc.if_else(rows.is_null(), None, pa.concat_arrays([*parts, pa.array([], pa.string())]))
 
     return text
