@@ -96,15 +96,20 @@ def train(texts: list[str | None], labels: list[int], dimensions: int = 8, steps
     return model
 
 
-def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = 1500) -> ToxicityModel:
-    """Train on at most ``per_class`` rows of each label, drawn by a hash of the id.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_class: int = 1500) -> ToxicityModel:
+    """Train on at most ``per_class`` documents of each label, drawn by a hash of the id.
 
-    The bound keeps what comes to the driver small. Rows without a label are left out; without any
-    toxic row, nothing is held to be toxic.
+    Only ids and labels take part in the draw, and only the texts of drawn documents come to the driver, one for
+    each id. Rows without an id or label are left out; without any toxic document, nothing is held to be toxic.
     """
-    rows = labelled.select(F.xxhash64(F.lit("toxicity"), F.col(id_col)).alias("draw"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    drawn = [r for label in (0, 1) for r in rows.where(F.col("label") == label).orderBy("draw", "text").limit(per_class).collect()]
-    return train([r["text"] for r in drawn], [r["label"] for r in drawn])
+    spark = docs.sparkSession
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null")
+    known = known.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi").groupBy("id").agg(F.max("label").alias("label"))
+    drawn = [r for label in (0, 1) for r in known.where(F.col("label") == label).orderBy(F.xxhash64(F.lit("toxicity"), "id"), "id").limit(per_class).collect()]
+    chosen = F.broadcast(spark.createDataFrame(drawn, known.schema))  # at most 2 * per_class ids
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    rows = sorted((r["id"], r["text"], r["label"]) for r in texts.select("id", F.coalesce("text", F.lit("")).alias("text"), "label").collect())
+    return train([text for _, text, _ in rows], [label for _, _, label in rows])
 
 
 def toxicity_score(model: ToxicityModel):
