@@ -58,8 +58,8 @@ def id_remainder(divisor: int) -> Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from labelled ones outside the held-out fifth."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    labelled = docs.join(table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id").where(id_remainder(5) != 0)
-    scored = docs.select("doc_id", (id_remainder(5) == 0).alias("held_out"), toxicity.toxicity_score(toxicity.fit(labelled))("text").alias("score"))
+    model = toxicity.fit(docs, table(spark, data_dir, "labels").where(id_remainder(5) != 0))
+    scored = docs.select("doc_id", (id_remainder(5) == 0).alias("held_out"), toxicity.toxicity_score(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

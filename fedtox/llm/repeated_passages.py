@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -199,7 +200,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:
         held.append(batch)
-        size += int(pa.compute.sum(pa.compute.binary_length(batch["words"])).as_py() or 0) // 6
+        size += int(pc.sum(pc.binary_length(batch["words"])).as_py() or 0) // 6
         if size >= SHARD_WORDS:
             table = pa.Table.from_batches(held)
             cut = int(np.searchsorted(table["anchor"].to_numpy(), table["anchor"][-1].as_py()))

@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,7 +97,8 @@ def test_chunk_prints_follow_the_next_document(spark):
 
 def test_toxicity_knows_unseen_misspellings(spark):
     rows = [(i, prose(i, 60) + (" you horrid goblin" * 2 if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
     tests = [prose(900, 60) + " such a horridd gobblin" * 2, prose(901, 60), None, ""]
     got = {r["doc_id"]: r["s"] for r in docs(spark, tests).select("doc_id", toxicity.toxicity_score(model)("text").alias("s")).collect()}
     assert got[0] > 0.5 > got[1] and 0 <= got[2] == got[3] <= 1
@@ -207,8 +209,19 @@ def test_pieces_round_trip_and_n_best():
                 yield from (own + rest for rest in all_segmentations(text[k:]))
 
     texts = [None, "", "in a tin", "nation on", "  two  spaces ", "\x00▁ 梦\U0001f600\n\té", "x" * 3000]
-    for text, found in zip(texts, pieces.Encoder(vocabulary).encode(texts), strict=True):
-        assert pieces.decode(vocabulary, found["ids"].tolist()) == (text or "")
+    found = pa.concat_arrays(list(pieces.Encoder(vocabulary).encode(texts)))
+    ids = found.field("ids")
+    assert pieces.decode(vocabulary, ids.values.to_numpy(), ids.offsets.to_numpy()).to_pylist() == [t or "" for t in texts]
+    for text, best in zip(texts, found.to_pylist(), strict=True):
         if text in ("in a tin", "nation on"):
-            best = sorted(all_segmentations("▁" + text.replace(" ", "▁")), reverse=True)[:4]
-            assert [found["score"], *(o["score"] for o in found["others"])] == pytest.approx(best)
+            expected = sorted(all_segmentations("▁" + text.replace(" ", "▁")), reverse=True)[:4]
+            assert [best["score"], *(o["score"] for o in best["others"])] == pytest.approx(expected)
+
+
+def test_pieces_as_columns(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [None, "", "one  two ", "\x00▁ 梦\U0001f600\n\té", "long " * 100_000]
+    rows = docs(spark, texts).select("doc_id", pieces.encode_pieces(model)("text").alias("best"))
+    got = {r["doc_id"]: r["t"] for r in rows.select("doc_id", pieces.decode_pieces(model)("best.ids").alias("t")).collect()}
+    assert got == {i: t or "" for i, t in enumerate(texts)}
+    assert docs(spark, texts).limit(0).select(pieces.encode_pieces(model)("text")).count() == 0
