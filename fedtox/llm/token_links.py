@@ -14,7 +14,6 @@ from __future__ import annotations
 import itertools
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,7 @@ from fedtox.llm.work import Work
 SIGN = "▁"  # stands for a space in pieces
 # A word begins at a space after something else than white space or the sign of spaces.
 WORD_START = re.compile(f"(?<=[^\\s{SIGN}]) ")
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 COMMON = 200_000  # most links that are broadcast
 
 
@@ -40,38 +39,53 @@ def byte_characters() -> dict[str, int]:
     return {**{chr(b): b for b in plain}, **{chr(256 + i): b for i, b in enumerate(others)}}
 
 
-def token_ends(reported: list[int], raw: list[bytes], plain: bool) -> list[int]:
-    """The byte at which each token ends: as reported in ``plain`` ASCII, otherwise by the bytes of the tokens,
-    since tokens that are part of a character or spell out its bytes are reported with the whole character."""
-    return reported if plain else list(itertools.accumulate(map(len, raw)))
+def _spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers start[k], start[k] + 1, ... of each k, ``count[k]`` of them."""
+    place = np.cumsum(count) - count
+    return np.repeat(start - place, count) + np.arange(int(count.sum()))
 
 
-def linked_groups(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """The ids of both tokenizers between two places where a token of each ends."""
-    i = j = from_a = from_b = 0
-    while i < len(ids_a) and j < len(ids_b):
-        step = ends_a[i] - ends_b[j]
-        i, j = i + (step <= 0), j + (step >= 0)
-        if step == 0:
-            yield ids_a[from_a:i], ids_b[from_b:j]
-            from_a, from_b = i, j
+class Side:
+    """The entries of one vocabulary: the bytes that each id stands for, and how it is written in a group."""
+
+    def __init__(self, raw: list[bytes], last: str):
+        self.size, self.data = np.array([len(r) for r in raw]), np.frombuffer(b"".join(raw), dtype=np.uint8)
+        self.at = np.cumsum(self.size) - self.size
+        self.written = [f"{i}," for i in range(len(raw))] + [f"{i}{last}" for i in range(len(raw))]  # the last one of a group ends it
+
+    def changed_words(self, ids: np.ndarray, word: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which words differ from the bytes of their ids; ``text`` holds all words, of these sizes."""
+        changed = np.bincount(word, self.size[ids], len(sizes)) != sizes
+        own, of_byte = self.data[_spread(self.at[ids], self.size[ids])], np.repeat(word, self.size[ids])
+        keep = ~changed[of_byte]
+        changed[of_byte[keep][own[keep] != text[np.repeat(~changed, sizes)]]] = True
+        return changed
+
+    def ends(self, ids: np.ndarray, word: np.ndarray, reported: np.ndarray, plain: np.ndarray, base: np.ndarray) -> np.ndarray:
+        """The byte at which each token ends: as reported in ``plain`` ASCII words, otherwise by the bytes of the tokens,
+        since tokens that are part of a character or spell out its bytes are reported with the whole character."""
+        by_bytes = np.cumsum(self.size[ids])
+        return np.where(plain[word], base[word] + reported, by_bytes)
 
 
 class Aligner:
     """Aligns texts and remembers the words it has seen, up to ``memory`` of them before it starts anew."""
 
-    def __init__(self, byte_vocabulary: str, piece_model: bytes, memory: int = 300_000):
+    def __init__(self, byte_vocabulary: str, piece_model: bytes, memory: int = 200_000):
         import sentencepiece
         import tokenizers
 
         self.a = tokenizers.Tokenizer.from_str(byte_vocabulary)
         self.a.encode_special_tokens = True  # their strings in a text are plain text
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        to_byte = byte_characters()
-        self.raw_a = {i: bytes(to_byte.get(c, 0) for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.raw_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SIGN, " ").encode() for i, p in enumerate(self.pieces)]
-        self.memory = memory
+        to_byte, entries = byte_characters(), [""] * self.a.get_vocab_size()
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            entries[i] = token
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.side_a = Side([bytes(to_byte.get(c, 0) for c in token) for token in entries], "|")
+        self.side_b = Side([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SIGN, " ").encode() for i, p in enumerate(pieces)], ";")
+        self.written = [*self.side_a.written, *self.side_b.written]
+        self.n_pieces, self.memory = len(pieces), memory
         self._forget()
 
     def _forget(self) -> None:
@@ -84,33 +98,55 @@ class Aligner:
     def _learn(self, words: list[str]) -> None:
         new = [w for w in dict.fromkeys(words) if w not in self.index]
         self.index.update(zip(new, range(len(self.groups), len(self.groups) + len(new)), strict=True))
-        counts, links = [], array("q")
-        for begin in range(0, len(new), 1000):
-            some = new[begin : begin + 1000]
-            encoded = self.a.encode_batch([" " + w for w in some], add_special_tokens=False)
-            pieces = self.b.encode(some, return_type="proto", num_threads=1)
-            counts += [self._align(*each, links) for each in zip(some, encoded, pieces, strict=True)]
-        if new:
-            counts = np.array(counts, dtype=np.int64)
+        for begin in range(0, len(new), 5_000):
+            counts, links = self._solve(new[begin : begin + 5_000])
             self.link_at = np.concatenate([self.link_at, len(self.links) + np.cumsum(counts[:, 3]) - counts[:, 3]])
-            self.counts = np.concatenate([self.counts, counts])
-            self.links = np.concatenate([self.links, np.frombuffer(links, dtype=np.int64)])
+            self.counts, self.links = np.concatenate([self.counts, counts]), np.concatenate([self.links, links])
 
-    def _align(self, word: str, a, b, links: array) -> tuple[int, int, int, int, int]:
-        """Add the groups and links of a word with its space, and return its counts."""
-        ids_a, plain, whole = a.ids, word.isascii(), (" " + word).encode()
+    def _tokens(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each tokenizer the ids of all words, the word of each id and its reported end in it, space included."""
+        encoded = self.a.encode_batch([" " + w for w in words], add_special_tokens=False)
+        yield self._flat([(e.ids, [end for _, end in e.offsets]) for e in encoded])
+        del encoded
         # The piece model adds the space itself, but not to nothing: a space at the end of a text is a piece.
-        ids_b, at_b = ([p.id for p in b.pieces], [p.end + 1 for p in b.pieces]) if word else ([self.b.piece_to_id(SIGN)], [1])
-        raw_a, raw_b = [self.raw_a[i] for i in ids_a], [self.raw_b[i] for i in ids_b]
-        if b"".join(raw_a) != whole or b"".join(raw_b) != whole:
-            self.groups.append("")
-            return 0, 0, 0, 0, 1
-        groups, before, size = [], len(links), len(self.raw_b)
-        for own_a, own_b in linked_groups(ids_a, token_ends([end for _, end in a.offsets], raw_a, plain), ids_b, token_ends(at_b, raw_b, plain)):
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            links.extend([i * size + j for i in own_a for j in own_b])
-        self.groups.append(";".join(groups))
-        return len(ids_a), len(ids_b), len(groups), len(links) - before, 0
+        alone = ([self.b.piece_to_id(SIGN)], [1])
+        found = self.b.encode(words, return_type="proto", num_threads=1)
+        yield self._flat([([p.id for p in f.pieces], [p.end + 1 for p in f.pieces]) if w else alone for w, f in zip(words, found, strict=True)])
+
+    @staticmethod
+    def _flat(tokens: list[tuple[list[int], list[int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, ends = (np.fromiter(itertools.chain.from_iterable(t[k] for t in tokens), np.int64) for k in (0, 1))
+        return ids, np.repeat(np.arange(len(tokens)), [len(t[0]) for t in tokens]), ends
+
+    def _solve(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Align some words, each with the space before it; add their groups, and return their counts and links."""
+        raw = [(" " + w).encode() for w in words]
+        text, sizes = np.frombuffer(b"".join(raw), dtype=np.uint8), np.array([len(r) for r in raw])
+        plain, sides = np.array([w.isascii() for w in words]), (self.side_a, self.side_b)
+        tokens = list(self._tokens(words))
+        changed = np.logical_or(*[side.changed_words(ids, word, text, sizes) for side, (ids, word, _) in zip(sides, tokens, strict=True)])
+        sizes = np.where(changed, 0, sizes)  # a changed word has no tokens
+        base, n = np.cumsum(sizes) - sizes, len(words)
+        (a, word_a, end_a), (b, word_b, end_b) = [
+            (ids[keep], word[keep], side.ends(ids[keep], word[keep], reported[keep], plain, base))
+            for side, (ids, word, reported) in zip(sides, tokens, strict=True) for keep in [~changed[word]]
+        ]
+        cuts = np.intersect1d(end_a, end_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(cuts, end_a), np.searchsorted(cuts, end_b)
+        partners = np.bincount(group_b, minlength=len(cuts))[group_a]
+        links = np.repeat(a * self.n_pieces, partners) + b[_spread(np.searchsorted(group_b, group_a), partners)]
+        counts = [np.bincount(word_a, minlength=n), np.bincount(word_b, minlength=n), np.bincount(word_b[np.searchsorted(end_b, cuts)], minlength=n)]
+        counts = np.stack([*counts, np.bincount(word_a, partners, n), changed], axis=1).astype(np.int64)
+
+        # Written in the order of the groups, the ids of A before those of B.
+        ends_group = np.concatenate([end_a == cuts[group_a], end_b == cuts[group_b]])
+        order = np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")
+        written = self.written
+        code = np.concatenate([a, b + len(self.side_a.written)]) + ends_group * np.repeat([len(self.side_a.size), self.n_pieces], [len(a), len(b)])
+        parts = [written[c] for c in code[order].tolist()]
+        place = np.cumsum(counts[:, 0] + counts[:, 1]).tolist()
+        self.groups += ["".join(parts[i:j])[:-1] for i, j in zip([0, *place[:-1]], place, strict=True)]
+        return counts, links
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Per text its counts (tokens of A and B, groups, links) and groups; then for all texts one after another the
@@ -127,9 +163,8 @@ class Aligner:
         groups = ["" if c else ";".join([self.groups[i] for i in f]) for c, f in zip(changed.tolist(), found, strict=True)]
 
         n = self.counts[word, 3]
-        place = np.cumsum(n) - n
-        span = len(self.raw_a) * len(self.raw_b)
-        links = self.links[np.repeat(self.link_at[word] - place, n) + np.arange(int(n.sum()))] + np.repeat(doc * span, n)
+        span = len(self.side_a.size) * self.n_pieces
+        links = self.links[_spread(self.link_at[word], n)] + np.repeat(doc * span, n)
         links.sort()
         first = np.flatnonzero(np.diff(links, prepend=-1))
         times = np.diff(np.append(first, len(links)))
@@ -166,7 +201,7 @@ def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, id_c
 
 def _record(ids: pa.Array, aligner: Aligner, texts: list[str | None]) -> pa.RecordBatch:
     counts, groups, link, times, starts = aligner.align(texts)
-    a, b = np.divmod(link, len(aligner.raw_b))
+    a, b = np.divmod(link, aligner.n_pieces)
     links = pa.StructArray.from_arrays([pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(times)], names=["a", "b", "n"])
     columns = [ids, *[pa.array(c) for c in np.ascontiguousarray(counts.T)], pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), links)]
     return pa.RecordBatch.from_arrays(columns, names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
