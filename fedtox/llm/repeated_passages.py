@@ -99,7 +99,8 @@ def _passes(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
 
 
 def _shared_passages(window: int, filters):
-    """The passages with a shared anchor: their words, document, and number of the first word in it."""
+    """The passages with a shared anchor: a hash, the document, and the number of the first word in it; also the words,
+    where they are new in a block of texts, and the range of documents that hold them there."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared, crowded = filters.value
@@ -117,11 +118,20 @@ def _shared_passages(window: int, filters):
                 last, anchor = np.where(split, first, np.repeat(last, sizes)), np.repeat(anchor, sizes)
                 start, end = block.words[0][first], block.words[1][last + window - 1]
                 anchor[split] = block.span_hashes(start[split], end[split]).view(np.int64)
-                doc = np.searchsorted(block.word_starts, first, "right") - 1
-                data = block.data.tobytes()
-                words = pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], pa.binary())
-                at = (first - block.word_starts[doc]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), words, pa.array(ids[done + doc]), pa.array(at)], names=["anchor", "words", "id", "at"])
+                own = ids[done + np.searchsorted(block.word_starts, first, "right") - 1]
+                at = first - block.word_starts[np.searchsorted(block.word_starts, first, "right") - 1]
+                # Equal passages of a block send their words once, with the smallest and largest document.
+                digest = block.span_hashes(start, end).view(np.int64)
+                order = np.argsort(digest)
+                new = np.flatnonzero(np.diff(digest[order], prepend=digest[order[0]] - 1 if len(order) else 0))
+                low, high = (f.reduceat(own[order], new) if len(new) else own[:0] for f in (np.minimum, np.maximum))
+                data, one = block.data.tobytes(), order[new]
+                words = np.full(len(order), None, dtype=object)
+                words[one] = [data[a:b] for a, b in zip(start[one].tolist(), end[one].tolist(), strict=True)]
+                ends = np.zeros((2, len(order)), dtype=np.int64)
+                ends[:, one] = low, high
+                columns = [pa.array(anchor), pa.array(digest), pa.array(own), pa.array(at.astype(np.int32)), pa.array(words, pa.binary()), *map(pa.array, ends)]
+                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "digest", "id", "at", "words", "low", "high"])
                 done += block.n_docs
 
     return find
@@ -242,14 +252,14 @@ def repeated_windows(docs: DataFrame, window: int = 13, id_col: str = "doc_id",
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     anchors = docs.mapInArrow(_anchors(window), "anchor bigint, low bigint, high bigint, n bigint")
     filters = spark.sparkContext.broadcast(_filters(anchors))
-    found = docs.mapInArrow(_shared_passages(window, filters), "anchor bigint, words binary, id bigint, at int")
-    found = work.keep(found.withColumn("digest", F.xxhash64("words")), "passages")
+    found = docs.mapInArrow(_shared_passages(window, filters), "anchor bigint, digest bigint, id bigint, at int, words binary, low bigint, high bigint")
+    found = work.keep(found, "passages")
 
-    # Equal passages meet before the shuffle, so one that stands in a third of all documents is one row a task.
+    # Each block of texts sends a passage once, so one that stands in a third of all documents is no burden.
     key = ["anchor", "digest"]
-    texts = found.groupBy(*key, "words").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    dealt = texts.repartition("anchor").sortWithinPartitions("anchor")
-    firsts = work.keep(dealt.mapInArrow(_first_holders(window), "anchor bigint, digest bigint, firsts array<bigint>"), "first-holders")
+    dealt = found.where("words is not null").repartition("anchor")
+    texts = dealt.groupBy(*key, "words").agg(F.min("low").alias("low"), F.max("high").alias("high")).sortWithinPartitions("anchor")
+    firsts = work.keep(texts.mapInArrow(_first_holders(window), "anchor bigint, digest bigint, firsts array<bigint>"), "first-holders")
 
     at = F.col("at")
     run = lambda a, n: F.struct(a.alias("start"), (a + n).alias("stop"))
