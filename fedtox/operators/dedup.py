@@ -59,15 +59,49 @@ def merge_lsh_indexes(*indexes: LshIndex) -> LshIndex:
     return LshIndex(table.distinct(), **first.params)
 
 
+def bucket_classes(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Posts with the same buckets as one class: ``(_id, class_id)`` and the classes' ``(band, bucket, class_id)``.
+
+    Copies of a text are one class, however many there are, so what follows deals with different texts only.
+    """
+    own = table.groupBy("_id").agg(F.array_sort(F.collect_set(F.struct("band", "bucket"))).alias("buckets"))
+    own = own.withColumn("class_id", F.sha2(F.to_json("buckets"), 256))
+    buckets = own.dropDuplicates(["class_id"]).select("class_id", F.inline("buckets"))
+    return own.select("_id", "class_id"), buckets.select("band", "bucket", "class_id")
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """The candidates of some probes, class by class: each probe of a class has every post of its candidate classes."""
+
+    probes: DataFrame  # _id, class_id
+    posts: DataFrame  # _id, class_id
+    pairs: DataFrame  # class_id, candidate_class
+
+    def expand(self) -> DataFrame:
+        """``(_id, candidate_id)``, one row per pair of posts: as many as the square of the largest group of copies."""
+        found = self.posts.select(F.col("_id").alias("candidate_id"), F.col("class_id").alias("candidate_class"))
+        return self.probes.join(self.pairs, "class_id").join(found, "candidate_class").select("_id", "candidate_id")
+
+
+def candidate_classes(probes: DataFrame, index: LshIndex) -> Candidates:
+    """All indexed posts that share a (band, bucket) with each probe (``_id``, ``minhash``), as pairs of classes.
+
+    The classes are stored, since every part of the result reads them.
+    """
+    own, own_buckets = bucket_classes(build_lsh_index(probes, index.bands, index.rows, index.num_perm, index.seed).table)
+    posts, buckets = (stored(df, "bucket-classes") for df in bucket_classes(index.table))
+    pairs = own_buckets.join(buckets.withColumnRenamed("class_id", "candidate_class"), ["band", "bucket"]).select("class_id", "candidate_class").distinct()
+    return Candidates(stored(own, "probe-classes"), posts, stored(pairs, "class-pairs"))
+
+
 def query_lsh_index(probes: DataFrame, index: LshIndex) -> DataFrame:
     """``(_id, candidate_id)``: every indexed post sharing a (band, bucket) with a probe.
 
     ``probes`` holds ``_id`` and ``minhash``; a probe that is indexed is its own candidate. The
-    output has one row per pair, so its size is that of the candidate relation itself.
+    output has one row per pair, so for whole corpora ``candidate_classes`` says the same in less.
     """
-    probe_buckets = build_lsh_index(probes, index.bands, index.rows, index.num_perm, index.seed).table
-    cand = index.table.withColumnRenamed("_id", "candidate_id")
-    return probe_buckets.join(cand, ["band", "bucket"]).select("_id", "candidate_id").distinct()
+    return candidate_classes(probes, index).expand()
 
 
 def assign_representatives(index: LshIndex) -> DataFrame:
@@ -171,30 +205,33 @@ def jaccard_pairs(pairs: DataFrame, texts: DataFrame, threshold: float = 0.9) ->
     )
 
 
-def near_duplicate_pairs(texts: DataFrame, threshold: float = 0.9, bands: int = 10, rows: int = 6) -> DataFrame:
-    """Pairs of distinct texts (``id_a < id_b``) with exact Jaccard at least ``threshold``.
+TOKEN_SLOTS = 1 << 16  # counts of tokens are kept by hash, so their table can be broadcast for any corpus
+
 
-    ``texts`` is ``distinct_texts`` output, so exact copies never form pairs. Candidates share a
-    bucket under a high-recall banding (10 bands of 6 find a pair of Jaccard 0.9 with
-    probability 0.9995); pairs whose token counts alone rule out the threshold are skipped in
-    the join, and every candidate is verified exactly.
+def near_duplicate_pairs(texts: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Pairs of distinct texts (``id_a < id_b``) with exact Jaccard at least ``threshold``; none is missed.
+
+    ``texts`` is ``distinct_texts`` output, so exact copies never form pairs. With the tokens of each text
+    ordered from rare to common, two similar sets must share one of their first few. So only these
+    are joined, and common words hardly ever. Where two texts first meet in a token, their sizes and
+    the places of the token bound what they can share, which leaves few candidates to compare in full.
     """
-    sized = texts.withColumn("n", F.size("tokens"))
-    idx = sized.select(
-        "rep_id", "n", F.posexplode(band_buckets(F.col("minhash"), bands, rows)).alias("band", "bucket")
-    )
-    a = idx.select(F.col("rep_id").alias("id_a"), F.col("n").alias("na"), "band", "bucket")
-    b = idx.select(F.col("rep_id").alias("id_b"), F.col("n").alias("nb"), "band", "bucket")
-    cand = (
-        a.join(b, ["band", "bucket"])
-        .where(
-            (F.col("id_a") < F.col("id_b"))
-            & (F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb"))
-        )
-        .select("id_a", "id_b")
-        .distinct()
-    )
-    return jaccard_pairs(cand, texts, threshold)
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold lies between 0 and 1")
+    words = texts.where(F.size("tokens") > 0).select("rep_id", F.explode("tokens").alias("token"))
+    words = words.withColumn("slot", F.pmod(F.xxhash64("token"), F.lit(TOKEN_SLOTS)))
+    usual = F.broadcast(words.groupBy("slot").agg(F.count("*").alias("uses")))
+    ordered = words.join(usual, "slot").groupBy("rep_id").agg(F.array_sort(F.collect_list(F.struct("uses", "token"))).alias("ordered"))
+    n = F.size("ordered")
+    # At least this much of a text is in any text that is similar enough. Rounding keeps exact products exact.
+    least = F.ceil(F.round(n * threshold, 6))
+    first = ordered.select("rep_id", n.alias("n"), F.posexplode(F.slice("ordered", F.lit(1), (n - least + 1).cast("int"))).alias("at", "t"))
+    first = stored(first.select("rep_id", "n", "at", "t.token"), "rare-tokens")
+    a, b = (first.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("rep_id", "n", "at")]) for side in "ab")
+    both = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    can_reach = both * (1 + threshold) >= threshold * (F.col("n_a") + F.col("n_b")) - 1e-6
+    pairs = a.join(b, "token").where((F.col("rep_id_a") < F.col("rep_id_b")) & can_reach)
+    return jaccard_pairs(pairs.select(F.col("rep_id_a").alias("id_a"), F.col("rep_id_b").alias("id_b")).distinct(), texts, threshold)
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int | None = None) -> DataFrame:

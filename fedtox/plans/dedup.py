@@ -38,6 +38,24 @@ def merge_lsh_indexes(spark: SparkSession, data_dir: str, batches: int = 4) -> D
     return dedup.merge_lsh_indexes(*parts).table
 
 
+def query_lsh_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every preprocessed post with all posts that share a bucket with it, itself included."""
+    sigs = _preprocessed_stage(spark, data_dir)
+    return dedup.query_lsh_index(sigs, _stored_index(spark, sigs))
+
+
+def candidate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same candidates as pairs of classes of posts with equal buckets, with the size of each class.
+
+    Its size follows the number of different texts, not that of their copies.
+    """
+    sigs = _preprocessed_stage(spark, data_dir)
+    found = dedup.candidate_classes(sigs, _stored_index(spark, sigs))
+    sizes = found.posts.groupBy("class_id").agg(F.min("_id").alias("first_id"), F.count("*").alias("posts"))
+    other = sizes.select(F.col("class_id").alias("candidate_class"), F.col("first_id").alias("candidate_first_id"), F.col("posts").alias("candidate_posts"))
+    return found.pairs.join(sizes, "class_id").join(other, "candidate_class").select("first_id", "posts", "candidate_first_id", "candidate_posts")
+
+
 def assign_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every preprocessed post's representative: the smallest id among its index candidates."""
     sigs = _preprocessed_stage(spark, data_dir)

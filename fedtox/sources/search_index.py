@@ -3,9 +3,11 @@
 Two ways in, with the same result:
 
 * ``read_search_index`` scans a live index in parallel. It is a Python data source with one
-  input partition per *slice* of a sliced scroll, so every Spark task pages through its own
-  share of the hits. The study's filters (``study_query``) go to the server as the query, basic
-  auth is sent on every request and each request is retried with exponential back-off.
+  input partition per *slice* of one point in time of the index, so every Spark task pages through
+  its own share of the same hits. A page is asked for by the sort values of the last hit before it,
+  so a repeated request gets the same page and a repeated task the same hits. The study's filters
+  (``study_query``) go to the server as the query, basic auth is sent on every request and each
+  request is retried with exponential back-off.
 * ``read_exported_hits`` reads hits already exported as JSON lines (``{"_id", "_source"}``)
   with a declared schema and applies the same query as DataFrame filters.
 
@@ -54,13 +56,12 @@ def study_query(hosts: list[str], after: str = filters.STUDY_START, before: str
 # Live scan
 
 
-def http_transport(url: str, body: dict | None, headers: dict[str, str], timeout: float = 60.0) -> tuple[int, dict]:
-    """POST ``body`` as JSON (DELETE when ``body`` is None) and return ``(status, json)``."""
+def http_transport(url: str, body: dict, headers: dict[str, str], timeout: float = 60.0) -> tuple[int, dict]:
+    """POST ``body`` as JSON and return ``(status, json)``."""
     import urllib.error
     import urllib.request
 
-    data = None if body is None else json.dumps(body).encode("utf-8")
-    req = urllib.request.Request(url, data=data, method="POST" if body is not None else "DELETE", headers={"Content-Type": "application/json", **headers})
+    req = urllib.request.Request(url, data=json.dumps(body).encode("utf-8"), method="POST", headers={"Content-Type": "application/json", **headers})
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             return resp.status, json.loads(resp.read() or b"{}")
@@ -72,7 +73,7 @@ class SearchRequestError(RuntimeError):
     pass
 
 
-def call_with_retries(transport: Callable[..., tuple[int, dict]], url: str, body: dict | None, headers: dict[str, str],
+def call_with_retries(transport: Callable[..., tuple[int, dict]], url: str, body: dict, headers: dict[str, str],
                       retries: int = 10, sleep: Callable[[float], None] = time.sleep, rand: Callable[[], float] = random.random) -> dict:
     """One request, retried on connection errors, throttling (429), server errors (5xx) and partial results, up to
     ``retries`` attempts in all, waiting ``2**i + U(0, 1)`` seconds between attempts."""
@@ -106,40 +107,37 @@ class _SliceReader(DataSourceReader):
         self.transport = transport
         self.sleep = sleep
 
+    def _request(self, path: str, body: dict, node: int = 0) -> dict:
+        hosts = [h.strip().rstrip("/") for h in self.options["hosts"].split(",") if h.strip()]
+        headers = {}
+        if self.options.get("user"):
+            token = base64.b64encode(f"{self.options['user']}:{self.options.get('password', '')}".encode()).decode()
+            headers["Authorization"] = f"Basic {token}"
+        url = f"{hosts[node % len(hosts)]}/{path}"
+        return call_with_retries(self.transport or http_transport, url, body, headers, int(self.options.get("retries", "10")), self.sleep)
+
     def partitions(self) -> list[InputPartition]:
-        return [InputPartition(i) for i in range(int(self.options.get("slices", "8")))]
+        """One slice each of a point in time that all tasks share. Nobody knows which task is the last, so it is left
+        to expire, ``keep_alive`` after the last request."""
+        pit = self._request(f"{self.options['index']}/_pit?keep_alive={self.options.get('keep_alive', '5m')}", {})["id"]
+        return [InputPartition((i, pit)) for i in range(int(self.options.get("slices", "8")))]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        o = self.options
-        transport = self.transport or http_transport
-        hosts = [h.strip().rstrip("/") for h in o["hosts"].split(",") if h.strip()]
-        base = hosts[partition.value % len(hosts)]
-        headers = {}
-        if o.get("user"):
-            token = base64.b64encode(f"{o['user']}:{o.get('password', '')}".encode()).decode()
-            headers["Authorization"] = f"Basic {token}"
-        retries = int(o.get("retries", "10"))
-        slices = int(o.get("slices", "8"))
-        body: dict[str, Any] = {"size": int(o.get("page_size", "1000")), "query": json.loads(o["query"]), "_source": list(RAW_COLUMNS[1:])}
+        o, (own, pit) = self.options, partition.value
+        slices, size = int(o.get("slices", "8")), int(o.get("page_size", "1000"))
+        body: dict[str, Any] = {
+            "size": size, "query": json.loads(o["query"]), "_source": list(RAW_COLUMNS[1:]), "sort": [{"_shard_doc": "asc"}], "track_total_hits": False,
+        }
         if slices > 1:
-            body["slice"] = {"id": partition.value, "max": slices}
-        page = call_with_retries(transport, f"{base}/{o['index']}/_search?scroll={o.get('keep_alive', '5m')}", body, headers, retries, self.sleep)
-        scroll_id = page.get("_scroll_id")
-        try:
-            while True:
-                hits = (page.get("hits") or {}).get("hits") or []
-                if not hits:
-                    break
-                for hit in hits:
-                    yield _hit_row(hit)
-                page = call_with_retries(transport, f"{base}/_search/scroll", {"scroll": o.get("keep_alive", "5m"), "scroll_id": scroll_id}, headers, retries, self.sleep)
-                scroll_id = page.get("_scroll_id", scroll_id)
-        finally:
-            if scroll_id:
-                try:
-                    transport(f"{base}/_search/scroll/{scroll_id}", None, headers)
-                except OSError:
-                    pass
+            body["slice"] = {"id": own, "max": slices}
+        while True:
+            page = self._request("_search", {**body, "pit": {"id": pit, "keep_alive": o.get("keep_alive", "5m")}}, own)
+            pit, hits = page.get("pit_id", pit), (page.get("hits") or {}).get("hits") or []
+            for hit in hits:
+                yield _hit_row(hit)
+            if len(hits) < size:
+                return
+            body["search_after"] = hits[-1]["sort"]
 
 
 class SearchIndexDataSource(DataSource):

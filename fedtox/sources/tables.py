@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +31,45 @@ def read_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_stage(df: DataFrame, path: str) -> None:
-    """Write a stage as Parquet, as a new run below ``path``; ``read_stage`` then finds this run.
+    """Write a stage as Parquet at ``path``, in place of an earlier run's.
 
-    Earlier runs are not deleted, so jobs that still read them go on, and a failed run changes nothing.
+    The run is written beside the stage, under a name that no reader of the folder above looks at, and takes its
+    place by a rename once it is finished. So readers find one whole run, also if a run fails on the way, and
+    ``df`` may read the stage itself. The earlier run is put aside as ``_<stage>.until-<time>``, never deleted.
     """
-    df.write.parquet(f"{path.rstrip('/')}/run={time.time_ns()}")
+    parent, _, name = path.rstrip("/").rpartition("/")
+    new = f"{parent}/_{name}.{uuid.uuid4().hex[:12]}"
+    df.write.parquet(new)
+    files, at = _files(df.sparkSession, path)
+    if files.exists(at):
+        if not files.exists(_files(df.sparkSession, f"{path.rstrip('/')}/_SUCCESS")[1]):
+            raise FileExistsError(f"{path} is not a finished stage, so it is not replaced")
+        _rename(df.sparkSession, path, f"{parent}/_{name}.until-{time.time_ns()}")
+    _rename(df.sparkSession, new, path)
+
+
+def _files(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it names it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    files, at = _files(spark, old)
+    if not files.rename(at, _files(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
 
 
 def read_stage(spark: SparkSession, path: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
-    """The latest finished run of a stage, or a plain folder of Parquet files; optionally some columns."""
-    df = spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
-    runs = {int(n) for f in df.inputFiles() for n in re.findall(r"/run=([0-9]+)/[^/]*$", f)}
-    if runs:
-        df = spark.read.parquet(f"{path.rstrip('/')}/run={max(runs)}")
+    """The latest finished run of a stage, or any folder of Parquet files; optionally some columns.
+
+    A folder that some other job has begun to write and not finished is refused.
+    """
+    files, _ = _files(spark, path)
+    left, done = (files.exists(_files(spark, f"{path.rstrip('/')}/{mark}")[1]) for mark in ("_temporary", "_SUCCESS"))
+    if left and not done:
+        raise OSError(f"the job that writes {path} has not finished")
+    df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
 
 

@@ -101,6 +101,18 @@ def stream_daily_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.read_daily_toxicity(spark, f"{base}/daily")
 
 
+def stream_category_daily_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's statuses and model responses into the daily mean toxicity per moderation category."""
+    from fedtox.streaming import scores
+
+    base, lists = run_dir(spark, "stream-categories"), tables.read_table(spark, data_dir, "host_lists")
+    scores.run_category_daily_toxicity(
+        spark, data_dir, tables.read_crawl_list(spark, data_dir), (tables.host_list(lists, "blocklist"), tables.host_list(lists, "covenant")),
+        f"{base}/tables", f"{base}/checkpoint", status_glob="{statuses.parquet}", response_glob="{model_outputs.parquet}",
+    )
+    return scores.read_category_daily_toxicity(spark, f"{base}/tables")
+
+
 def stream_propagate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's statuses and model responses into the propagated per-post score table."""
     from fedtox.streaming import scores

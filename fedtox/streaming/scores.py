@@ -9,6 +9,9 @@ exactly what it wrote before.
   ``applyInPandasWithState`` and emits only *changes* of each post's contribution to its day.
   Each micro-batch's changes, summed per day, land in their own partition of a delta table; the
   daily means are the sum over partitions. The work per batch is proportional to the batch.
+* ``run_category_daily_toxicity`` keeps the same changes per crawled instance and day, and the
+  instances that blocklisted ones have reached. When that puts an instance in another category, its
+  earlier days leave the old category and join the new one.
 * ``run_propagate_scores`` appends posts (with their text-group key) and responses to two logs,
   then recomputes the propagated rows of just the groups the batch touched, with the same batch
   operator as the bounded job, and appends them to an output log keyed by ``_id`` in which the
@@ -20,12 +23,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fedtox.functions.timeparse import utc_day
-from fedtox.operators import dedup
+from fedtox.operators import dedup, moderation
 from fedtox.operators.scoring import LABEL_MAPS, predictions_to_columns
 from fedtox.plans import jobs
 from fedtox.schemas import MODEL_OUTPUTS, SCORE_COLUMNS
@@ -65,11 +68,11 @@ def _empty_scores() -> list:
 
 
 _STATE_SCHEMA = (
-    "day int, resp_at long, resp_pred boolean, "
+    "day int, host string, resp_at long, resp_pred boolean, "
     + ", ".join(f"s{i} double" for i in range(_N))
     + ", emitted boolean"
 )
-_DELTA_SCHEMA = "day int, d_posts long, " + ", ".join(f"d_sum{i} double, d_cnt{i} long" for i in range(_N))
+_DELTA_SCHEMA = "day int, host string, contact boolean, d_posts long, " + ", ".join(f"d_sum{i} double, d_cnt{i} long" for i in range(_N))
 
 
 def _contribution(day, scores) -> tuple:
@@ -79,17 +82,19 @@ def _contribution(day, scores) -> tuple:
 
 
 def _post_day_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per post: remember its day and latest response; emit the change of its daily contribution."""
+    """Per post: remember its day, crawled instance and latest response; emit the change of its daily contribution,
+    and once whether it is a contact."""
+    contact = False
     if state.exists:
-        day, resp_at, resp_pred, *rest = state.get
+        day, host, resp_at, resp_pred, *rest = state.get
         scores, emitted = list(rest[:_N]), rest[_N]
     else:
-        day, resp_at, resp_pred, scores, emitted = None, None, None, [None] * _N, False
+        day, host, resp_at, resp_pred, scores, emitted = None, None, None, None, [None] * _N, False
     old = _contribution(day, scores) if emitted else None
     for pdf in batches:
         posts = pdf[pdf["kind"] == "post"]
         if day is None and len(posts):
-            day = int(posts["day"].iloc[0])
+            day, host, contact = int(posts["day"].iloc[0]), posts["host"].iloc[0], bool(posts["contact"].iloc[0])
         resps = pdf[pdf["kind"] == "resp"]
         for row in resps.itertuples(index=False):
             order = (int(row.scored_us), bool(row.has_predictions))
@@ -97,28 +102,33 @@ def _post_day_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
                 resp_at, resp_pred = order
                 scores = [None if pd.isna(v) else float(v) for v in (getattr(row, c) for c in SCORE_COLUMNS)]
     new = _contribution(day, scores) if (day is not None and resp_at is not None) else None
-    state.update((day, resp_at, resp_pred, *scores, emitted or new is not None))
+    state.update((day, host, resp_at, resp_pred, *scores, emitted or new is not None))
     if new is None or new == old:
-        return
+        if not contact:
+            return
+        new = old = (day, [0.0] * _N, [0] * _N)
     d_posts = 1 if old is None else 0
     _, old_sums, old_cnts = old if old is not None else (None, [0.0] * _N, [0] * _N)
-    row = {"day": day, "d_posts": d_posts}
+    row = {"day": day, "host": host, "contact": contact, "d_posts": d_posts}
     for i in range(_N):
         row[f"d_sum{i}"] = new[1][i] - old_sums[i]
         row[f"d_cnt{i}"] = new[2][i] - old_cnts[i]
     yield pd.DataFrame([row])
 
 
-def daily_toxicity_changes(posts: DataFrame, responses: DataFrame) -> DataFrame:
-    """Changes of each post's contribution to its day's score sums, as posts and responses arrive.
+def daily_toxicity_changes(posts: DataFrame, responses: DataFrame, contact: Column | None = None) -> DataFrame:
+    """Changes of each post's contribution to its day's and crawled instance's score sums, as posts and responses arrive.
+
+    A post for which ``contact`` holds is also reported when it arrives, scored or not.
 
     ``posts`` are ingested posts (``_id``, ``created_at``); ``responses`` one model's response rows
     (``response_stream``). A post counts once both it and a response have arrived; of several
     responses the latest ``scored_at`` counts (one with predictions wins a tie).
     """
     p = posts.select("_id", F.lit("post").alias("kind"), F.unix_date(utc_day(F.col("created_at"))).alias("day"),
+                     F.col("crawled_from_instance").alias("host"), (F.lit(False) if contact is None else contact).alias("contact"),
                      F.lit(None).cast("long").alias("scored_us"), F.lit(None).cast("boolean").alias("has_predictions"), *_empty_scores())
-    r = responses.select("_id", F.lit("resp").alias("kind"), F.lit(None).cast("int").alias("day"),
+    r = responses.select("_id", F.lit("resp").alias("kind"), F.lit(None).cast("int").alias("day"), F.lit(None).cast("string").alias("host"), F.lit(False).alias("contact"),
                          F.unix_micros("scored_at").alias("scored_us"), "has_predictions", *SCORE_COLUMNS)
     return p.unionByName(r).groupBy("_id").applyInPandasWithState(
         _post_day_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -165,6 +175,74 @@ def read_daily_toxicity(spark: SparkSession, table: str) -> DataFrame:
     return agg.where(F.col("posts") > 0).select(F.date_from_unix_date("day").alias("day"), F.col("posts").cast("long").alias("posts"), *means)
 
 
+# ----------------------------------------------------------------------------------------------
+# Daily mean toxicity per moderation category
+
+
+def _instance_categories(hosts: DataFrame, lists: tuple[DataFrame, DataFrame], contacts: DataFrame, name: str) -> DataFrame:
+    return moderation.categorize_instances(hosts, *lists, contacts).select(F.col("instance").alias("host"), F.col("category").alias(name))
+
+
+def update_category_days(spark: SparkSession, changes: DataFrame, lists: tuple[DataFrame, DataFrame], base: str, batch_id: int) -> None:
+    """Apply one micro-batch of changes to the tables under ``base`` and write the categories' days that it alters.
+
+    Only the logs of instances and days are read, whose size does not depend on the number of posts. A category
+    and day that is left without posts gets a row with 0 posts.
+    """
+    sums = changes.groupBy("host", "day").agg(
+        F.sum("d_posts").alias("posts"), F.sum("d_sum0").alias("total"), F.sum("d_cnt0").alias("scored"), F.bool_or("contact").alias("contact")
+    )
+    _write_batch_partition(sums, f"{base}/instance_days", batch_id)
+    log = spark.read.parquet(f"{base}/instance_days").where(F.col("batch_id") <= batch_id)
+    now = F.col("batch_id") == batch_id
+    reached = log.where("contact").select(F.col("host").alias("instance"), "batch_id").distinct()
+    hosts = log.select(F.col("host").alias("instance")).distinct()
+    before = _instance_categories(hosts, lists, reached.where(~now).select("instance").distinct(), "before")
+    category = _instance_categories(hosts, lists, reached.select("instance").distinct(), "category")
+    days = log.groupBy("host", "day").agg(
+        F.sum("posts").alias("posts"), F.sum("total").alias("total"), F.sum("scored").alias("scored"), F.bool_or(now).alias("new")
+    ).where("posts > 0").join(before.join(category, "host"), "host")
+    moved = F.col("before") != F.col("category")
+    touched = days.where(F.col("new") | moved).select("day", F.explode(F.array("before", "category")).alias("category")).distinct()
+    current = days.groupBy("category", "day").agg(
+        F.sum("posts").alias("posts"), F.count("*").alias("instances"), F.sum("total").alias("total"), F.sum("scored").alias("scored")
+    )
+    rows = touched.join(current, ["category", "day"], "left").fillna(0, ["posts", "instances"])
+    _write_batch_partition(rows, f"{base}/category_days", batch_id)
+
+
+def run_category_daily_toxicity(spark: SparkSession, source_dir: str, hosts: DataFrame, lists: tuple[DataFrame, DataFrame], base: str, checkpoint: str,
+                                status_glob: str = "statuses*.parquet", response_glob: str = "model_outputs*.parquet",
+                                max_files: int = 1000, model: str = "unbiased") -> None:
+    """Process everything available now into the tables under ``base``; rerun with the same checkpoint to resume.
+
+    ``lists`` holds the hosts of the blocklist and of the covenant. Read the current table with
+    ``read_category_daily_toxicity``.
+    """
+    _prepare(spark)
+    posts = jobs.ingest_posts(status_stream(spark, source_dir, status_glob, max_files), hosts, distinct=False)
+    home, host = (F.lower(F.trim(F.col(c))) for c in ("instance", "crawled_from_instance"))
+    blocked = lists[0].select(F.col("host").alias("_blocked"))
+    posts = posts.join(blocked, home == F.col("_blocked"), "left")
+    changes = daily_toxicity_changes(posts, response_stream(spark, source_dir, model, response_glob, max_files), F.col("_blocked").isNotNull() & (home != host))
+    q = (
+        changes.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: update_category_days(spark, batch, lists, base, batch_id))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def read_category_daily_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """The current posts, instances and mean toxicity of each category and day."""
+    value = ("posts", "instances", "total", "scored")
+    latest = spark.read.parquet(f"{base}/category_days").groupBy("category", "day").agg(F.max_by(F.struct(*value), "batch_id").alias("r"))
+    mean = F.when(F.col("r.scored") > 0, F.col("r.total") / F.col("r.scored"))
+    return latest.where("r.posts > 0").select("category", F.date_from_unix_date("day").alias("day"), "r.posts", "r.instances", mean.alias("toxicity"))
+
+
 # ----------------------------------------------------------------------------------------------
 # Score propagation within exact-duplicate groups
 

@@ -88,21 +88,35 @@ def _jaccard(a, b):
     return len(a & b) / len(a | b)
 
 
-def test_near_duplicate_pairs_against_brute_force(spark, sf001):
+@pytest.mark.parametrize("threshold", [0.5, 0.7, 0.9])
+def test_near_duplicate_pairs_match_brute_force(spark, sf001, threshold):
     sigs = jobs.preprocess_posts(common.ingested(spark, sf001), fraction=1.0)
-    groups = dedup.exact_duplicate_groups(sigs).cache()
-    texts = dedup.distinct_texts(groups).cache()
-    got = {(r.id_a, r.id_b): r.jaccard for r in dedup.near_duplicate_pairs(texts, 0.9).collect()}
+    texts = dedup.distinct_texts(dedup.exact_duplicate_groups(sigs)).cache()
+    got = {(r.id_a, r.id_b): r.jaccard for r in dedup.near_duplicate_pairs(texts, threshold).collect()}
     toks = {r.rep_id: set(r.tokens) for r in texts.collect()}
-    want = {}
-    for a, b in itertools.combinations(sorted(toks), 2):
-        j = _jaccard(toks[a], toks[b])
-        if j >= 0.9:
-            want[(a, b)] = j
-    assert set(got) <= set(want)
-    assert len(set(got) & set(want)) >= 0.99 * len(want)
-    for k, v in got.items():
-        assert v == pytest.approx(want[k])
+    want = {(a, b): _jaccard(toks[a], toks[b]) for a, b in itertools.combinations(sorted(toks), 2)}
+    assert got == pytest.approx({k: v for k, v in want.items() if v >= threshold})
+
+
+def test_candidates_expand_to_all_pairs_sharing_a_bucket(spark, sf001):
+    sigs = jobs.preprocess_posts(common.ingested(spark, sf001), fraction=1.0).cache()
+    index = dedup.build_lsh_index(sigs)
+    members = {}
+    for r in index.table.collect():
+        members.setdefault((r.band, r.bucket), set()).add(r._id)
+    want = {(a, b) for ids in members.values() for a in ids for b in ids}
+    got = dedup.query_lsh_index(sigs, index).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    probe = sigs.limit(1)
+    own = probe.first()._id
+    assert {tuple(r) for r in dedup.query_lsh_index(probe, index).collect()} == {p for p in want if p[0] == own}
+
+
+def test_candidate_classes_stay_linear_in_copies(spark):
+    copies = spark.range(20000).select(F.format_string("h%05d", "id").alias("_id"), F.lit("same words here").alias("plaintext"))
+    sigs = minhash_signatures(copies)
+    found = dedup.candidate_classes(sigs, dedup.build_lsh_index(sigs))
+    assert (found.pairs.count(), found.posts.count(), found.probes.count()) == (1, 20000, 20000)
 
 
 def test_connected_components_against_union_find(spark):

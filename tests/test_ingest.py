@@ -95,52 +95,69 @@ def test_subsample_exact_quota_per_day(spark):
 
 
 class _FakeIndex:
-    """An in-process stand-in for a search server: two slices of made-up hits, paged two at a
-    time, throttling the first request of each slice once."""
+    """An in-process stand-in for a search server with two slices of made-up hits. The first answer to each kind of
+    request of a slice is lost on its way, after the server has worked on it."""
 
     def __init__(self):
-        self.calls = []
-        self.throttled = set()
-        self.docs = {0: [{"_id": f"a{i}", "_source": {"content": f"<p>post {i}</p>", "crawled_from_instance": "h.example", "created_at": "2024-05-01T00:00:00Z"}} for i in range(3)],
-                     1: [{"_id": "b0", "_source": {"content": "x", "is_local": True}}]}
+        self.calls, self.lost = [], set()
+        hit = {"content": "<p>hi</p>", "crawled_from_instance": "h.example", "created_at": "2024-05-01T00:00:00Z"}
+        self.docs = {0: [{"_id": f"a{i}", "_source": hit, "sort": [10 * i]} for i in range(5)], 1: [{"_id": "b0", "_source": {"content": "x"}, "sort": [3]}]}
 
     def __call__(self, url, body, headers):
         self.calls.append((url, body, headers))
-        if body is None:
-            return 200, {}
-        if "slice" in body:
-            s = body["slice"]["id"]
-            if s not in self.throttled:
-                self.throttled.add(s)
-                return 429, {}
-            return 200, {"_scroll_id": f"{s}:2", "hits": {"hits": self.docs[s][:2]}}
-        s, pos = map(int, body["scroll_id"].split(":"))
-        return 200, {"_scroll_id": f"{s}:{pos + 2}", "hits": {"hits": self.docs[s][pos : pos + 2]}}
-
-
-def test_search_index_slices_auth_retries_and_query():
+        if "_pit" in url:
+            return 200, {"id": "pit-0"}
+        own, after = body["slice"]["id"], body.get("search_after", [-1])[0]
+        if (own, after) not in self.lost:
+            self.lost.add((own, after))
+            if own:
+                return 200, {"timed_out": True, "hits": {"hits": []}}
+            raise OSError("connection reset")
+        hits = [h for h in self.docs[own] if h["sort"][0] > after]
+        return 200, {"pit_id": f"pit-{len(self.calls)}", "hits": {"hits": hits[: body["size"]]}}
+
+
+def test_search_index_finds_every_hit_once_though_answers_are_lost():
     import json
 
-    from pyspark.sql.datasource import InputPartition
-
     from fedtox.sources import search_index as si
 
     fake = _FakeIndex()
     q = si.study_query(["h.example"])
     opts = {"hosts": "http://es.invalid:9200", "index": "posts-*", "query": json.dumps(q), "user": "u", "password": "p", "slices": "2", "page_size": "2"}
     reader = si._SliceReader(opts, transport=fake, sleep=lambda s: None)
-    rows = [r for p in reader.partitions() for r in reader.read(p)]
-    assert len(reader.partitions()) == 2 and isinstance(reader.partitions()[0], InputPartition)
-    assert sorted(r[0] for r in rows) == ["a0", "a1", "a2", "b0"]
+    slices = reader.partitions()
+    rows = [r for p in slices for r in reader.read(p)]
+    assert sorted(r[0] for r in rows) == ["a0", "a1", "a2", "a3", "a4", "b0"]
+    assert [r[0] for r in reader.read(slices[0])] == ["a0", "a1", "a2", "a3", "a4"]  # a repeated task
     assert all(len(r) == len(si.RAW_COLUMNS) for r in rows)
-    first = [c for c in fake.calls if c[1] and "slice" in c[1]]
-    assert len(first) == 4  # two slices, each throttled once and retried
     assert all(c[2]["Authorization"].startswith("Basic ") for c in fake.calls)
-    sent = first[-1][1]["query"]["bool"]
+    assert sum("_pit" in c[0] for c in fake.calls) == 1 and all("pit" in c[1] for c in fake.calls[1:])
+    sent = fake.calls[-1][1]["query"]["bool"]
     assert {"exists": {"field": "reblog.id"}} in sent["must_not"]
     assert sent["filter"][0]["range"]["created_at"] == {"gte": "2024-01-01T00:00:00", "lte": "2024-12-31T23:59:59"}
 
 
+def test_a_rerun_replaces_a_stage(spark, tmp_path):
+    from fedtox.sources import tables
+
+    path = f"{tmp_path}/posts"
+    tables.write_stage(spark.range(5), path)
+    tables.write_stage(spark.range(3), path)
+    assert spark.read.parquet(path).columns == ["id"] and spark.read.parquet(path).count() == 3
+    tables.write_stage(tables.read_stage(spark, path).where("id > 0"), path)  # a stage may read itself
+    failing = spark.range(9).select(F.raise_error(F.lit("stop")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        tables.write_stage(failing, path)
+    assert sorted(r.id for r in tables.read_stage(spark, path).collect()) == [1, 2]
+    (tmp_path / "begun" / "_temporary").mkdir(parents=True)
+    with pytest.raises(OSError, match="not finished"):
+        tables.read_stage(spark, f"{tmp_path}/begun")
+    (tmp_path / "other").mkdir()
+    with pytest.raises(FileExistsError):
+        tables.write_stage(spark.range(1), f"{tmp_path}/other")
+
+
 def test_search_request_gives_up_and_fails_fast():
     from fedtox.sources import search_index as si
 

@@ -124,3 +124,37 @@ def test_two_stream_jobs_resume_and_equal_bounded_results(spark, sf001, tmp_path
     want_p = dedup_plans.propagate_scores_exact(spark, sf001)
     assert got_p.count() == got_p.select("_id").distinct().count()
     assert _rounded(got_p.collect()) == _rounded(want_p.select(*got_p.columns).collect())
+
+
+def test_category_stream_moves_earlier_days_when_a_category_changes(spark, sf001, tmp_path):
+    from fedtox.plans import analysis
+    from fedtox.streaming import scores
+
+    src = tmp_path / "incoming"
+    src.mkdir()
+    blocklist, covenant = common.host_lists(spark, sf001)
+    home, host = (F.lower(F.trim(F.col(c))) for c in ("instance", "crawled_from_instance"))
+    contact = home.isin([r.host for r in blocklist.collect()]) & (home != host)
+    statuses = tables.read_statuses(spark, sf001).withColumn("late", F.coalesce(contact, F.lit(False)))
+    # Posts of blocklisted instances come last, so instances that they reach change their category then.
+    for name, rows in (("statuses-0", statuses.where("not late")), ("statuses-1", statuses.where("late"))):
+        rows.drop("late").coalesce(1).write.parquet(str(tmp_path / name))
+    responses = _split_table(spark, os.path.join(sf001, "model_outputs.parquet"), str(tmp_path / "mp"), 2)
+    hosts, base = tables.read_crawl_list(spark, sf001), str(tmp_path / "tables")
+
+    def arrive(name, file):
+        os.link(file, str(src / f"{name}.parquet"))
+        scores.run_category_daily_toxicity(spark, str(src), hosts, (blocklist, covenant), base, str(tmp_path / "ck"))
+
+    def part(name):
+        return next(str(f) for f in (tmp_path / name).iterdir() if f.suffix == ".parquet")
+
+    arrive("model_outputs-0", responses[0])
+    arrive("statuses-0", part("statuses-0"))
+    arrive("model_outputs-1", responses[1])
+    before = scores.read_category_daily_toxicity(spark, base)
+    assert before.where("category = 'communicating'").count() == 0 < before.count()
+    arrive("statuses-1", part("statuses-1"))
+    got, want = scores.read_category_daily_toxicity(spark, base), analysis.category_daily_toxicity(spark, sf001)
+    assert want.where("category = 'communicating'").count() > 0
+    assert _rounded(got.collect()) == _rounded(want.select(*got.columns).collect())

@@ -1,10 +1,12 @@
 """Text extraction, white space, truncation and timestamp parsing on hand-built rows."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from fedtox.functions.html import plain_text
 from fedtox.functions.text import collapse_ws, html_to_text, is_blank, strip_ws, token_set
 from fedtox.functions.timeparse import parse_iso_utc
 from fedtox.operators.text import truncate_for_request
@@ -83,3 +85,37 @@ def test_parse_iso_utc(spark):
     got = {r.i: r.t for r in df.select("i", parse_iso_utc(F.col("s")).alias("t")).collect()}
     for i, (_, want) in enumerate(cases):
         assert got[i] == want, cases[i]
+
+
+HTML_TEXTS = [
+    # Elements that end where the next one begins, or with the one around them.
+    ('<p class="ad">buy<p>kept</p> more', "kept more"),
+    ('<ul><li class="ad">buy<li>kept</ul>after', "kept after"),
+    ('<ul><li>a<ul><li class="ad">b</ul>c<li>d</ul>', "a c d"),
+    ('<table><tr><td class="ad">x<td>y<tr><td>z</table>t', "y z t"),
+    ("<dl><dt class=ad>a<dd>b</dl>c", "b c"),
+    ('<div><span class="ad">x</div>y', "y"),
+    ('<span class="ad"><div>x</span>y</div>z</span>w', "w"),
+    ("<head><title>t</title><p>hi", "hi"),
+    ("<p>x<b>y</p>z</b>w", "xy zw"),
+    # Signs that open nothing, and what takes the rest of the page.
+    ("a < b &amp;lt; 3<4", "a < b &lt; 3<4"),
+    ("a<!-- b -->c<!--d", "a c"),
+    ('<a title="x>y">l</a>m <a href="', "lm"),
+    ("<SCRIPT>'</p>' </scripts></Script >ok", "ok"),
+]
+
+
+@pytest.mark.parametrize(("html", "text"), HTML_TEXTS)
+def test_html_elements_end_where_html_says(html, text):
+    assert plain_text(html) == text
+
+
+@pytest.mark.parametrize("part", ["<!--", "<a ", "<div>", "<b>", "<p><b>", "</i>", "<a b='", "<script>", "<", "<table><td>", "&#", "<i><div><b></i>"])
+def test_broken_pages_are_read_in_linear_time(part):
+    def seconds(size):
+        began = time.process_time()
+        plain_text(part * (size // len(part)))
+        return time.process_time() - began
+
+    assert seconds(200_000) < 5
