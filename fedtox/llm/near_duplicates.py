@@ -144,6 +144,7 @@ def _alike_by_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Within each node, link the members whose tokens agree often enough."""
     out: list[tuple[int, int]] = []
     for node in runs_of(batches, "node"):
+        node = node.sort_by("id")  # links start at the smallest id, which the nodes of a large group have in common
         ids = node["id"].to_numpy()
         tokens = node["tokens"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         out += [(ids[a], ids[b]) for a, b in _linked(len(ids), lambda i, rest, t=tokens: (t[rest] == t[i]).sum(axis=1) >= LEAST_EQUAL)]
@@ -160,6 +161,7 @@ def _alike_by_sets(similarity: float):
         """Within each node, link the members whose full sets are similar enough."""
         out: list[tuple[int, int]] = []
         for node in runs_of(batches, "node"):
+            node = node.sort_by("id")
             ids, sets = node["id"].to_numpy(), node["set"].combine_chunks()
             sizes = np.diff(sets.offsets.to_numpy())
             values, column, count = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
@@ -196,6 +198,16 @@ def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return rows_maybe_in(docs, ids, "id").join(ids, "id", "left_semi").select("id", shingle_sets(words)("text").alias("set"))
 
 
+def _lean(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same documents, each from a smaller id ``src`` to a larger one ``dst``.
+
+    Of all smaller ids that a document is linked with, the others are linked with the smallest instead. There is at
+    most one of them for each node that the document was in, and a large group shares few of them.
+    """
+    near = links.groupBy("dst").agg(F.min("src").alias("src"), F.collect_set("src").alias("others"))
+    return near.select("src", F.explode(F.concat(F.array("dst"), F.array_remove("others", F.col("src")))).alias("dst")).distinct()
+
+
 def _components(edges: DataFrame) -> DataFrame:
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     return connected_components(edges, nodes).withColumnRenamed("node", "id")
@@ -251,8 +263,8 @@ def near_duplicate_groups(
 
     # Groups by the tokens alone hold every pair that the full sets can link, and more.
     edges = "src bigint, dst bigint"
-    likely = leaves.join(tokens, "id").repartition("node").sortWithinPartitions("node").mapInArrow(_alike_by_tokens, edges).distinct()
-    likely = work.keep(_components(work.keep(likely, "likely")), "likely-groups")
+    likely = leaves.join(tokens, "id").repartition("node").sortWithinPartitions("node").mapInArrow(_alike_by_tokens, edges)
+    likely = work.keep(_components(work.keep(_lean(likely), "likely")), "likely-groups")
     sized = work.keep(likely.groupBy("component").agg(F.count("*").alias("n")), "sizes")
     likely = work.keep(likely.join(sized, "component"), "likely-members")
     # A group is confirmed as a whole if it is small, otherwise leaf by leaf.
@@ -262,7 +274,7 @@ def near_duplicate_groups(
     full = work.keep(_full_sets(docs, likely.select("id").distinct(), words), "full-sets")
     confirmed = members.join(full, "id").repartition("node").sortWithinPartitions("node").mapInArrow(_alike_by_sets(similarity), edges)
     confirmed = confirmed.unionByName(links.select(F.least("id", "pivot").alias("src"), F.greatest("id", "pivot").alias("dst")))
-    groups = _components(work.keep(confirmed.distinct(), "links"))
+    groups = _components(work.keep(_lean(confirmed), "links"))
 
     named = work.keep(sets.select("id", *digest).join(groups, "id", "left").select(*digest, F.coalesce("component", "id").alias("component")), "components")
     return (
