@@ -121,6 +121,13 @@ class Passages:
     passage: np.ndarray  # rises
     term: np.ndarray
 
+    def only(self, keep: np.ndarray) -> Passages:
+        """Some of the passages, numbered from 0."""
+        place = np.full(len(self.table), -1)
+        place[keep] = np.arange(len(keep))
+        own = place[self.passage] >= 0
+        return Passages(self.first, self.common, self.table[keep], place[self.passage[own]], self.term[own])
+
     def times(self, rows: np.ndarray) -> np.ndarray:
         """For each passage, the sum of the rows of its terms."""
         return self.table @ rows[self.common] + _sums(rows[self.term], self.passage, len(self.table))
@@ -237,7 +244,9 @@ def _leaks(model: LeakModel, block: Block, least_cosine: float, least_words: flo
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     cosine = vectors @ model.near.T
     # A passage inside an item holds a good part of its words; most chance neighbours hold hardly any.
-    likely, part = np.nonzero((cosine >= least_cosine) & (passages.times(model.held.T) >= LEAST_HELD))
+    close = np.flatnonzero((cosine >= least_cosine).any(axis=1))
+    likely, part = np.nonzero((cosine[close] >= least_cosine) & (passages.only(close).times(model.held.T) >= LEAST_HELD))
+    likely = close[likely]
     hashes, edge, best = block.word_hashes, block.word_starts, {}
     for k, p in zip(likely, part, strict=True):
         i = model.item_of[p]
