@@ -35,7 +35,8 @@ def write_stage(df: DataFrame, path: str) -> None:
 
     The run is written beside the stage, under a name that no reader of the folder above looks at, and takes its
     place by a rename once it is finished. So readers find one whole run, also if a run fails on the way, and
-    ``df`` may read the stage itself. The earlier run is put aside as ``_<stage>.until-<time>``, never deleted.
+    ``df`` may read the stage itself. The earlier run is put aside as ``_<stage>.until-<time>``, never deleted; whoever
+    has begun to read it has to read the stage anew.
     """
     parent, _, name = path.rstrip("/").rpartition("/")
     new = f"{parent}/_{name}.{uuid.uuid4().hex[:12]}"

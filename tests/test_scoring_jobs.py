@@ -73,11 +73,11 @@ def test_all_tasks_together_stay_under_the_rate_limit(spark):
 
 def test_a_rerun_takes_the_place_of_a_stage(spark, sf001, tmp_path):
     folder = str(tmp_path)
-    first = corpus.ingest_posts(spark, sf001, folder)
+    first = corpus.ingest_posts(spark, sf001, folder).count()
     corpus.ingest_posts(spark, sf001, folder)
     stage = tables.read_stage(spark, f"{folder}/posts")
-    assert stage.count() == stage.select("_id").distinct().count() == first.count() == common.ingested(spark, sf001).count()
-    assert "run" not in stage.columns
+    assert stage.count() == stage.select("_id").distinct().count() == first == common.ingested(spark, sf001).count()
+    assert sorted(spark.read.parquet(f"{folder}/posts").collect()) == sorted(stage.collect())
 
 
 def test_deduplication_reads_an_index_that_another_job_stored(spark, sf001, tmp_path):
