@@ -105,7 +105,8 @@ class Aligner:
 
     def _tokens(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each tokenizer the ids of all words, the word of each id and its reported end in it, space included."""
-        encoded = self.a.encode_batch([" " + w for w in words], add_special_tokens=False)
+        # One at a time, since a batch starts threads of its own on cores that other tasks use.
+        encoded = [self.a.encode(" " + w, add_special_tokens=False) for w in words]
         yield self._flat([(e.ids, [end for _, end in e.offsets]) for e in encoded])
         del encoded
         # The piece model adds the space itself, but not to nothing: a space at the end of a text is a piece.
