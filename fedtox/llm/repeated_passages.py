@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fedtox.llm.textblocks import Block, blocks, mixed
-from fedtox.llm.work import Work
+from fedtox.llm.work import Work, rows_maybe_in
 
 SHARD_WORDS = 200_000  # words of an automaton, unless the passages of one anchor are more
 CROWDED = 10_000  # an anchor of this many documents is split into its windows
@@ -294,8 +294,10 @@ def without_windows(window: int = 13):
 def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_words, n_removed, kept)`` for every row: its text without the passages of ``window`` words or more
     that a document with a smaller id holds too. Rows without an id lose nothing; see ``repeated_windows``."""
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    runs = repeated_windows(docs, window, id_col, text_col).select(F.col(id_col).alias("_of"), "runs")
-    # The runs grow with the corpus, so they are never broadcast, however few there are.
-    found = rows.join(runs.hint("merge"), F.col("_id") == F.col("_of"), "left")
-    return found.select(F.col("_id").alias(id_col), without_windows(window)("_text", "runs").alias("cut")).select(id_col, "cut.*")
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(id_col).cast("long").alias("_key"), F.col(text_col).alias("_text"))
+    runs = repeated_windows(docs, window, id_col, text_col).select(F.col(id_col).alias("_key"), "runs")
+    runs = Work(docs.sparkSession, "repeated-passages").keep(runs, "runs")
+    # Only texts that lose something are shuffled. The runs grow with the corpus, so they are never broadcast.
+    changed = rows_maybe_in(rows, runs.select("_key"), "_key").join(runs.hint("merge"), "_key", "left").select("_id", "_text", "runs")
+    others = rows_maybe_in(rows, runs.select("_key"), "_key", "left_anti").select("_id", "_text", F.lit(None).cast(runs.schema["runs"].dataType).alias("runs"))
+    return changed.unionByName(others).select(F.col("_id").alias(id_col), without_windows(window)("_text", "runs").alias("cut")).select(id_col, "cut.*")

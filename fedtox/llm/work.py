@@ -33,8 +33,8 @@ class Work:
 FILTER_WORDS = 1 << 18
 
 
-def rows_maybe_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The rows of ``df`` whose ``column`` is in ``ids``, and perhaps a few others.
+def rows_maybe_in(df: DataFrame, ids: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in ``ids``, and perhaps a few others; with ``left_anti``, all the rest.
 
     A one-hash Bloom filter: 2^18 words of 64 bits at most, so it can be broadcast whatever the
     number of ids, and ``df`` is not shuffled. A fuller filter lets more rows pass, never fewer.
@@ -45,7 +45,7 @@ def rows_maybe_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(slot, 32), F.lit(64)).cast("int"))).alias("_bits")
     )
     hit = F.call_function("getbit", F.col("_bits"), F.pmod(F.shiftright(F.xxhash64(df[column]), 32), F.lit(64)).cast("int")) == 1
-    return df.join(F.broadcast(bits), (F.pmod(F.xxhash64(df[column]), F.lit(FILTER_WORDS)) == F.col("_word")) & hit, "left_semi")
+    return df.join(F.broadcast(bits), (F.pmod(F.xxhash64(df[column]), F.lit(FILTER_WORDS)) == F.col("_word")) & hit, how)
 
 
 def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
