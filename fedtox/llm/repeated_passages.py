@@ -253,7 +253,7 @@ def repeated_windows(docs: DataFrame, window: int = 13, id_col: str = "doc_id",
     anchors = docs.mapInArrow(_anchors(window), "anchor bigint, low bigint, high bigint, n bigint")
     filters = spark.sparkContext.broadcast(_filters(anchors))
     found = docs.mapInArrow(_shared_passages(window, filters), "anchor bigint, digest bigint, id bigint, at int, words binary, low bigint, high bigint")
-    found = work.keep(found, "passages")
+    found = work.keep(found, "passages", "zstd")  # neighbouring passages share most of their words
 
     # Each block of texts sends a passage once, so one that stands in a third of all documents is no burden.
     key = ["anchor", "digest"]

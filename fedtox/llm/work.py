@@ -23,10 +23,10 @@ class Work:
     def __init__(self, spark: SparkSession, job: str):
         self.spark, self.path, self.n = spark, run_dir(spark, job), 0
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
         self.n += 1
         path = f"{self.path}/{self.n:03d}-{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
