@@ -6,11 +6,15 @@ smallest article or section that holds most of the marked text is the content, w
 around it as long as that is mostly running text too; all its lines are kept, so short paragraphs
 stay. Elements that say they are something else are left out, unless only their name says so and
 nearly all of the page's text is in them.
+
+A page is read in linear time, whatever it leaves open: a tag or comment that never ends takes the
+rest of the page, as in browsers.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,6 +38,7 @@ ASIDE_ROLES = frozenset("navigation banner complementary contentinfo search dial
 ARTICLE = frozenset(("article", "main"))
 SECTIONS = frozenset("html body div section td center".split())  # what may hold an article on pages that do not name it
 MAIN_SHARE = 0.7  # of the marked text, that an article must hold
+DEPTH = 512  # of nested sections; deeper ones count as part of the last one, as browsers hold it
 RUNNING = 10  # characters a tag that make a line running text, also beside a much longer one
 
 
@@ -58,7 +63,9 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []  # tag, number of the element, whether it is left out, named asides
+        # Tag, whether it is left out, the named asides around it and the sections around it, itself included.
+        self.open: list[tuple[str, bool, tuple[int, ...], tuple[tuple[bool, int], ...]]] = []
+        self.n_open: Counter[str] = Counter()
         self.lines: list[tuple[str, int, tuple[tuple[bool, int], ...], tuple[int, ...]]] = []
         self.text: list[str] = []
         self.tags = self.elements = 0
@@ -66,16 +73,31 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple((t in ARTICLE, n) for t, n, *_ in self.open if t in ARTICLE or t in SECTIONS), self.named()))
+            self.lines.append((text, self.tags, self.sections(), self.named()))
             self.tags = 0
         self.text = []
 
     def left_out(self) -> bool:
-        return bool(self.open) and self.open[-1][2]
+        return bool(self.open) and self.open[-1][1]
 
     def named(self) -> tuple[int, ...]:
+        return self.open[-1][2] if self.open else ()
+
+    def sections(self) -> tuple[tuple[bool, int], ...]:
         return self.open[-1][3] if self.open else ()
 
+    def parse_starttag(self, i: int) -> int:
+        end = super().parse_starttag(i)
+        return len(self.rawdata) if end < 0 and self.rawdata.find(">", i) < 0 else end
+
+    def parse_html_declaration(self, i: int) -> int:
+        end = super().parse_html_declaration(i)
+        return len(self.rawdata) if end < 0 and self.rawdata.find(">", i) < 0 else end
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag not in INLINE:
@@ -86,15 +108,18 @@ class _Lines(HTMLParser):
             return
         if tag in ARTICLE or tag == "body":  # what was left open before does not reach into it
             while self.left_out() or self.named():
-                self.open.pop()
+                self.n_open[self.open.pop()[0]] -= 1
         if tag in ("p", "li") and any(t == tag for t, *_ in self.open[-3:]):
             self.close_element(tag)
         self.elements += 1
         given = dict(attrs)
-        left_out, named = self.left_out() or _is_aside(tag, given), self.named()
+        left_out, named, sections = self.left_out() or _is_aside(tag, given), self.named(), self.sections()
         if not left_out and _is_named_aside(tag, given):
-            left_out, named = tag in INLINE, named if tag in INLINE else (*named, self.elements)
-        self.open.append((tag, self.elements, left_out, named))
+            left_out, named = tag in INLINE, named if tag in INLINE or len(named) >= DEPTH else (*named, self.elements)
+        if (tag in ARTICLE or tag in SECTIONS) and len(sections) < DEPTH:
+            sections = (*sections, (tag in ARTICLE, self.elements))
+        self.open.append((tag, left_out, named, sections))
+        self.n_open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -108,10 +133,10 @@ class _Lines(HTMLParser):
         self.close_element(tag)
 
     def close_element(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                return
+        closed = None if self.n_open[tag] else tag
+        while closed != tag:
+            closed = self.open.pop()[0]
+            self.n_open[closed] -= 1
 
     def handle_data(self, data: str) -> None:
         if not self.left_out():
@@ -148,10 +173,16 @@ def _with_surroundings(article: tuple[bool, int], lines: list, running: np.ndarr
         named = ([e for e in inside if e[0]] for (_, _, inside), runs in zip(lines, running, strict=True) if runs and article not in inside)
         return {article, *(elements[-1] for elements in named if elements)}
     around = next(inside for _, _, inside in lines if article in inside)
-    for outer in reversed(around[: around.index(article)]):
-        added = [(len(text), runs) for (text, _, inside), runs in zip(lines, running, strict=True) if outer in inside and article not in inside]
-        if added and 2 * sum(n for n, runs in added if runs) >= sum(n for n, _ in added):
-            article = outer
+    sizes: dict[tuple[tuple[bool, int], ...], tuple[int, int]] = {}  # characters, and those of running text
+    for (text, _, inside), runs in zip(lines, running.tolist(), strict=True):
+        n, n_running = sizes.get(inside, (0, 0))
+        sizes[inside] = n + len(text), n_running + len(text) * runs
+    own = at = around.index(article)
+    while at:
+        at -= 1  # an element has the same place in the sections of all lines in it
+        added = [size for inside, size in sizes.items() if inside[at : at + 1] == around[at : at + 1] and inside[own : own + 1] != around[own : own + 1]]
+        if added and 2 * sum(runs for _, runs in added) >= sum(n for n, _ in added):
+            article, own = around[at], at
     return {article}
 
 
@@ -177,8 +208,11 @@ def main_text(html: str | None) -> str:
     own = length / np.array([1 + tags for _, tags, _ in lines])
     ratio = _smoothed(own)
     marked = length * (ratio >= 0.5 * ratio.mean())
+    within: dict[tuple[tuple[bool, int], ...], float] = {}
+    for weight, (_, _, inside) in zip(marked.tolist(), lines, strict=True):
+        within[inside] = within.get(inside, 0) + weight
     held: dict[tuple[bool, int], float] = {}
-    for weight, (_, _, inside) in zip(marked, lines, strict=True):
+    for inside, weight in within.items():
         for element in inside:
             held[element] = held.get(element, 0) + weight
     # A named article comes first. Elements are numbered as they open, so the last one that holds enough is the smallest.
