@@ -32,7 +32,7 @@ _DIGIT = "|".join(DIGITS)
 NOT_HOSTS = frozenset("the a an this that these those each every".split())  # "at the dot" is no address
 REWRITE = re.compile(
     r"(?P<glyph>[Ͱ-ԯ！-～])"
-    r"|(?P<sign>\s*[(\[{<]\s*(?P<boxed>at|dot|punkt|punto|point|arroba)\s*[)\]}>]\s*)"
+    r"|(?P<sign>[(\[{<]\s*(?P<boxed>at|dot|punkt|punto|point|arroba)\s*[)\]}>]\s*)"
     rf"|\b(?P<digit>{_DIGIT})\b(?:[ -]+(?=(?:{_DIGIT})\b))?"
     r"|(?P<plus>\bplus[ -]+(?=(?:zero|one|two|three|four|five|six|seven|eight|nine|[0-9])))"
     r"|(?P<plain>(?<=[\w]) (?P<word>at|dot) (?=\w))",
@@ -81,6 +81,7 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     parts: list[tuple[int, int, int, int]] = []
     done = size = 0
     for m in REWRITE.finditer(text):
+        start = m.start()
         if m["glyph"]:
             new = LOOKALIKES.get(m["glyph"]) or unicodedata.normalize("NFKC", m["glyph"])
             if new == m["glyph"]:
@@ -91,9 +92,11 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
             new = "+"
         else:
             new = "@" if (m["boxed"] or m["word"]).lower() in ("at", "arroba") else "."
-        out += [text[done : m.start()], new]
-        size += m.start() - done
-        parts.append((size, size + len(new), m.start(), m.end()))
+            while m["sign"] and start > done and text[start - 1].isspace():
+                start -= 1
+        out += [text[done:start], new]
+        size += start - done
+        parts.append((size, size + len(new), start, m.end()))
         size += len(new)
         done = m.end()
     return "".join([*out, text[done:]]), parts
