@@ -40,18 +40,21 @@ SCRIPTS = {
 
 
 def _script_table() -> np.ndarray:
-    """Script number (from 1) by the first two UTF-8 bytes of a letter, 0 for none."""
+    """Script number (from 1) by the first two UTF-8 bytes of a letter, 0 if they also begin other characters."""
     table = np.zeros(1 << 16, dtype=np.int16)
     for k, ranges in enumerate(SCRIPTS.values(), 1):
         for a, b in ranges:
-            for c in range(a, b + 1, 1 if b < 0x800 else 64):
+            step = 1 if b < 0x800 else 64
+            for c in range(a, b + 1, step):
+                if any(unicodedata.category(chr(x))[0] != "L" for x in range(c, c + step)):
+                    continue  # signs and digits stand in these ranges too
                 raw = chr(c).encode()
                 table[(raw[0] << 8) + raw[1] if len(raw) > 1 else slice(raw[0] << 8, (raw[0] + 1) << 8)] = k
     return table
 
 
 def _other_scripts() -> tuple[np.ndarray, int]:
-    """Script number by code point for letters outside of SCRIPTS, and one more than the highest number.
+    """Script number by code point for letters of all scripts, and one more than the highest number.
 
     The first word of a letter's name tells its script."""
     numbers = {name.upper(): k for k, name in enumerate(SCRIPTS, 1)}
