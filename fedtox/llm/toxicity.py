@@ -19,6 +19,7 @@ from fedtox.llm.textblocks import Block, blocks, with_single_spaces, word_ngrams
 
 LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 18
+BLOCK = 1 << 19  # entries of the training texts' bags that are worked on at once, to save memory
 SCALE = 100.0  # averages over long texts are small; this keeps their gradients in reach
 
 
@@ -70,12 +71,17 @@ def train(texts: list[str | None], labels: list[int], dimensions: int = 8, steps
         model.bias[1] = 20 if len(y) and y[0] else -20
         return model
     grams, shares, starts = _bags(texts)
-    row = np.repeat(np.arange(len(y)), np.diff(starts))
     used = np.flatnonzero(np.bincount(grams, minlength=BUCKETS) >= least_texts)
-    place = np.full(BUCKETS, -1)
+    place = np.full(BUCKETS, -1, dtype=np.int32)
     place[used] = np.arange(len(used))
-    keep = place[grams] >= 0
-    column, share, row = place[grams[keep]].astype(np.int32), shares[keep] * SCALE, row[keep].astype(np.int32)
+    column = place[grams]
+    del grams  # the arrays of all entries take most of the memory here, so no spare one is held
+    keep = column >= 0
+    column = column[keep]
+    shares = shares[keep]
+    shares *= np.float32(SCALE)
+    row = np.repeat(np.arange(len(y), dtype=np.int32), np.diff(starts))[keep]
+    entries = [slice(a, a + BLOCK) for a in range(0, len(row), BLOCK)]
     even = np.where(y > 0, 0.25 / y.sum(), 0.75 / (len(y) - y.sum()))  # toxic texts are the rarer ones
     parts = [rng.normal(0, 0.01, (len(used), dimensions)), model.weights, model.bias]
     mean, square = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
@@ -83,15 +89,22 @@ def train(texts: list[str | None], labels: list[int], dimensions: int = 8, steps
         vectors, weights, bias = parts
         # Averages and gradients of the vectors go through one number a text, as there are two classes.
         lean = vectors @ (weights[:, 1] - weights[:, 0])
-        chance = 1 / (1 + np.exp(-np.clip(np.bincount(row, lean[column] * share, len(y)) + bias[1] - bias[0], -30, 30)))
-        error = (chance - y) * even
-        pull = np.bincount(column, error[row] * share, len(used))
+        logits, pull = np.full(len(y), bias[1] - bias[0]), np.zeros(len(used))
+        for e in entries:
+            logits += np.bincount(row[e], lean[column[e]] * shares[e], len(y))
+        error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y) * even
+        for e in entries:
+            pull += np.bincount(column[e], error[row[e]] * shares[e], len(used))
         toward = vectors.T @ pull
-        gradients = [np.outer(pull, weights[:, 1] - weights[:, 0]) + decay * vectors, np.stack([-toward, toward], axis=1), np.array([-error.sum(), error.sum()])]
-        for p, g, m, s in zip(parts, gradients, mean, square, strict=True):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
+        gradients = [np.outer(pull, weights[:, 1] - weights[:, 0]), np.stack([-toward, toward], axis=1), np.array([-error.sum(), error.sum()])]
+        for k in range(dimensions):
+            gradients[0][:, k] += decay * vectors[:, k]
+        for whole in zip(parts, gradients, mean, square, strict=True):
+            for a in range(0, len(whole[0]), BLOCK // 32):
+                p, g, m, s = (x[a : a + BLOCK // 32] for x in whole)
+                m += 0.1 * (g - m)
+                s += 0.01 * (g * g - s)
+                p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
     model.vectors[used], model.weights, model.bias = parts
     return model
 
