@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fedtox.operators import dedup, filters, language, scoring
+from fedtox.operators import dedup, filters, language, score_log, scoring
 from fedtox.plans import common, jobs
 from fedtox.plans import dedup as dedup_plans
 from fedtox.plans.sqlparts import scores_cte
@@ -138,6 +138,26 @@ def score_corpus_direct(spark: SparkSession, data_dir: str, model_name: str = "u
     return predict(posts, language_model(spark, data_dir), model_name, _model_for(spark, data_dir, model_name))
 
 
+def score_new_posts(spark: SparkSession, data_dir: str, folder: str | None = None, model: Any = None, parts: int = 1) -> DataFrame:
+    """Score the posts month by month, sending only texts to the model that no earlier month had.
+
+    The answers stay in ``folder``: a further run with it sends new texts only, and replaces each month's rows.
+    ``parts`` is the number of shares after which the answers of a month are stored.
+    """
+    folder = (folder or run_dir(spark, "new-posts")).rstrip("/")
+    posts = dedup.text_groups(jobs.posts_with_text(common.ingested(spark, data_dir)))
+    posts = common.stage(posts.select("_id", "plaintext", "text_key", F.trunc("created_at", "month").alias("batch")), "texts", folder)
+    label = F.try_element_at(F.col("predictions.label"), F.lit(1))
+    english = common.table(spark, data_dir, "language_outputs").where(label == f"__label__{language.ENGLISH}")
+    model = model or lexicon_model(spark, data_dir)
+    months = sorted(r["batch"] for r in posts.select("batch").distinct().collect())
+    scored = [
+        common.stage(score_log.score_batch(posts.where(F.col("batch") == month), english, model, f"{folder}/answers", parts), f"scores-{month:%Y-%m}", folder)
+        for month in months
+    ]
+    return functools.reduce(DataFrame.unionByName, scored or [score_log.score_batch(posts, english, model, f"{folder}/answers")])
+
+
 def upsert_scores(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch of canonical score rows into a table keyed by (``_id``, ``model``).
 

@@ -55,6 +55,11 @@ def _files(spark: SparkSession, path: str):
     return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, at = _files(spark, path)
+    return files.exists(at)
+
+
 def _rename(spark: SparkSession, old: str, new: str) -> None:
     files, at = _files(spark, old)
     if not files.rename(at, _files(spark, new)[1]):
