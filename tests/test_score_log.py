@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])  # tasks cannot impo
 
 
 class NotingModel:
-    """Notes every text that it is sent, and fails on texts with a given word."""
+    """Notes every text that it is sent, and fails on a given one."""
 
     def __init__(self, notes, refused=None):
         self.notes, self.refused = str(notes), refused
@@ -30,7 +30,7 @@ class NotingModel:
         return self
 
     def predict(self, texts):
-        if self.refused and any(self.refused in t for t in texts):
+        if self.refused in texts:
             raise RuntimeError("refused")
         for t in texts:
             (Path(self.notes) / uuid.uuid4().hex).write_text(t)
