@@ -5,10 +5,10 @@ other. Both jobs read the two file streams, union them into one stream and keep
 current with checkpointed, idempotent writes: a micro-batch replayed after a failure rewrites
 exactly what it wrote before.
 
-* ``run_daily_toxicity`` keeps per-post state (day, latest response) keyed by ``_id`` in
-  ``applyInPandasWithState`` and emits only *changes* of each post's contribution to its day.
-  Each micro-batch's changes, summed per day, land in their own partition of a delta table; the
-  daily means are the sum over partitions. The work per batch is proportional to the batch.
+* ``run_daily_toxicity`` keeps each post's day and latest response in a streaming aggregate keyed by
+  ``_id``, and a log of what each post adds to its day. Each micro-batch's *changes* to that, summed
+  per day, land in their own partition of a delta table; the daily means are the sum over
+  partitions. A later batch reads the log once, to find what its posts added before.
 * ``run_category_daily_toxicity`` keeps the same changes per crawled instance and day, and the
   instances that blocklisted ones have reached. When that puts an instance in another category, its
   earlier days leave the old category and join the new one.
@@ -20,20 +20,15 @@ exactly what it wrote before.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fedtox.functions.timeparse import utc_day
 from fedtox.operators import dedup, moderation
 from fedtox.operators.scoring import LABEL_MAPS, predictions_to_columns
 from fedtox.plans import jobs
 from fedtox.schemas import MODEL_OUTPUTS, SCORE_COLUMNS
-from fedtox.streaming.jobs import ROCKSDB, status_stream
-from fedtox.session import ensure_runtime_conf
+from fedtox.streaming.jobs import _prepare, status_stream
 
 # Buckets of the post and response logs; a micro-batch reads only the buckets it touches.
 LOG_BUCKETS = 64
@@ -41,11 +36,6 @@ LOG_BUCKETS = 64
 _N = len(SCORE_COLUMNS)
 
 
-def _prepare(spark: SparkSession) -> None:
-    ensure_runtime_conf(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
 def response_stream(spark: SparkSession, source_dir: str, model: str = "unbiased", glob: str = "*.parquet", max_files: int = 1000) -> DataFrame:
     """One model's responses as a stream: ``_id``, ``scored_at``, ``has_predictions`` and the seven
     canonical scores of each response row (not yet reduced to the latest per post)."""
@@ -67,72 +57,42 @@ def _empty_scores() -> list:
 # Daily mean toxicity
 
 
-_STATE_SCHEMA = (
-    "day int, host string, resp_at long, resp_pred boolean, "
-    + ", ".join(f"s{i} double" for i in range(_N))
-    + ", emitted boolean"
-)
-_DELTA_SCHEMA = "day int, host string, contact boolean, d_posts long, " + ", ".join(f"d_sum{i} double, d_cnt{i} long" for i in range(_N))
-
-
-def _contribution(day, scores) -> tuple:
-    sums = [0.0 if (s is None or pd.isna(s)) else float(s) for s in scores]
-    cnts = [0 if (s is None or pd.isna(s)) else 1 for s in scores]
-    return day, sums, cnts
-
-
-def _post_day_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per post: remember its day, crawled instance and latest response; emit the change of its daily contribution,
-    and once whether it is a contact."""
-    contact = False
-    if state.exists:
-        day, host, resp_at, resp_pred, *rest = state.get
-        scores, emitted = list(rest[:_N]), rest[_N]
-    else:
-        day, host, resp_at, resp_pred, scores, emitted = None, None, None, None, [None] * _N, False
-    old = _contribution(day, scores) if emitted else None
-    for pdf in batches:
-        posts = pdf[pdf["kind"] == "post"]
-        if day is None and len(posts):
-            day, host, contact = int(posts["day"].iloc[0]), posts["host"].iloc[0], bool(posts["contact"].iloc[0])
-        resps = pdf[pdf["kind"] == "resp"]
-        for row in resps.itertuples(index=False):
-            order = (int(row.scored_us), bool(row.has_predictions))
-            if resp_at is None or order > (resp_at, bool(resp_pred)):
-                resp_at, resp_pred = order
-                scores = [None if pd.isna(v) else float(v) for v in (getattr(row, c) for c in SCORE_COLUMNS)]
-    new = _contribution(day, scores) if (day is not None and resp_at is not None) else None
-    state.update((day, host, resp_at, resp_pred, *scores, emitted or new is not None))
-    if new is None or new == old:
-        if not contact:
-            return
-        new = old = (day, [0.0] * _N, [0] * _N)
-    d_posts = 1 if old is None else 0
-    _, old_sums, old_cnts = old if old is not None else (None, [0.0] * _N, [0] * _N)
-    row = {"day": day, "host": host, "contact": contact, "d_posts": d_posts}
-    for i in range(_N):
-        row[f"d_sum{i}"] = new[1][i] - old_sums[i]
-        row[f"d_cnt{i}"] = new[2][i] - old_cnts[i]
-    yield pd.DataFrame([row])
-
-
-def daily_toxicity_changes(posts: DataFrame, responses: DataFrame, contact: Column | None = None) -> DataFrame:
-    """Changes of each post's contribution to its day's and crawled instance's score sums, as posts and responses arrive.
-
-    A post for which ``contact`` holds is also reported when it arrives, scored or not.
-
-    ``posts`` are ingested posts (``_id``, ``created_at``); ``responses`` one model's response rows
-    (``response_stream``). A post counts once both it and a response have arrived; of several
-    responses the latest ``scored_at`` counts (one with predictions wins a tie).
+def posts_with_responses(posts: DataFrame, responses: DataFrame, contact: Column | None = None) -> DataFrame:
+    """Each post (``post``) with the scores of its latest response (``scores``), as both arrive; what is missing is null.
+
+    ``posts`` are ingested posts; ``responses`` one model's response rows (``response_stream``). Of several responses the
+    latest ``scored_at`` counts (one with predictions wins a tie). ``contact`` marks the posts that show a contact.
     """
-    p = posts.select("_id", F.lit("post").alias("kind"), F.unix_date(utc_day(F.col("created_at"))).alias("day"),
-                     F.col("crawled_from_instance").alias("host"), (F.lit(False) if contact is None else contact).alias("contact"),
-                     F.lit(None).cast("long").alias("scored_us"), F.lit(None).cast("boolean").alias("has_predictions"), *_empty_scores())
-    r = responses.select("_id", F.lit("resp").alias("kind"), F.lit(None).cast("int").alias("day"), F.lit(None).cast("string").alias("host"), F.lit(False).alias("contact"),
-                         F.unix_micros("scored_at").alias("scored_us"), "has_predictions", *SCORE_COLUMNS)
-    return p.unionByName(r).groupBy("_id").applyInPandasWithState(
-        _post_day_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    post = F.struct(F.unix_date(utc_day(F.col("created_at"))).alias("day"), F.col("crawled_from_instance").alias("host"),
+                    (F.lit(False) if contact is None else F.coalesce(contact, F.lit(False))).alias("contact"))
+    both = posts.select("_id", post.alias("post")).unionByName(
+        responses.select("_id", F.struct(*SCORE_COLUMNS).alias("scores"), F.struct("scored_at", "has_predictions").alias("at")), allowMissingColumns=True
     )
+    return both.groupBy("_id").agg(F.first("post", ignorenulls=True).alias("post"), F.max_by("scores", "at").alias("scores"))
+
+
+def contribution_changes(batch: DataFrame, log: str, batch_id: int) -> DataFrame:
+    """What the posts of a micro-batch (``posts_with_responses``) change in the sums of their days and crawled instances.
+
+    A post counts once both it and a response have arrived. The ``log`` holds what each post added when it last
+    changed: this batch's rows add to the sums, and the latest earlier row of the same posts is taken off.
+    """
+    spark = batch.sparkSession
+    now = batch.select("_id", "post.*", F.col("scores").isNotNull().alias("scored"), "scores").where("day is not null and (scored or contact)")
+    _write_batch_partition(now, log, batch_id)
+    rows = spark.read.parquet(log)
+    new = rows.where(F.col("batch_id") == batch_id)
+    earlier = rows.where((F.col("batch_id") < batch_id) & F.col("scored")).join(new.select("_id"), "_id", "left_semi")
+    old = earlier.groupBy("_id").agg(F.max_by(F.struct("day", "host", "scores"), "batch_id").alias("r"))
+    signed = new.select("day", "host", "contact", "scores", F.col("scored").cast("long").alias("d_posts")).unionByName(
+        old.select("r.*", F.lit(False).alias("contact"), F.lit(-1).cast("long").alias("d_posts"))
+    )
+    changes = []
+    for i, c in enumerate(SCORE_COLUMNS):
+        known = F.col(f"scores.{c}").isNotNull()
+        changes.append(F.when(known, F.col(f"scores.{c}") * F.col("d_posts")).otherwise(0.0).alias(f"d_sum{i}"))
+        changes.append(F.when(known, F.col("d_posts")).otherwise(0).alias(f"d_cnt{i}"))
+    return signed.select("day", "host", "contact", "d_posts", *changes)
 
 
 def _write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
@@ -147,14 +107,15 @@ def run_daily_toxicity(spark: SparkSession, source_dir: str, hosts: DataFrame, t
     same checkpoint to resume. Read the current daily means with ``read_daily_toxicity``."""
     _prepare(spark)
     posts = jobs.ingest_posts(status_stream(spark, source_dir, status_glob, max_files), hosts, distinct=False)
-    changes = daily_toxicity_changes(posts, response_stream(spark, source_dir, model, response_glob, max_files))
+    current = posts_with_responses(posts, response_stream(spark, source_dir, model, response_glob, max_files))
 
     def _write(batch: DataFrame, batch_id: int) -> None:
+        changes = contribution_changes(batch, f"{checkpoint}/contributions", batch_id)
         sums = [F.sum(f"d_sum{i}").alias(f"sum{i}") for i in range(_N)] + [F.sum(f"d_cnt{i}").alias(f"cnt{i}") for i in range(_N)]
-        _write_batch_partition(batch.groupBy("day").agg(F.sum("d_posts").alias("posts"), *sums), table, batch_id)
+        _write_batch_partition(changes.groupBy("day").agg(F.sum("d_posts").alias("posts"), *sums), table, batch_id)
 
     q = (
-        changes.writeStream.outputMode("append")
+        current.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_write)
         .trigger(availableNow=True)
@@ -224,11 +185,15 @@ def run_category_daily_toxicity(spark: SparkSession, source_dir: str, hosts: Dat
     home, host = (F.lower(F.trim(F.col(c))) for c in ("instance", "crawled_from_instance"))
     blocked = lists[0].select(F.col("host").alias("_blocked"))
     posts = posts.join(blocked, home == F.col("_blocked"), "left")
-    changes = daily_toxicity_changes(posts, response_stream(spark, source_dir, model, response_glob, max_files), F.col("_blocked").isNotNull() & (home != host))
+    current = posts_with_responses(posts, response_stream(spark, source_dir, model, response_glob, max_files), F.col("_blocked").isNotNull() & (home != host))
+
+    def _update(batch: DataFrame, batch_id: int) -> None:
+        update_category_days(spark, contribution_changes(batch, f"{checkpoint}/contributions", batch_id), lists, base, batch_id)
+
     q = (
-        changes.writeStream.outputMode("append")
+        current.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: update_category_days(spark, batch, lists, base, batch_id))
+        .foreachBatch(_update)
         .trigger(availableNow=True)
         .start()
     )
