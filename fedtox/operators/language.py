@@ -33,18 +33,29 @@ LANGUAGE_LABELS = {
 }
 ENGLISH = "eng_Latn"
 FEATURE_BITS = 16
-
-
-def hashed_grams(text: str | None, n: int = 3) -> np.ndarray:
-    """The feature number of each overlapping n-gram of the lower-cased words; none for blank text."""
-    words = (text or "").lower().split()
-    if not words:
-        return np.empty(0, np.int64)
-    codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    mixed = np.zeros(max(len(codes) - n + 1, 0), np.uint64)
-    for k in range(n):
-        mixed = (mixed ^ codes[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+GRAMS_AT_ONCE = 1 << 16
+
+
+def hashed_grams(texts: list[str | None], n: int = 3) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The feature number of each overlapping n-gram of the lower-cased words, and how many each text has; none for
+    blank text. They come in parts of about ``GRAMS_AT_ONCE``, in the order of the texts."""
+    held: list[str] = []
+    size = 0
+    for k, text in enumerate(texts, 1):
+        words = (text or "").lower().split()
+        held.append(f" {' '.join(words)} " if words else "")
+        size += len(held[-1])
+        if size < GRAMS_AT_ONCE and k < len(texts):
+            continue
+        codes = np.frombuffer("".join(held).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        mixed = np.zeros(max(len(codes) - n + 1, 0), np.uint64)
+        for i in range(n):
+            mixed = (mixed ^ codes[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+        counts = np.array([max(len(h) - n + 1, 0) for h in held])
+        start = np.cumsum([0, *map(len, held)])[:-1] - (np.cumsum(counts) - counts)
+        inside = np.repeat(start, counts) + np.arange(counts.sum())  # not those that run into the next text
+        yield (mixed[inside] >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), counts
+        held, size = [], 0
 
 
 class NgramLanguageModel:
@@ -61,15 +72,18 @@ class NgramLanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[list[tuple[str, float]]]:
         """The most probable language with its probability; nothing for blank texts."""
+        if not self.labels:
+            return [[] for _ in texts]
         out: list[list[tuple[str, float]]] = []
-        for text in texts:
-            grams = hashed_grams(text, self.n)
-            if not len(grams) or not self.labels:
-                out.append([])
-                continue
-            total = self.log_p[grams].sum(axis=0, dtype=np.float64)
-            best = int(total.argmax())
-            out.append([(self.labels[best], float(1 / np.exp(total - total[best]).sum()))])
+        for grams, counts in hashed_grams(texts, self.n):
+            used = np.flatnonzero(counts)
+            total = np.add.reduceat(self.log_p[grams], (np.cumsum(counts) - counts)[used], axis=0, dtype=np.float64) if len(used) else np.zeros((0, len(self.labels)))
+            best = total.argmax(axis=1)
+            share = 1 / np.exp(total - total[np.arange(len(used)), best][:, None]).sum(axis=1)
+            found: list[list[tuple[str, float]]] = [[] for _ in counts]
+            for k, label, score in zip(used.tolist(), best.tolist(), share.tolist(), strict=True):
+                found[k] = [(self.labels[label], score)]
+            out += found
         return out
 
 
@@ -94,7 +108,8 @@ def fit_language_model(
         for batch in batches:
             for lang, group in batch.groupby("lang")["text"]:
                 seen = counts.setdefault(lang, np.zeros(1 << FEATURE_BITS, np.int64))
-                seen += np.bincount(np.concatenate([hashed_grams(t, n) for t in group]), minlength=len(seen))
+                for grams, _ in hashed_grams(group.tolist(), n):
+                    seen += np.bincount(grams, minlength=len(seen))
         for lang, seen in counts.items():
             used = np.flatnonzero(seen)
             yield pd.DataFrame({"lang": lang, "feature": used, "seen": seen[used]})
