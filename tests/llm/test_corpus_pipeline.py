@@ -68,3 +68,4 @@ def test_whole_run(spark, folder):
     assert set(ids(got)) == set(range(91)) - set(range(40, 83)) | {80}
     assert got.schema["token_ids"].dataType.simpleString() == "array<int>"
     assert got.where("size(token_ids) = 0 and text <> ''").count() == 0
+    assert got.where("size(other_segmentations) < 3 and text <> ''").count() == 0
