@@ -22,6 +22,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def _prepare(spark: SparkSession) -> None:
     ensure_runtime_conf(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Without a common bound, each state partition has buffers of its own, however many share an executor.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
 
 
 def status_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files: int = 1000) -> DataFrame:
