@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fedtox.functions.html import plain_text
 from fedtox.functions.text import collapse_ws, html_to_text, is_blank, strip_ws, token_set
 from fedtox.functions.timeparse import parse_iso_utc
-from fedtox.operators.text import truncate_for_request
+from fedtox.operators.filters import drop_blank_text
+from fedtox.operators.text import extract_plaintext, truncate_for_request
 
 HTML_CASES = [
     ("<p>one</p><p>two<br>three</p>", "one two three"),
@@ -119,3 +120,10 @@ def test_broken_pages_are_read_in_linear_time(part):
         return time.process_time() - began
 
     assert seconds(200_000) < 5
+
+
+def test_text_is_extracted_once_before_a_filter(spark):
+    posts = spark.createDataFrame([("1", "<p>some words</p>"), ("2", "<p> </p>")], "_id string, content string")
+    kept = drop_blank_text(extract_plaintext(posts))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in kept.collect()] == [("1", "some words")]
