@@ -101,3 +101,17 @@ def test_end_to_end_scores(spark, sf001, tmp_path):
     english = outputs.where(F.try_element_at(F.col("predictions.label"), F.lit(1)) == "__label__eng_Latn").select(F.col("_id").alias("rep_id"))
     reps = tables.read_stage(spark, f"{tmp_path}/representatives").join(english, "rep_id", "left_semi")
     assert sorted(r._id for r in lossless.select("_id").collect()) == sorted(r._id for r in reps.select("_id").collect())
+
+
+def test_lexicon_fit_works_out_the_scores_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def toxicity(i):
+        seen.add(1)
+        return i / 10
+
+    texts = spark.range(10).select(F.col("id").cast("string").alias("_id"), F.lit("some words").alias("plaintext"))
+    scores = spark.range(10).select(F.col("id").cast("string").alias("_id"), toxicity.asNondeterministic()("id").alias("toxicity"))
+    scoring.fit_lexicon(texts, scores, {"toxicity": 1.0})
+    assert seen.value == 10
