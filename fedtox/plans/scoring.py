@@ -18,7 +18,7 @@ from fedtox.plans import common, jobs
 from fedtox.plans import dedup as dedup_plans
 from fedtox.plans.sqlparts import scores_cte
 from fedtox.schemas import SCORE_COLUMNS
-from fedtox.session import run_dir
+from fedtox.session import run_dir, stored
 from fedtox.sources import tables
 from fedtox.sources.lsh_store import load_lsh_index
 
@@ -32,46 +32,53 @@ SCORES_TO_COLUMNS_SQL = f"WITH {scores_cte()} SELECT * FROM scores"
 
 
 def _status_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.drop_blank_text(jobs.extract_status_text(common.table(spark, data_dir, "statuses")))
+    """``_id``, ``plaintext`` and declared ``language`` of every status with text, stored, since both fitting a
+    model and applying it read them."""
+    statuses = jobs.distinct_statuses(common.table(spark, data_dir, "statuses").select("_id", "content", "language"))
+    return stored(filters.drop_blank_text(jobs.extract_plaintext(statuses)), "status-texts")
 
 
-def lexicon_model(spark: SparkSession, data_dir: str, model: str = "unbiased") -> scoring.LexiconModel:
+def lexicon_model(spark: SparkSession, data_dir: str, model: str = "unbiased", texts: DataFrame | None = None) -> scoring.LexiconModel:
     """A lexicon model fitted on the folder's texts and the recorded unbiased toxicity scores."""
-    return scoring.fit_lexicon(_status_texts(spark, data_dir), common.unbiased_scores(spark, data_dir), scoring.lexicon_labels(model))
+    texts = texts or _status_texts(spark, data_dir)
+    return scoring.fit_lexicon(texts, common.unbiased_scores(spark, data_dir), scoring.lexicon_labels(model))
 
 
 def score_original(spark: SparkSession, data_dir: str, model: Any = None) -> DataFrame:
     """Six scores per status text under the original model's labels."""
-    return scoring.score_original(_status_texts(spark, data_dir), model or lexicon_model(spark, data_dir, "original"))
+    texts = _status_texts(spark, data_dir)
+    return scoring.score_original(texts.drop("language"), model or lexicon_model(spark, data_dir, "original", texts))
 
 
 def score_unbiased(spark: SparkSession, data_dir: str, model: Any = None) -> DataFrame:
     """Seven scores per status text under the unbiased model's labels."""
-    return scoring.score_unbiased(_status_texts(spark, data_dir), model or lexicon_model(spark, data_dir, "unbiased"))
+    texts = _status_texts(spark, data_dir)
+    return scoring.score_unbiased(texts.drop("language"), model or lexicon_model(spark, data_dir, "unbiased", texts))
 
 
 def score_remote(spark: SparkSession, data_dir: str, client: Any = None) -> DataFrame:
     """Seven scores per status text through a scoring-service client, by default the offline one."""
-    return scoring.score_remote(_status_texts(spark, data_dir), client or _model_for(spark, data_dir, "remote"))
+    texts = _status_texts(spark, data_dir)
+    return scoring.score_remote(texts.drop("language"), client or _model_for(spark, data_dir, "remote", texts))
 
 
-def language_model(spark: SparkSession, data_dir: str) -> language.NgramLanguageModel:
+def language_model(spark: SparkSession, data_dir: str, texts: DataFrame | None = None) -> language.NgramLanguageModel:
     """A language model fitted on the status texts and the languages their authors declare."""
-    s = common.table(spark, data_dir, "statuses")
-    labelled = jobs.distinct_statuses(s.select("_id", "content", "language"))
-    labelled = filters.drop_blank_text(jobs.extract_plaintext(labelled)).withColumn("lang", language.declared_label(F.col("language")))
-    return language.fit_language_model(labelled)
+    texts = texts or _status_texts(spark, data_dir)
+    return language.fit_language_model(texts.withColumn("lang", language.declared_label(F.col("language"))))
 
 
 def detect_language(spark: SparkSession, data_dir: str, model: Any = None) -> DataFrame:
     """Top detected language of every non-blank status text."""
-    found = language.detect_language(_status_texts(spark, data_dir), model or language_model(spark, data_dir))
+    texts = _status_texts(spark, data_dir)
+    found = language.detect_language(texts, model or language_model(spark, data_dir, texts))
     return found.select("_id", "detected_language")
 
 
 def filter_detected_language(spark: SparkSession, data_dir: str, model: Any = None) -> DataFrame:
     """Status texts detected as English."""
-    found = language.detect_language(_status_texts(spark, data_dir), model or language_model(spark, data_dir))
+    texts = _status_texts(spark, data_dir)
+    found = language.detect_language(texts.drop("language"), model or language_model(spark, data_dir, texts))
     return language.filter_detected_language(found)
 
 
@@ -84,8 +91,8 @@ def predict(reps: DataFrame, languages: Any, model_name: str, model: Any) -> Dat
     return scoring.score_texts(english, model, scoring.LABEL_MAPS[model_name])
 
 
-def _model_for(spark: SparkSession, data_dir: str, model_name: str) -> Any:
-    lex = lexicon_model(spark, data_dir, model_name)
+def _model_for(spark: SparkSession, data_dir: str, model_name: str, texts: DataFrame | None = None) -> Any:
+    lex = lexicon_model(spark, data_dir, model_name, texts)
     return scoring.OfflineLexiconClient(lex) if model_name == "remote" else lex
 
 
@@ -98,7 +105,8 @@ def predict_toxicity(
     without them, both are fitted on the folder's tables.
     """
     deduped = dedup_plans.deduplicate_posts(spark, data_dir, folder, fraction)
-    scored = predict(deduped, languages or language_model(spark, data_dir), model_name, model or _model_for(spark, data_dir, model_name))
+    texts = None if languages and model else _status_texts(spark, data_dir)
+    scored = predict(deduped, languages or language_model(spark, data_dir, texts), model_name, model or _model_for(spark, data_dir, model_name, texts))
     return common.stage(scored, "scored", folder)
 
 
@@ -135,7 +143,8 @@ def score_corpus_lossless(spark: SparkSession, data_dir: str, folder: str | None
 def score_corpus_direct(spark: SparkSession, data_dir: str, model_name: str = "unbiased", fraction: float = 1.0) -> DataFrame:
     """Score every ingested, preprocessed post directly, without deduplication."""
     posts = jobs.preprocess_posts(common.ingested(spark, data_dir), fraction=fraction).drop("minhash")
-    return predict(posts, language_model(spark, data_dir), model_name, _model_for(spark, data_dir, model_name))
+    texts = _status_texts(spark, data_dir)
+    return predict(posts, language_model(spark, data_dir, texts), model_name, _model_for(spark, data_dir, model_name, texts))
 
 
 def score_new_posts(spark: SparkSession, data_dir: str, folder: str | None = None, model: Any = None, parts: int = 1) -> DataFrame:
@@ -166,9 +175,7 @@ def upsert_scores(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     are identical rows, so applying a batch twice changes nothing.
     """
     both = batch if table is None else table.unionByName(batch)
-    order = F.struct("scored_at", F.coalesce(*SCORE_COLUMNS).isNotNull())
-    latest = both.groupBy("_id", "model").agg(F.max_by(F.struct(*SCORE_COLUMNS, "scored_at"), order).alias("r"))
-    return latest.select("_id", "model", F.col("r.scored_at").alias("scored_at"), *[F.col(f"r.{c}").alias(c) for c in SCORE_COLUMNS])
+    return scoring.latest_scores(both, F.coalesce(*SCORE_COLUMNS).isNotNull())
 
 
 def merge_score_batch(spark: SparkSession, table_path: str | None, batch: DataFrame, out_path: str) -> str:
@@ -187,6 +194,7 @@ def merge_score_batches(spark: SparkSession, table_path: str | None, batches: li
     intact and can simply be repeated.
     """
     current = tables.read_stage(spark, table_path) if table_path else None
-    raw = functools.reduce(DataFrame.unionByName, batches)
+    # Stored, so that Spark plans the work on the responses once and not for each batch.
+    raw = stored(functools.reduce(DataFrame.unionByName, batches), "responses")
     tables.write_stage(upsert_scores(current, scoring.scores_to_columns(raw)), out_path)
     return out_path

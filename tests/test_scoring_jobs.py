@@ -115,3 +115,12 @@ def test_lexicon_fit_works_out_the_scores_once(spark):
     scores = spark.range(10).select(F.col("id").cast("string").alias("_id"), toxicity.asNondeterministic()("id").alias("toxicity"))
     scoring.fit_lexicon(texts, scores, {"toxicity": 1.0})
     assert seen.value == 10
+
+
+def test_status_texts_are_extracted_once_for_fitting_and_scoring(spark, sf001, monkeypatch):
+    calls = []
+    extract = jobs.jobs.extract_plaintext
+    monkeypatch.setattr(jobs.jobs, "extract_plaintext", lambda *args, **kwargs: calls.append(1) or extract(*args, **kwargs))
+    scored = jobs.score_unbiased(spark, sf001)
+    assert "ArrowEvalPython [html_texts" not in scored._jdf.queryExecution().toString()
+    assert len(calls) == 1
