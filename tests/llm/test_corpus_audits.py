@@ -152,3 +152,15 @@ def test_token_links_match_whole_texts(spark):
     }
     found.unpersist()
     assert os.path.isabs(token_links.vocabulary_files("/x")[0])
+
+
+def test_distinct_words_are_encoded_in_runs(monkeypatch):
+    byte_file, piece_file = token_links.vocabulary_files()
+    with open(byte_file, encoding="utf-8") as f, open(piece_file, "rb") as g:
+        aligner = token_links.Aligner(f.read(), g.read())
+    words = [f"wört{i}" if i % 2 else f"word{i}" for i in range(500)]
+    calls, encode = [], aligner._encode_b
+    monkeypatch.setattr(aligner, "_encode_b", lambda text: calls.append(text) or encode(text))
+    together = aligner.align([" ".join(words)])[1]
+    assert len(calls) < 20
+    assert together == [";".join(aligner.align([w])[1][0] for w in words)]
