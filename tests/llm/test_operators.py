@@ -225,3 +225,13 @@ def test_pieces_as_columns(spark):
     got = {r["doc_id"]: r["t"] for r in rows.select("doc_id", pieces.decode_pieces(model)("best.ids").alias("t")).collect()}
     assert got == {i: t or "" for i, t in enumerate(texts)}
     assert docs(spark, texts).limit(0).select(pieces.encode_pieces(model)("text")).count() == 0
+
+
+def test_pieces_of_long_texts_leave_their_batch_one_by_one(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = pa.array(["long " * 300_000] * 3)
+    parts = list(pieces.encode_pieces(model).func(iter([texts])))
+    assert [len(p) for p in parts] == [1, 1, 1]
+    ids = pa.concat_arrays(parts).field("ids")
+    back = list(pieces.decode_pieces(model).func(iter([ids])))
+    assert len(back) == 3 and pa.concat_arrays(back).equals(texts)
