@@ -8,11 +8,12 @@ import itertools
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fedtox.llm import benchmark_leaks, chunk_prints, language_spans, main_content, near_duplicates, personal_data, pieces, repeated_lines, sharding, toxicity
+from fedtox.llm import benchmark_leaks, chunk_prints, language_spans, main_content, near_duplicates, personal_data, pieces, repeated_lines, sharding, textblocks, toxicity
 
 DOCS = "doc_id bigint, text string, id string, slot string"  # two columns whose names could clash
 
@@ -235,3 +236,22 @@ def test_pieces_of_long_texts_leave_their_batch_one_by_one(spark):
     ids = pa.concat_arrays(parts).field("ids")
     back = list(pieces.decode_pieces(model).func(iter([ids])))
     assert len(back) == 3 and pa.concat_arrays(back).equals(texts)
+
+
+def test_passages_add_up_the_rows_of_their_terms():
+    draw = np.random.default_rng(5)
+    has = draw.random((40, 12)) < 0.3
+    has[[0, 7, 39]] = False
+    common, rare = np.array([4, 9, 1]), np.array([0, 2, 3, 5, 6, 7, 8, 10, 11])
+    passage, k = np.nonzero(has[:, rare])
+    table = benchmark_leaks.Passages(np.array([0, 40]), common, has[:, common].astype(np.float32), passage, rare[k])
+    rows = draw.normal(size=(12, 5)).astype(np.float32)
+    assert table.times(rows) == pytest.approx(has @ rows, abs=1e-5)
+
+
+def test_hashes_of_usual_blocks_share_their_powers():
+    base = np.uint64(3)
+    few, many = textblocks._powers(base, 10), textblocks._powers(base, 1000)
+    assert np.shares_memory(few, many) and few.tolist() == [3**k for k in range(10)]
+    long = textblocks._powers(base, 2 * textblocks.BLOCK_BYTES)
+    assert len(long) == 2 * textblocks.BLOCK_BYTES and (long[:1000] == many).all()
